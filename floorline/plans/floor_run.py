@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorline.functions import json_map, map_to_json
+from floorline.functions import format_cpm, json_map, map_to_json
 from floorline.operators.floors import (
     assign_prices_by_slot,
     floor_configurations,
@@ -235,3 +235,62 @@ class FloorRun:
             F.when(reached_units, units).otherwise(F.lit(0)).cast("bigint").alias("n_units"),
             F.when(status == "ok", conf).otherwise(F.lit(0)).cast("bigint").alias("n_configurations"),
         )
+
+
+# Variants over other choices of percentile object --------------------------------------
+
+
+def entries_for(run: FloorRun, chosen: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Floor entries the chosen objects (SCOPE + extra + object_key) would produce with today's units."""
+    parsed = parse_chosen(chosen, run.tables.percentile_files, run.policy)
+    records = scope_records(chosen, parsed, run.policy, extra)
+    return entries_from_records(records, run.slots, run.policy, extra)
+
+
+def floor_entries_by_file(run: FloorRun) -> DataFrame:
+    """Backfill: the flat floors every candidate object of a scope would produce if it were the latest.
+
+    Unusable objects parse to no records and so give no rows.
+    """
+    chosen = run.candidates.select(*SCOPE, "object_key")
+    return floor_entries_flat(entries_for(run, chosen, ["object_key"]), ["object_key"])
+
+
+def configurations_as_of(run: FloorRun, as_of) -> DataFrame:
+    """The flat floors a run would have produced when only objects modified by ``as_of`` were listed."""
+    visible = run.candidates.where(F.col("last_modified") <= F.lit(as_of).cast("timestamp"))
+    return floor_entries_flat(entries_for(run, latest_artifact(visible)))
+
+
+def floor_change_since_previous_file(run: FloorRun) -> DataFrame:
+    """Per job, slot and country: price text from the newest usable object against the one before it."""
+    candidates = run.candidates.select(*SCOPE, "object_key", "last_modified")
+    parsed = parse_chosen(candidates, run.tables.percentile_files, run.policy)
+    records = records_of(parsed, run.policy)
+    usable = candidates.join(records.select("object_key").distinct(), "object_key", "left_semi")
+    first = latest_artifact(usable)
+    second = latest_artifact(usable.join(first.select(*SCOPE, "object_key"), SCOPE + ["object_key"], "left_anti"))
+    both = second.select(*SCOPE).distinct()
+    chosen = (
+        first.join(both, SCOPE, "left_semi")
+        .withColumn("which", F.lit("latest"))
+        .unionByName(second.withColumn("which", F.lit("previous")))
+        .select(*SCOPE, "which", "object_key")
+    )
+    scoped = chosen.join(records, "object_key").select(
+        *SCOPE, "which", "record_pos", "country", *run.policy.percentile_columns
+    )
+    clean = filter_valid_country(replace_above_cap(scale_to_cpm(scoped, run.policy), run.policy))
+    ladders = price_ladders(clean, SCOPE + ["which"], run.policy)
+    assigned = assign_prices_by_slot(ladders, run.slots, ["which"]).withColumn("cpm_text", format_cpm("cpm"))
+    keys = JOB + ["slot", "country"]
+    latest = assigned.where(F.col("which") == "latest").select(*keys, F.col("cpm_text").alias("latest_cpm"))
+    previous = assigned.where(F.col("which") == "previous").select(*keys, F.col("cpm_text").alias("previous_cpm"))
+    joined = latest.join(previous, keys, "full_outer")
+    change = (
+        F.when(F.col("previous_cpm").isNull(), F.lit("added"))
+        .when(F.col("latest_cpm").isNull(), F.lit("removed"))
+        .when(F.col("previous_cpm") != F.col("latest_cpm"), F.lit("changed"))
+        .otherwise(F.lit("same"))
+    )
+    return joined.select(*keys, "latest_cpm", "previous_cpm", change.alias("change"))

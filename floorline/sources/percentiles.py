@@ -28,48 +28,81 @@ def percentile_objects(files: DataFrame) -> DataFrame:
     return files.where(classify_key("object_key")["kind"] == "percentile")
 
 
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    """Hash-spread bodies over the shuffle partitions before the CPU-heavy JSON work.
+
+    A small table of large bodies often sits in one file split; an explicit
+    partition count keeps the parse parallel (adaptive execution would otherwise
+    coalesce it back into one task).
+    """
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n, "object_key")
+
+
 def parse_percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
-    """Validate each object: status 'malformed', 'missing_columns' or 'ok' with its elements.
+    """Validate each object: status 'malformed', 'missing_columns' or 'ok' with its records.
 
     Columns: object_key, status, n_records, missing (absent keys in required order),
-    elements (array of each element's JSON text; null unless parsed).
+    records (array of typed records; null unless the object is usable). Each body is
+    parsed once into element texts, each element once for its keys and once for its
+    typed values.
     """
+    schema = record_schema(policy)
     required = F.array(*[F.lit(k) for k in policy.required_keys])
-    elements = F.from_json("body", "array<string>")
-    parsed = files.select("object_key", elements.alias("_e"), F.json_array_length("body").alias("_n"))
-    is_objects = F.forall("_e", lambda e: F.json_object_keys(e).isNotNull())
-    usable_shape = F.col("_e").isNotNull() & F.col("_n").isNotNull() & is_objects
-    present = F.array_distinct(F.flatten(F.transform("_e", lambda e: F.json_object_keys(e))))
+    split = spread_for_parsing(files).select(
+        "object_key",
+        F.from_json("body", "array<string>").alias("_e"),
+        F.json_array_length("body").alias("_n"),
+    )
+    elements = split.select(
+        "object_key",
+        "_n",
+        F.transform(
+            "_e", lambda e: F.struct(F.json_object_keys(e).alias("keys"), F.from_json(e, schema).alias("rec"))
+        ).alias("_p"),
+    )
+    is_objects = F.forall("_p", lambda x: x["keys"].isNotNull())
+    usable_shape = F.col("_p").isNotNull() & F.col("_n").isNotNull() & is_objects
+    present = F.array_distinct(F.flatten(F.transform("_p", lambda x: x["keys"])))
     missing = F.filter(required, lambda k: ~F.array_contains(present, k))
-    return parsed.select(
+    checked = elements.select(
+        "object_key", "_p", usable_shape.alias("_shape"), F.when(usable_shape, missing).alias("missing")
+    )
+    usable = F.col("_shape") & (F.size("missing") == 0)
+    return checked.select(
         "object_key",
-        F.when(~usable_shape, F.lit("malformed"))
-        .when(F.size(missing) > 0, F.lit("missing_columns"))
+        F.when(~F.col("_shape"), F.lit("malformed"))
+        .when(~usable, F.lit("missing_columns"))
         .otherwise(F.lit("ok"))
         .alias("status"),
-        F.when(usable_shape, F.size("_e").cast("bigint")).alias("n_records"),
-        F.when(usable_shape, missing).alias("missing"),
-        F.when(usable_shape, F.col("_e")).alias("elements"),
+        F.when(F.col("_shape"), F.size("_p").cast("bigint")).alias("n_records"),
+        "missing",
+        F.when(usable, F.transform("_p", lambda x: x["rec"])).alias("records"),
     )
 
 
 def records_of(parsed: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: list[str] | None = None) -> DataFrame:
-    """Explode the elements of usable objects into typed records with record_pos.
+    """Explode the records of usable objects with their 0-based record_pos.
 
+    ``records`` is null unless the object is usable. The outer explode plus a filter
+    on its output keeps the optimizer from pushing a predicate on the parsed
+    columns below the repartition, which would re-run the parse in one task.
     ``keep`` names extra columns of ``parsed`` carried onto every record.
     """
     keep = keep or []
-    schema = record_schema(policy)
-    exploded = parsed.where(F.col("status") == "ok").select(
-        *keep, "object_key", F.posexplode("elements").alias("record_pos", "_el")
-    )
-    typed = exploded.select(
-        *keep, "object_key", F.col("record_pos").cast("bigint").alias("record_pos"), F.from_json("_el", schema).alias("_r")
-    )
+    exploded = parsed.select(
+        *keep, "object_key", F.posexplode_outer("records").alias("record_pos", "_r")
+    ).where(F.col("record_pos").isNotNull())
     values = [
         F.nanvl(F.col("_r")[c], F.lit(None).cast("double")).alias(c) for c in policy.percentile_columns
     ]
-    return typed.select(*keep, "object_key", "record_pos", F.col("_r")[COUNTRY_FIELD].alias("country"), *values)
+    return exploded.select(
+        *keep,
+        "object_key",
+        F.col("record_pos").cast("bigint").alias("record_pos"),
+        F.col("_r")[COUNTRY_FIELD].alias("country"),
+        *values,
+    )
 
 
 def read_percentile_files(files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
@@ -89,7 +122,7 @@ def percentile_file_status(listing: DataFrame, files: DataFrame, policy: FloorPo
         .distinct()
         .withColumn("_listed", F.lit(True))
     )
-    parsed = parse_percentile_objects(percentile_objects(files), policy).drop("elements")
+    parsed = parse_percentile_objects(percentile_objects(files), policy).drop("records")
     joined = listed.join(parsed, "object_key", "full_outer")
     return joined.select(
         "object_key",

@@ -189,3 +189,162 @@ def units_after_update(spark: SparkSession, root: str) -> DataFrame:
 def scope_run_status(spark: SparkSession, root: str) -> DataFrame:
     """Per run, whether it can publish floors or which guard stops it."""
     return _run(spark, root).status
+
+
+# Variants of the run ---------------------------------------------------------------------
+
+from floorline.plans import floor_run as _fr
+from floorline.plans import reports as _reports
+from floorline.plans import sinks as _sinks
+from floorline.operators import patches as _patches
+from floorline.session import new_output_dir
+
+
+def floor_entries_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill: the floors every usable percentile object of a scope would have produced."""
+    return _fr.floor_entries_by_file(_run(spark, root))
+
+
+def _listing_midpoint(listing: DataFrame):
+    """Halfway between the oldest and newest modified time of a listing (one scalar)."""
+    row = listing.agg(
+        ((F.unix_micros(F.min("last_modified")) + F.unix_micros(F.max("last_modified"))) / 2).cast("long").alias("m")
+    ).first()
+    return F.timestamp_micros(F.lit(row["m"]))
+
+
+def configurations_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The floors runs would have produced halfway through the listing's time span."""
+    run = _run(spark, root)
+    return _fr.configurations_as_of(run, _listing_midpoint(run.tables.artifact_listing))
+
+
+def floor_change_since_previous_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot and country, price text from the latest usable object against the previous one."""
+    return _fr.floor_change_since_previous_file(_run(spark, root))
+
+
+# Reports --------------------------------------------------------------------------------
+
+
+def cap_hits_by_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Per scope, the values in its latest file that the cap replaces."""
+    return _reports.cap_hits_by_scope(_run(spark, root).scaled, POLICY)
+
+
+def country_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per object, country spellings that are dropped or only kept because they are not normalised."""
+    return _reports.country_value_report(read_percentile_files(spark, root))
+
+
+def percentile_order_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose percentile values go down."""
+    return _reports.percentile_order_violations(read_percentile_files(spark, root), POLICY)
+
+
+def listing_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Listing entries that can mislead file choice."""
+    return _reports.listing_anomalies(FloorTables.load(spark, root).artifact_listing)
+
+
+def identical_percentile_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Re-uploads: percentile objects of one app and file name with identical bodies."""
+    return _reports.identical_percentile_objects(FloorTables.load(spark, root).percentile_files)
+
+
+def slot_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose selected units share a name number."""
+    return _reports.slot_ties(_run(spark, root).slots)
+
+
+def floor_coverage_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured unit, entries, countries and price range."""
+    return _reports.floor_coverage_by_unit(_run(spark, root).configurations)
+
+
+def duplicate_country_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Configured units listing one country more than once, ignoring case and padding."""
+    return _reports.duplicate_country_entries(_run(spark, root).configurations)
+
+
+def floor_change_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured unit and country, current floors against the ones the run would publish."""
+    return _reports.floor_change_diff(_run(spark, root))
+
+
+def units_without_floors(spark: SparkSession, root: str) -> DataFrame:
+    """Selected units that receive no price and keep their old floors."""
+    return _reports.units_without_floors(_run(spark, root))
+
+
+def shared_package_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs on different platforms that share a package and so select the same units."""
+    return _reports.shared_package_conflicts(_run(spark, root))
+
+
+def stale_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Scopes whose newest object is more than 30 days older than the newest listed object."""
+    run = _run(spark, root)
+    newest = run.tables.artifact_listing.agg(F.max("last_modified").alias("t")).first()["t"]
+    return _reports.stale_percentiles(run, newest, 30.0)
+
+
+def scope_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the inputs it sees."""
+    return _reports.scope_inventory(_run(spark, root))
+
+
+def unknown_unit_references(spark: SparkSession, root: str) -> DataFrame:
+    """Change requests and experiments naming units missing from the export."""
+    t = FloorTables.load(spark, root)
+    return _reports.unknown_unit_references(t.unit_patches, t.unit_experiments, t.ad_units)
+
+
+def experiment_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Which optional sections each known unit's experiment carries."""
+    return _reports.experiment_sections(scan_ad_unit_experiments(spark, root), POLICY)
+
+
+# Change requests -----------------------------------------------------------------------
+
+
+def lookup_ad_units(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk lookup of the units named in change requests."""
+    t = FloorTables.load(spark, root)
+    return _patches.lookup_ad_units(t.unit_patches, t.ad_units, POLICY)
+
+
+def patch_ad_units(spark: SparkSession, root: str) -> DataFrame:
+    """Requested changes applied to the records supplied with them."""
+    return _patches.patch_ad_units(FloorTables.load(spark, root).unit_patches)
+
+
+def patch_with_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Requested changes applied to the supplied or the current record."""
+    t = FloorTables.load(spark, root)
+    return _patches.patch_with_lookup(t.unit_patches, t.ad_units, POLICY)
+
+
+def apply_patch_log(spark: SparkSession, root: str) -> DataFrame:
+    """Each unit's state after the whole change log, written as the merged unit table."""
+    t = FloorTables.load(spark, root)
+    path = new_output_dir(spark, "merged_units")
+    _patches.apply_patch_log(t.unit_patches, t.ad_units, POLICY).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# Writing runs --------------------------------------------------------------------------
+
+
+def refresh_unit_floors(spark: SparkSession, root: str) -> DataFrame:
+    """The whole floor run for every requested scope, written to a fresh output folder."""
+    outputs = _sinks.RunOutputs(new_output_dir(spark, "floor_run"))
+    return _sinks.refresh_unit_floors(_run(spark, root), outputs, run_id="run")
+
+
+def audit_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful run, the JSON array of its units after the update, as written."""
+    run = _run(spark, root)
+    outputs = _sinks.RunOutputs(new_output_dir(spark, "floor_run"))
+    written = _sinks.refresh_unit_floors(run, outputs, run_id="run")
+    return _sinks.audit_snapshot(run, _sinks.units_after_update(run, written), run.status)
