@@ -1,11 +1,16 @@
 """Writing a floor run: statuses, the update outbox and per-scope audit copies.
 
 Writes use dynamic partition overwrite, so a rerun with the same run id replaces
-exactly the partitions it writes and leaves no duplicate rows behind.
+the partitions it writes. Every row also carries the id of the attempt that wrote
+it, and an attempt counts only once it is recorded in the run log after all its
+writes: rows an interrupted attempt left in partitions the finished attempt does
+not rewrite are never read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +30,7 @@ OUTBOX_SCHEMA = T.StructType(
         T.StructField("slot", T.IntegerType()),
         T.StructField("ad_unit_id", T.StringType()),
         T.StructField("payload", T.StringType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("customer_id", T.LongType()),
     ]
@@ -53,31 +59,75 @@ class RunOutputs:
     def audit(self) -> str:
         return f"{self.root.rstrip('/')}/audit_snapshot"
 
+    @property
+    def runs(self) -> str:
+        return f"{self.root.rstrip('/')}/_runs"
+
+
+RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("completed_at", T.TimestampType()),
+    ]
+)
+
+
+def record_attempt(spark: SparkSession, outputs: RunOutputs, run_id: str, attempt: str) -> None:
+    """Mark an attempt complete; appended only after all of its writes succeeded."""
+    row = (run_id, attempt, dt.datetime.now(dt.timezone.utc))
+    spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(outputs.runs)
+
+
+def completed_attempt(spark: SparkSession, outputs: RunOutputs, run_id: str) -> str | None:
+    """The attempt whose rows make up a run: the last one recorded for it."""
+    try:
+        log = spark.read.schema(RUNS_SCHEMA).parquet(outputs.runs)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    last = log.where(F.col("run_id") == run_id).orderBy(F.col("completed_at").desc()).limit(1).collect()
+    return last[0]["attempt"] if last else None
+
 
 def _overwrite(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_status(status: DataFrame, path: str, run_id: str) -> None:
-    _overwrite(status.withColumn("run_id", F.lit(run_id))).partitionBy("run_id").parquet(path)
+def write_status(status: DataFrame, path: str, run_id: str, attempt: str) -> None:
+    rows = status.withColumn("attempt", F.lit(attempt)).withColumn("run_id", F.lit(run_id))
+    _overwrite(rows.coalesce(1)).partitionBy("run_id").parquet(path)
 
 
-def write_outbox(outbox: DataFrame, path: str, run_id: str) -> None:
+def write_outbox(outbox: DataFrame, path: str, run_id: str, attempt: str) -> None:
     """The payload table, partitioned by run and customer."""
-    rows = outbox.select(*JOB, "slot", "ad_unit_id", "payload").withColumn("run_id", F.lit(run_id))
+    rows = (
+        outbox.select(*JOB, "slot", "ad_unit_id", "payload")
+        .withColumn("attempt", F.lit(attempt))
+        .withColumn("run_id", F.lit(run_id))
+    )
     _overwrite(rows.repartition("run_id", "customer_id")).partitionBy("run_id", "customer_id").parquet(path)
 
 
-def read_outbox(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """One run's written payloads."""
+def read_outbox(spark: SparkSession, path: str, run_id: str, attempt: str) -> DataFrame:
+    """The payloads one attempt of a run wrote."""
     return (
         spark.read.schema(OUTBOX_SCHEMA)
         .parquet(path)
-        .where(F.col("run_id") == run_id)
+        .where((F.col("run_id") == run_id) & (F.col("attempt") == attempt))
         .select(*JOB, "slot", "ad_unit_id", "payload")
     )
 
 
+def read_run(spark: SparkSession, outputs: RunOutputs, run_id: str) -> DataFrame:
+    """The outbox of a run's completed attempt (empty when none completed)."""
+    attempt = completed_attempt(spark, outputs, run_id)
+    if attempt is None:
+        return spark.createDataFrame([], OUTBOX_SCHEMA).select(*JOB, "slot", "ad_unit_id", "payload")
+    return read_outbox(spark, outputs.outbox, run_id, attempt)
+
+
 def units_after_update(run: FloorRun, outbox: DataFrame) -> DataFrame:
     """Each selected unit as it stands once the given payloads are applied (last slot wins)."""
     last = outbox.groupBy(*JOB, "ad_unit_id").agg(F.max_by("payload", "slot").alias("_payload"))
@@ -126,9 +176,25 @@ def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict:
         stopped = status.where(F.col("status") != "ok").select(*JOB, "status").limit(20).collect()
         if stopped:
             raise RunStopped(f"{len(stopped)}+ jobs cannot publish, e.g. {[r.asDict() for r in stopped[:5]]}")
-    write_status(status, outputs.status, run_id)
-    write_outbox(run.outbox, outputs.outbox, run_id)
-    written = read_outbox(spark, outputs.outbox, run_id)
-    statuses = spark.read.parquet(outputs.status).where(F.col("run_id") == run_id).drop("run_id")
+    attempt = uuid.uuid4().hex
+    write_status(status, outputs.status, run_id, attempt)
+    write_outbox(run.outbox, outputs.outbox, run_id, attempt)
+    written = read_outbox(spark, outputs.outbox, run_id, attempt)
+    statuses = (
+        spark.read.parquet(outputs.status)
+        .where((F.col("run_id") == run_id) & (F.col("attempt") == attempt))
+        .drop("run_id", "attempt")
+    )
     write_audit(audit_snapshot(run, units_after_update(run, written), statuses), outputs.audit)
-    return written
+    record_attempt(spark, outputs, run_id, attempt)
+    return read_run(spark, outputs, run_id)
+
+
+def rerun_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict: bool = False) -> DataFrame:
+    """Restart a run after a stop or a finished attempt: a new attempt replaces whatever was written.
+
+    Audit copies already in the listing are never inputs (they sit under
+    '/uploads/'), so the rerun computes the same rows and its outbox holds each
+    (job, slot) exactly once.
+    """
+    return refresh_unit_floors(run, outputs, run_id, strict)

@@ -1,0 +1,76 @@
+"""A keyed table upserted once per micro-batch, exactly once across restarts.
+
+Each batch writes a complete new version to a fresh folder and then appends one
+row (batch id, folder) to a commit log; readers take the newest committed
+version. A batch replayed after a failure finds its id in the log and is
+skipped, and a version folder left by a crash before its commit is never read.
+Nothing is deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())]
+)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """Versions of one table under ``root``: ``versions/<batch>-<uuid>`` and ``_commits``."""
+
+    root: str
+
+    @property
+    def commits(self) -> str:
+        return f"{self.root.rstrip('/')}/_commits"
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
+        except Exception as err:  # the log does not exist before the first commit
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def latest_commit(self, spark: SparkSession, before: int | None = None):
+        log = self._log(spark)
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        return log.orderBy(F.col("batch_id").desc()).limit(1).first()
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        log = self._log(spark)
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The newest committed version (older than batch ``before`` if given), or an empty table.
+
+        Reading the state as of the previous batch makes a replayed batch compute
+        exactly what its first attempt computed.
+        """
+        head = self.latest_commit(spark, before)
+        if head is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(head["path"])
+
+    def commit(self, spark: SparkSession, batch_id: int, table: DataFrame) -> None:
+        """Write ``table`` as the version of ``batch_id`` and record it in the log."""
+        path = f"{self.root.rstrip('/')}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        table.write.parquet(path)
+        spark.createDataFrame([(int(batch_id), path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commits
+        )
+
+
+def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with every row whose key appears in ``updates`` replaced by the update rows."""
+    return current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)

@@ -348,3 +348,40 @@ def audit_snapshot(spark: SparkSession, root: str) -> DataFrame:
     outputs = _sinks.RunOutputs(new_output_dir(spark, "floor_run"))
     written = _sinks.refresh_unit_floors(run, outputs, run_id="run")
     return _sinks.audit_snapshot(run, _sinks.units_after_update(run, written), run.status)
+
+
+def rerun_unit_floors(spark: SparkSession, root: str) -> DataFrame:
+    """Run the floor job twice into one output folder; the second attempt's outbox is the run's content."""
+    run = _run(spark, root)
+    outputs = _sinks.RunOutputs(new_output_dir(spark, "floor_run"))
+    _sinks.refresh_unit_floors(run, outputs, run_id="run")
+    return _sinks.rerun_unit_floors(run, outputs, run_id="run")
+
+
+# Streams -------------------------------------------------------------------------------
+
+from floorline.streaming import latest as _latest_stream
+from floorline.streaming import patch_log as _patch_stream
+from floorline.streaming import refresh as _refresh_stream
+
+
+def latest_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The newest percentile object per scope, tracked over the listing read as a stream."""
+    base = new_output_dir(spark, "latest_file_stream")
+    listing = _latest_stream.listing_stream(spark, root, glob="artifact_listing.parquet")
+    return _latest_stream.track_latest(_run(spark, root).jobs, listing, f"{base}/table", f"{base}/checkpoint", POLICY)
+
+
+def incremental_floor_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Published floors kept current from the listing read as a stream."""
+    base = new_output_dir(spark, "incremental_floor_refresh")
+    listing = _latest_stream.listing_stream(spark, root, glob="artifact_listing.parquet")
+    return _refresh_stream.incremental_floor_refresh(_run(spark, root), listing, f"{base}/table", f"{base}/checkpoint")
+
+
+def patch_log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Unit state after the change log read as a stream."""
+    base = new_output_dir(spark, "patch_log_stream")
+    patches = _patch_stream.patch_stream(spark, root, glob="unit_patches.parquet")
+    units = FloorTables.load(spark, root).ad_units
+    return _patch_stream.apply_patch_stream(patches, units, f"{base}/table", f"{base}/checkpoint", POLICY)
