@@ -44,7 +44,7 @@ def _suffix_digits(name: Column | str) -> Column:
 def numeric_suffix(name: Column | str) -> Column:
     """The ordering number at the end of a unit name as decimal(38,0); 0 without one, null for null."""
     digits = _suffix_digits(name)
-    value = F.when(digits == "", F.lit(0)).otherwise(digits).try_cast("decimal(38,0)")
+    value = F.when(digits == "", F.lit("0")).otherwise(digits).try_cast("decimal(38,0)")
     return F.when(_col(name).isNotNull(), value)
 
 
