@@ -30,7 +30,7 @@ LATEST_SCHEMA = T.StructType(
 
 def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Listing rows arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(ARTIFACT_LISTING_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(ARTIFACT_LISTING_SCHEMA).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -52,7 +52,7 @@ UNITS_SCHEMA = T.StructType(
 
 def patch_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Change requests arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(UNIT_PATCHES_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(UNIT_PATCHES_SCHEMA).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
