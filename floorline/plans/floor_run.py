@@ -36,6 +36,7 @@ from floorline.sources.percentiles import (
     percentile_objects,
     records_of,
 )
+from floorline.session import shared_dir
 from floorline.sources.tables import FloorTables
 from floorline.sources.units import scan_ad_units
 
@@ -93,6 +94,19 @@ class FloorRun:
         self.tables = tables
         self.policy = policy
 
+    def materialized(self) -> "FloorRun":
+        """A run whose unit slots and configurations are checkpointed to the shared folder.
+
+        A written run reads configurations for its statuses, its payloads and its
+        audits; checkpointing them once cuts the lineage, so the ladders, joins and
+        groupings run once and a lost executor does not recompute the whole chain.
+        """
+        shared_dir(self.tables.floor_jobs.sparkSession)
+        copy = FloorRun(self.tables, self.policy)
+        copy.__dict__["slots"] = self.slots.checkpoint(eager=True)
+        copy.__dict__["configurations"] = self.configurations.checkpoint(eager=True)
+        return copy
+
     # Inputs -----------------------------------------------------------------------------
 
     @cached_property

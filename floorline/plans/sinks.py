@@ -171,6 +171,7 @@ def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict:
     written. Returns the written outbox of this run.
     """
     spark = run.tables.floor_jobs.sparkSession
+    run = run.materialized()
     status = run.status
     if strict:
         stopped = status.where(F.col("status") != "ok").select(*JOB, "status").limit(20).collect()
