@@ -41,28 +41,22 @@ from floorline.sources.tables import FloorTables
 from floorline.sources.units import scan_ad_units
 
 
-def parse_chosen(chosen: DataFrame, files: DataFrame, policy: FloorPolicy) -> DataFrame:
-    """Validation and elements of the chosen objects only.
+def parse_chosen(chosen: DataFrame, files: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
+    """Validation and records of the chosen objects only, keyed by scope (plus ``extra``).
 
-    The files are semi-joined to the chosen keys before any JSON work, so a run
-    parses one body per scope rather than the whole history.
+    ``chosen`` holds SCOPE + extra + object_key. The files are joined to it before
+    any JSON work, so a run parses one body per scope rather than the whole
+    history, and the scope columns ride along with each body.
     """
-    wanted = chosen.select("object_key").distinct()
-    bodies = percentile_objects(files).join(wanted, "object_key", "left_semi")
-    return parse_percentile_objects(bodies, policy)
+    keys = list(dict.fromkeys([*SCOPE, *(extra or [])]))
+    bodies = chosen.select(*keys, "object_key").join(percentile_objects(files), "object_key")
+    return parse_percentile_objects(bodies, policy, keep=keys)
 
 
-def scope_records(chosen: DataFrame, parsed: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
-    """Typed records of the chosen objects, keyed by scope (plus ``extra``).
-
-    ``chosen`` holds SCOPE + extra + object_key; ``parsed`` is parse_chosen's result.
-    """
-    extra = extra or []
-    records = records_of(parsed, policy)
-    cols = list(dict.fromkeys([*SCOPE, *extra, "object_key"]))
-    return chosen.select(*cols).join(records, "object_key").select(
-        *SCOPE, *extra, "record_pos", "country", *policy.percentile_columns
-    )
+def scope_records(parsed: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
+    """Typed records of parsed chosen objects: SCOPE + extra, record_pos, country, p10..p90."""
+    keys = list(dict.fromkeys([*SCOPE, *(extra or [])]))
+    return records_of(parsed, policy, keep=keys).select(*keys, "record_pos", "country", *policy.percentile_columns)
 
 
 def entries_from_records(records: DataFrame, slots: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
@@ -132,7 +126,7 @@ class FloorRun:
     @cached_property
     def records(self) -> DataFrame:
         """Unscaled records of each scope's latest object (none when it is unusable)."""
-        return scope_records(self.latest, self.latest_parsed, self.policy)
+        return scope_records(self.latest_parsed, self.policy)
 
     @cached_property
     def scaled(self) -> DataFrame:
@@ -221,9 +215,8 @@ class FloorRun:
     @cached_property
     def status(self) -> DataFrame:
         """Per job, whether it can publish or which guard stops it."""
-        latest = self.latest.join(self.latest_parsed.select("object_key", "status"), "object_key", "left").select(
-            *SCOPE, "object_key", F.col("status").alias("_file")
-        )
+        parsed = self.latest_parsed.select(*SCOPE, "object_key", F.col("status").alias("_file"))
+        latest = self.latest.select(*SCOPE, "object_key").join(parsed, SCOPE + ["object_key"], "left")
         n_units = self.slots.groupBy(*JOB).agg(F.count(F.lit(1)).alias("_units"))
         n_conf = self.configurations.groupBy(*JOB).agg(F.count(F.lit(1)).alias("_conf"))
         joined = (
@@ -256,8 +249,8 @@ class FloorRun:
 
 def entries_for(run: FloorRun, chosen: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Floor entries the chosen objects (SCOPE + extra + object_key) would produce with today's units."""
-    parsed = parse_chosen(chosen, run.tables.percentile_files, run.policy)
-    records = scope_records(chosen, parsed, run.policy, extra)
+    parsed = parse_chosen(chosen, run.tables.percentile_files, run.policy, extra)
+    records = scope_records(parsed, run.policy, extra)
     return entries_from_records(records, run.slots, run.policy, extra)
 
 
@@ -279,9 +272,9 @@ def configurations_as_of(run: FloorRun, as_of) -> DataFrame:
 def floor_change_since_previous_file(run: FloorRun) -> DataFrame:
     """Per job, slot and country: price text from the newest usable object against the one before it."""
     candidates = run.candidates.select(*SCOPE, "object_key", "last_modified")
-    parsed = parse_chosen(candidates, run.tables.percentile_files, run.policy)
-    records = records_of(parsed, run.policy)
-    usable = candidates.join(records.select("object_key").distinct(), "object_key", "left_semi")
+    parsed = parse_chosen(candidates, run.tables.percentile_files, run.policy, ["last_modified"])
+    records = records_of(parsed, run.policy, keep=[*SCOPE])
+    usable = records.select(*SCOPE, "object_key").distinct().join(candidates, SCOPE + ["object_key"])
     first = latest_artifact(usable)
     second = latest_artifact(usable.join(first.select(*SCOPE, "object_key"), SCOPE + ["object_key"], "left_anti"))
     both = second.select(*SCOPE).distinct()
@@ -291,7 +284,7 @@ def floor_change_since_previous_file(run: FloorRun) -> DataFrame:
         .unionByName(second.withColumn("which", F.lit("previous")))
         .select(*SCOPE, "which", "object_key")
     )
-    scoped = chosen.join(records, "object_key").select(
+    scoped = chosen.join(records, SCOPE + ["object_key"]).select(
         *SCOPE, "which", "record_pos", "country", *run.policy.percentile_columns
     )
     clean = filter_valid_country(replace_above_cap(scale_to_cpm(scoped, run.policy), run.policy))

@@ -39,22 +39,25 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
     return files.repartition(n, "object_key")
 
 
-def parse_percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
+def parse_percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: list[str] | None = None) -> DataFrame:
     """Validate each object: status 'malformed', 'missing_columns' or 'ok' with its records.
 
     Columns: object_key, status, n_records, missing (absent keys in required order),
     records (array of typed records; null unless the object is usable). Each body is
     parsed once into element texts, each element once for its keys and once for its
-    typed values.
+    typed values. ``keep`` names extra columns of ``files`` carried through.
     """
+    keep = [c for c in (keep or []) if c != "object_key"]
     schema = record_schema(policy)
     required = F.array(*[F.lit(k) for k in policy.required_keys])
     split = spread_for_parsing(files).select(
+        *keep,
         "object_key",
         F.from_json("body", "array<string>").alias("_e"),
         F.json_array_length("body").alias("_n"),
     )
     elements = split.select(
+        *keep,
         "object_key",
         "_n",
         F.transform(
@@ -66,10 +69,11 @@ def parse_percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy
     present = F.array_distinct(F.flatten(F.transform("_p", lambda x: x["keys"])))
     missing = F.filter(required, lambda k: ~F.array_contains(present, k))
     checked = elements.select(
-        "object_key", "_p", usable_shape.alias("_shape"), F.when(usable_shape, missing).alias("missing")
+        *keep, "object_key", "_p", usable_shape.alias("_shape"), F.when(usable_shape, missing).alias("missing")
     )
     usable = F.col("_shape") & (F.size("missing") == 0)
     return checked.select(
+        *keep,
         "object_key",
         F.when(~F.col("_shape"), F.lit("malformed"))
         .when(~usable, F.lit("missing_columns"))
@@ -89,7 +93,7 @@ def records_of(parsed: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: lis
     columns below the repartition, which would re-run the parse in one task.
     ``keep`` names extra columns of ``parsed`` carried onto every record.
     """
-    keep = keep or []
+    keep = [c for c in (keep or []) if c != "object_key"]
     exploded = parsed.select(
         *keep, "object_key", F.posexplode_outer("records").alias("record_pos", "_r")
     ).where(F.col("record_pos").isNotNull())
