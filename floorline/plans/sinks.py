@@ -59,6 +59,10 @@ class RunOutputs:
     def audit(self) -> str:
         return f"{self.root.rstrip('/')}/audit_snapshot"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root.rstrip('/')}/quarantine"
+
     @property
     def runs(self) -> str:
         return f"{self.root.rstrip('/')}/_runs"
@@ -100,6 +104,27 @@ def write_status(status: DataFrame, path: str, run_id: str, attempt: str) -> Non
     _overwrite(rows.coalesce(1)).partitionBy("run_id").parquet(path)
 
 
+def quarantined_objects(run: FloorRun, status: DataFrame) -> DataFrame:
+    """The chosen objects a run could not use, with the reason and the keys they lack."""
+    bad = status.where(F.col("status").isin("malformed_file", "missing_columns")).select(*SCOPE, "object_key", "status")
+    detail = run.latest_parsed.select(*SCOPE, "object_key", F.col("status").alias("file_status"), "missing")
+    return (
+        bad.dropDuplicates(SCOPE + ["object_key"])
+        .join(detail, SCOPE + ["object_key"], "left")
+        .select(
+            *SCOPE,
+            "object_key",
+            F.coalesce("file_status", F.lit("missing_body")).alias("reason"),
+            "missing",
+        )
+    )
+
+
+def write_quarantine(quarantine: DataFrame, path: str, run_id: str, attempt: str) -> None:
+    rows = quarantine.withColumn("attempt", F.lit(attempt)).withColumn("run_id", F.lit(run_id))
+    _overwrite(rows.coalesce(1)).partitionBy("run_id").parquet(path)
+
+
 def write_outbox(outbox: DataFrame, path: str, run_id: str, attempt: str) -> None:
     """The payload table, partitioned by run and customer."""
     rows = (
@@ -165,7 +190,7 @@ def write_audit(audit: DataFrame, path: str) -> None:
 
 
 def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict: bool = False) -> DataFrame:
-    """The whole floor run: statuses, then the outbox, then audits derived from the written outbox.
+    """The whole floor run: statuses, quarantined objects, the outbox, then audits from the written outbox.
 
     In strict mode any job that cannot publish stops the run before anything is
     written. Returns the written outbox of this run.
@@ -179,14 +204,15 @@ def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict:
             raise RunStopped(f"{len(stopped)}+ jobs cannot publish, e.g. {[r.asDict() for r in stopped[:5]]}")
     attempt = uuid.uuid4().hex
     write_status(status, outputs.status, run_id, attempt)
-    write_outbox(run.outbox, outputs.outbox, run_id, attempt)
-    written = read_outbox(spark, outputs.outbox, run_id, attempt)
-    statuses = (
+    written_status = (
         spark.read.parquet(outputs.status)
         .where((F.col("run_id") == run_id) & (F.col("attempt") == attempt))
         .drop("run_id", "attempt")
     )
-    write_audit(audit_snapshot(run, units_after_update(run, written), statuses), outputs.audit)
+    write_quarantine(quarantined_objects(run, written_status), outputs.quarantine, run_id, attempt)
+    write_outbox(run.outbox, outputs.outbox, run_id, attempt)
+    written = read_outbox(spark, outputs.outbox, run_id, attempt)
+    write_audit(audit_snapshot(run, units_after_update(run, written), written_status), outputs.audit)
     record_attempt(spark, outputs, run_id, attempt)
     return read_run(spark, outputs, run_id)
 

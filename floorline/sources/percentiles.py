@@ -135,3 +135,9 @@ def percentile_file_status(listing: DataFrame, files: DataFrame, policy: FloorPo
         "missing",
         F.coalesce("_listed", F.lit(False)).alias("listed"),
     )
+
+
+def quarantined_objects(listing: DataFrame, files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
+    """Percentile objects that cannot be used, with their reason: the complement of read_percentile_files."""
+    status = percentile_file_status(listing, files, policy)
+    return status.where(F.col("status") != "ok").select("object_key", F.col("status").alias("reason"), "missing", "listed")

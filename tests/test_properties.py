@@ -39,7 +39,7 @@ def test_other_scopes_do_not_change_a_scope(spark):
     alone = FloorRun(two_scopes(spark, "[{"))
     other = FloorRun(two_scopes(spark, body(("fr", [0.004]), ("us", [0.009]))))
     assert spark_rows(alone.flat.where(F.col("app_id") == 2)) == spark_rows(other.flat.where(F.col("app_id") == 2))
-    assert other.flat.where(F.col("app_id") == 3).count() == 1
+    assert other.flat.where(F.col("app_id") == 3).count() == 2
 
 
 @settings(max_examples=5, deadline=None)

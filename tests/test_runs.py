@@ -28,6 +28,9 @@ def test_refresh_writes_outbox_status_and_audit(spark, run, scratch):
         assert isinstance(json.loads(row["value"]), list)
     statuses = spark.read.parquet(out.status).where(F.col("run_id") == "r1")
     assert statuses.count() == run.jobs.count()
+    quarantined = spark.read.parquet(out.quarantine).where(F.col("run_id") == "r1")
+    bad = statuses.where(F.col("status").isin("malformed_file", "missing_columns"))
+    assert quarantined.count() == bad.select("customer_id", "app_id", "platform", "ad_type").distinct().count() > 0
 
 
 def test_rerun_replaces_interrupted_attempt(spark, run, scratch):
