@@ -68,15 +68,19 @@ def entries_from_records(records: DataFrame, slots: DataFrame, policy: FloorPoli
     return floor_entries(group_countries_by_price(assigned, extra))
 
 
-def payloads(configurations: DataFrame, originals: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Each configuration's unit record with bid_floors replaced whole; other fields kept."""
+def payloads(configurations: DataFrame, first_records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Each configuration's unit record with bid_floors replaced whole; other fields kept.
+
+    ``first_records`` holds, per job and unit id, the record of the unit at its
+    lowest slot; it comes from the slots, so the configurations are read once.
+    """
     keys = JOB + (extra or [])
     floors = F.parse_json(F.to_json("bid_floors"))
     merged = F.map_concat(
         F.map_filter(json_map("record"), lambda k, v: k != F.lit("bid_floors")),
         F.create_map(F.lit("bid_floors"), floors),
     )
-    return configurations.join(originals, keys + ["slot", "ad_unit_id"]).select(
+    return configurations.join(first_records, JOB + ["ad_unit_id"]).select(
         *keys, "slot", "ad_unit_id", map_to_json(merged).alias("payload")
     )
 
@@ -184,17 +188,21 @@ class FloorRun:
     # Payloads ---------------------------------------------------------------------------
 
     @cached_property
-    def originals(self) -> DataFrame:
-        """Per configuration, the record of the job's unit with that id at its lowest slot."""
+    def first_records(self) -> DataFrame:
+        """Per job and unit id, the scanned record of the unit at its lowest slot."""
         slotted = self.slots.join(
             self.units.select("customer_id", "source_pos", "record"), ["customer_id", "source_pos"]
         )
-        first = slotted.groupBy(*JOB, "ad_unit_id").agg(F.min_by("record", "slot").alias("record"))
-        return self.configurations.select(*JOB, "slot", "ad_unit_id").join(first, JOB + ["ad_unit_id"])
+        return slotted.groupBy(*JOB, "ad_unit_id").agg(F.min_by("record", "slot").alias("record"))
+
+    @cached_property
+    def originals(self) -> DataFrame:
+        """Per configuration, the record of the job's unit with that id at its lowest slot."""
+        return self.configurations.select(*JOB, "slot", "ad_unit_id").join(self.first_records, JOB + ["ad_unit_id"])
 
     @cached_property
     def outbox(self) -> DataFrame:
-        return payloads(self.configurations, self.originals)
+        return payloads(self.configurations, self.first_records)
 
     @cached_property
     def after_update(self) -> DataFrame:
@@ -273,7 +281,10 @@ def floor_change_since_previous_file(run: FloorRun) -> DataFrame:
     """Per job, slot and country: price text from the newest usable object against the one before it."""
     candidates = run.candidates.select(*SCOPE, "object_key", "last_modified")
     parsed = parse_chosen(candidates, run.tables.percentile_files, run.policy, ["last_modified"])
-    records = records_of(parsed, run.policy, keep=[*SCOPE])
+    # Parsed once into the shared checkpoint folder: the records feed the choice of
+    # objects and the ladders of both chosen objects.
+    shared_dir(run.tables.floor_jobs.sparkSession)
+    records = records_of(parsed, run.policy, keep=[*SCOPE]).checkpoint(eager=True)
     usable = records.select(*SCOPE, "object_key").distinct().join(candidates, SCOPE + ["object_key"])
     first = latest_artifact(usable)
     second = latest_artifact(usable.join(first.select(*SCOPE, "object_key"), SCOPE + ["object_key"], "left_anti"))

@@ -132,7 +132,9 @@ def write_outbox(outbox: DataFrame, path: str, run_id: str, attempt: str) -> Non
         .withColumn("attempt", F.lit(attempt))
         .withColumn("run_id", F.lit(run_id))
     )
-    _overwrite(rows.repartition("run_id", "customer_id")).partitionBy("run_id", "customer_id").parquet(path)
+    # Spread by scope, not by customer: a large customer's folder gets one file per task
+    # holding its scopes instead of one task writing the whole customer.
+    _overwrite(rows.repartition(*SCOPE)).partitionBy("run_id", "customer_id").parquet(path)
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str, attempt: str) -> DataFrame:
