@@ -35,15 +35,39 @@ def filter_managed_units(jobs: DataFrame, ad_units: DataFrame, policy: FloorPoli
     )
 
 
-def rank_unit_slots(selected: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Number each job's units from 0 by name number, equal numbers in export order."""
+def rank_unit_slots(selected: DataFrame, keys: list[str] | None = None, bucket_width: int = 1 << 20) -> DataFrame:
+    """Number each job's units from 0 by name number, equal numbers in export order.
+
+    The order is (name number, source_pos). One job may hold a large share of all
+    units, so the job is not sorted as one window: rows are cut into ordered
+    buckets of (name number, source_pos // bucket_width), each bucket is ranked on
+    its own, and a bucket's offset is the count of the job's rows in earlier
+    buckets (a window over the small per-bucket counts).
+    """
     keys = keys or JOB
-    w = Window.partitionBy(*keys).orderBy(suffix_order("ad_unit_name"), F.col("source_pos"))
-    return selected.select(
+    order = suffix_order("ad_unit_name")
+    rows = selected.select(
         *keys,
         "source_pos",
         "ad_unit_id",
         "ad_unit_name",
         numeric_suffix("ad_unit_name").alias("suffix"),
-        (F.row_number().over(w) - 1).alias("slot"),
+        F.struct(
+            order["n_digits"].alias("n_digits"),
+            order["digits"].alias("digits"),
+            F.floor(F.col("source_pos") / F.lit(bucket_width)).alias("block"),
+        ).alias("_bucket"),
+    )
+    counts = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy("source_pos")
+    ranked = rows.join(offsets, [*keys, "_bucket"])
+    return ranked.select(
+        *keys,
+        "source_pos",
+        "ad_unit_id",
+        "ad_unit_name",
+        "suffix",
+        (F.col("_offset") + F.row_number().over(within) - 1).cast("int").alias("slot"),
     )

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorline.functions import numeric_suffix as _numeric_suffix
+from floorline.operators import patches as _patches
 from floorline.operators.prices import distinct_countries as _distinct_countries
-from floorline.operators.prices import ladder_rungs, unpivot_percentiles as _unpivot
+from floorline.operators.prices import ladder_rungs
+from floorline.operators.prices import unpivot_percentiles as _unpivot
+from floorline.plans import floor_run as _fr
+from floorline.plans import reports as _reports
+from floorline.plans import sinks as _sinks
 from floorline.plans.floor_run import FloorRun
 from floorline.policy import JOB, SCOPE, FloorPolicy
-from floorline.functions import numeric_suffix as _numeric_suffix
+from floorline.session import new_output_dir
 from floorline.sources import listing as _listing
 from floorline.sources import percentiles as _percentiles
 from floorline.sources import units as _units
 from floorline.sources.tables import FloorTables
+from floorline.streaming import latest as _latest_stream
+from floorline.streaming import patch_log as _patch_stream
+from floorline.streaming import refresh as _refresh_stream
 
 POLICY = FloorPolicy()
 
@@ -193,12 +202,6 @@ def scope_run_status(spark: SparkSession, root: str) -> DataFrame:
 
 # Variants of the run ---------------------------------------------------------------------
 
-from floorline.plans import floor_run as _fr
-from floorline.plans import reports as _reports
-from floorline.plans import sinks as _sinks
-from floorline.operators import patches as _patches
-from floorline.session import new_output_dir
-
 
 def floor_entries_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: the floors every usable percentile object of a scope would have produced."""
@@ -360,10 +363,6 @@ def rerun_unit_floors(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------------
 
-from floorline.streaming import latest as _latest_stream
-from floorline.streaming import patch_log as _patch_stream
-from floorline.streaming import refresh as _refresh_stream
-
 
 def latest_file_stream(spark: SparkSession, root: str) -> DataFrame:
     """The newest percentile object per scope, tracked over the listing read as a stream."""

@@ -1,6 +1,7 @@
 """Properties: price text equals Python's, a scope's floors do not depend on other scopes, patches are idempotent."""
 
 import json
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from compare import spark_rows
 from floorline.functions import format_cpm
 from floorline.operators.patches import patch_ad_units
 from floorline.plans.floor_run import FloorRun
+from floorline.sources.tables import FloorTables
 
 prices = st.one_of(
     st.floats(min_value=0, max_value=1000, allow_nan=False),
@@ -54,3 +56,16 @@ def test_patching_twice_equals_once(spark, fields):
     want = dict(base)
     want.update({k: v for k, v in fields.items() if v is not None})
     assert json.loads(once) == want
+
+
+def test_partitioning_changes_nothing(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = spark_rows(FloorRun(FloorTables.load(spark, root)).flat)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = spark_rows(FloorRun(FloorTables.load(spark, root)).flat)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many

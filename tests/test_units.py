@@ -38,3 +38,24 @@ def test_selection_rules(spark):
     t = tables(spark, jobs=[(1, 2, "ios", "Reward", "com.test.app")], units=units)
     got = sorted((r["ad_unit_id"], r["source_pos"]) for r in FloorRun(t).selected_units.collect())
     assert got == [("a", 0), ("a", 6), ("e", 4)]
+
+
+def test_bucketed_slots_equal_one_sort_per_job(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from floorline.functions import suffix_order
+    from floorline.operators.units import rank_unit_slots
+    from floorline.policy import JOB
+
+    rng = random.Random(9)
+    # One hot job with many units sharing name numbers, plus a small job; names are made up for the test.
+    rows = [(1, 2, "android", "reward", "hot", pos, f"id{pos}", f"managed_{rng.choice(['1x', '2', '03', '3', '10'])}") for pos in range(400)]
+    rows += [(1, 3, "ios", "inter", "small", 7, "a", "managed"), (1, 3, "ios", "inter", "small", 2, "b", "managed_0")]
+    selected = spark.createDataFrame(rows, "customer_id bigint, app_id bigint, platform string, ad_type string, package_name string, source_pos bigint, ad_unit_id string, ad_unit_name string")
+    got = {(r["package_name"], r["source_pos"]): r["slot"] for r in rank_unit_slots(selected, bucket_width=7).collect()}
+    w = Window.partitionBy(*JOB).orderBy(suffix_order("ad_unit_name"), "source_pos")
+    want = {(r["package_name"], r["source_pos"]): r["slot"] for r in selected.select("package_name", "source_pos", (F.row_number().over(w) - 1).alias("slot")).collect()}
+    assert got == want
