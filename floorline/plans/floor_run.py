@@ -50,7 +50,7 @@ def parse_chosen(chosen: DataFrame, files: DataFrame, policy: FloorPolicy, extra
     """
     keys = list(dict.fromkeys([*SCOPE, *(extra or [])]))
     bodies = chosen.select(*keys, "object_key").join(percentile_objects(files), "object_key")
-    return parse_percentile_objects(bodies, policy, keep=keys)
+    return parse_percentile_objects(bodies, policy, keep=keys, spread_by=keys)
 
 
 def scope_records(parsed: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:

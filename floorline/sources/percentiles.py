@@ -28,18 +28,22 @@ def percentile_objects(files: DataFrame) -> DataFrame:
     return files.where(classify_key("object_key")["kind"] == "percentile")
 
 
-def spread_for_parsing(files: DataFrame) -> DataFrame:
+def spread_for_parsing(files: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Hash-spread bodies over the shuffle partitions before the CPU-heavy JSON work.
 
     A small table of large bodies often sits in one file split; an explicit
     partition count keeps the parse parallel (adaptive execution would otherwise
-    coalesce it back into one task).
+    coalesce it back into one task). ``by`` defaults to the object key; callers
+    that group the records by scope spread by the scope instead, so the ladder
+    aggregation and its window need no further shuffle.
     """
     n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(n, "object_key")
+    return files.repartition(n, *(by or ["object_key"]))
 
 
-def parse_percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: list[str] | None = None) -> DataFrame:
+def parse_percentile_objects(
+    files: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: list[str] | None = None, spread_by: list[str] | None = None
+) -> DataFrame:
     """Validate each object: status 'malformed', 'missing_columns' or 'ok' with its records.
 
     Columns: object_key, status, n_records, missing (absent keys in required order),
@@ -50,7 +54,7 @@ def parse_percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy
     keep = [c for c in (keep or []) if c != "object_key"]
     schema = record_schema(policy)
     required = F.array(*[F.lit(k) for k in policy.required_keys])
-    split = spread_for_parsing(files).select(
+    split = spread_for_parsing(files, spread_by).select(
         *keep,
         "object_key",
         F.from_json("body", "array<string>").alias("_e"),
