@@ -21,7 +21,7 @@ def _fill(text: str) -> str:
     return text.replace("{NON_ASCII_DIGITS}", _DIGITS_FROM).replace("{DIGIT_VALUES}", _DIGITS_TO)
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Every bundled statement, keyed by the query it states."""
     files = {p.stem: p for p in _ROOT.rglob("*.sql")}
     chain = files.pop(_CHAIN).read_text(encoding="utf-8")

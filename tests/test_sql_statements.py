@@ -6,9 +6,9 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from floorline import tasks
-from floorline.reference_sql import reference_sql
+from floorline.sql_statements import sql_statements
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
