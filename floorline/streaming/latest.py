@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from floorline.policy import SCOPE, FloorPolicy
 from floorline.sources.listing import filter_artifact_keys, latest_artifact
@@ -41,10 +42,19 @@ def latest_per_scope(jobs: DataFrame, listing: DataFrame, policy: FloorPolicy =
     return latest_artifact(filter_artifact_keys(jobs, listing, policy))
 
 
-def track_latest(
-    jobs: DataFrame, listing: DataFrame, table_root: str, checkpoint: str, policy: FloorPolicy = FloorPolicy()
-) -> DataFrame:
-    """Run the stream over what is available, then return the tracked newest object per scope."""
+def start_tracking_latest(
+    jobs: DataFrame,
+    listing: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    policy: FloorPolicy = FloorPolicy(),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the stream that upserts each scope's newest object into a versioned table.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is
+    available, then stop).
+    """
     spark = jobs.sparkSession
     table = VersionedTable(table_root)
 
@@ -54,13 +64,19 @@ def track_latest(
         current = table.read(spark, LATEST_SCHEMA, before=batch_id)
         table.commit(spark, batch_id, upsert(current, batch.select(*LATEST_SCHEMA.names), SCOPE))
 
-    query = (
+    return (
         latest_per_scope(jobs, listing, policy)
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
-    return table.read(spark, LATEST_SCHEMA)
+
+
+def track_latest(
+    jobs: DataFrame, listing: DataFrame, table_root: str, checkpoint: str, policy: FloorPolicy = FloorPolicy()
+) -> DataFrame:
+    """Run the stream over what is available, then return the tracked newest object per scope."""
+    start_tracking_latest(jobs, listing, table_root, checkpoint, policy).awaitTermination()
+    return VersionedTable(table_root).read(jobs.sparkSession, LATEST_SCHEMA)

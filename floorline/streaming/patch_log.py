@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from floorline.operators.patches import merge_winners
 from floorline.functions import json_map, non_null_fields
@@ -83,14 +84,15 @@ def _merge_counts(old: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def apply_patch_stream(
+def start_patch_stream(
     patches: DataFrame,
     ad_units: DataFrame,
     table_root: str,
     checkpoint: str,
     policy: FloorPolicy = FloorPolicy(),
-) -> DataFrame:
-    """Run the change-log stream over what is available and return the unit table."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the change-log stream; ``trigger`` defaults to processing what is available, then stopping."""
     spark = ad_units.sparkSession
     winners_table = VersionedTable(f"{table_root.rstrip('/')}/field_values")
     counts_table = VersionedTable(f"{table_root.rstrip('/')}/request_counts")
@@ -130,11 +132,35 @@ def apply_patch_stream(
         .writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
-    result = units_table.read(spark, UNITS_SCHEMA)
+    return query
+
+
+def unit_state(ad_units: DataFrame, table_root: str, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
+    """The unit table as of the last applied batch (the export itself before any batch)."""
+    spark = ad_units.sparkSession
+    units_table = VersionedTable(f"{table_root.rstrip('/')}/units")
     if units_table.latest_commit(spark) is None:
-        return start.select(*UNIT, F.lit(0).cast("bigint").alias("n_applied"), F.lit(None).cast("bigint").alias("last_patch_id"), "record")
-    return result
+        start = first_listed_units(scan_ad_units(ad_units, policy))
+        return start.select(
+            "customer_id",
+            F.col("id").alias("ad_unit_id"),
+            F.lit(0).cast("bigint").alias("n_applied"),
+            F.lit(None).cast("bigint").alias("last_patch_id"),
+            "record",
+        )
+    return units_table.read(spark, UNITS_SCHEMA)
+
+
+def apply_patch_stream(
+    patches: DataFrame,
+    ad_units: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    policy: FloorPolicy = FloorPolicy(),
+) -> DataFrame:
+    """Run the change-log stream over what is available and return the unit table."""
+    start_patch_stream(patches, ad_units, table_root, checkpoint, policy).awaitTermination()
+    return unit_state(ad_units, table_root, policy)

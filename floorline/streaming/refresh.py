@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from floorline.operators.floors import floor_entries_flat
 from floorline.plans.floor_run import FloorRun, entries_for
@@ -43,8 +44,10 @@ def refresh_changed_scopes(run: FloorRun, changed: DataFrame, published: DataFra
     return kept.unionByName(fresh.select(*FLAT_SCHEMA.names))
 
 
-def incremental_floor_refresh(run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
-    """Run the refresh stream over what is available and return the published floors."""
+def start_incremental_refresh(
+    run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the refresh stream; ``trigger`` defaults to processing what is available, then stopping."""
     spark = run.tables.floor_jobs.sparkSession
     applied_table = VersionedTable(f"{table_root.rstrip('/')}/applied")
     published_table = VersionedTable(f"{table_root.rstrip('/')}/published")
@@ -68,8 +71,19 @@ def incremental_floor_refresh(run: FloorRun, listing: DataFrame, table_root: str
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
-    return published_table.read(spark, FLAT_SCHEMA)
+    return query
+
+
+def published_floors(run: FloorRun, table_root: str) -> DataFrame:
+    """The floors the refresh stream has published so far."""
+    spark = run.tables.floor_jobs.sparkSession
+    return VersionedTable(f"{table_root.rstrip('/')}/published").read(spark, FLAT_SCHEMA)
+
+
+def incremental_floor_refresh(run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """Run the refresh stream over what is available and return the published floors."""
+    start_incremental_refresh(run, listing, table_root, checkpoint).awaitTermination()
+    return published_floors(run, table_root)
