@@ -47,6 +47,20 @@ latest AS (
     FROM candidates)
   WHERE rn = 1
 ),
+listing_span AS (
+  SELECT make_timestamp(CAST(floor((epoch_us(min(last_modified)) + epoch_us(max(last_modified))) / 2) AS BIGINT)) AS mid
+  FROM artifact_listing
+),
+latest_as_of AS (
+  SELECT customer_id, app_id, platform, ad_type, object_key, last_modified
+  FROM (
+    SELECT c.*, row_number() OVER (
+             PARTITION BY customer_id, app_id, platform, ad_type
+             ORDER BY last_modified DESC, object_key) AS rn
+    FROM candidates c, listing_span t
+    WHERE c.last_modified <= CAST(t.mid AS TIMESTAMPTZ))
+  WHERE rn = 1
+),
 pfiles AS (
   SELECT f.object_key, f.body
   FROM percentile_files f JOIN key_class k USING (object_key)
@@ -96,15 +110,27 @@ records AS (
          CASE WHEN json_type(e, '$.p90') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST(json_extract(e, '$.p90') AS DOUBLE) END AS p90
   FROM elements
 ),
+usable_candidates AS (
+  SELECT c.* FROM candidates c JOIN file_ok f USING (object_key) WHERE f.status = 'ok'
+),
+top_two AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY customer_id, app_id, platform, ad_type
+             ORDER BY last_modified DESC, object_key) AS rn,
+           count(*) OVER (PARTITION BY customer_id, app_id, platform, ad_type) AS n_usable
+    FROM usable_candidates)
+  WHERE rn <= 2 AND n_usable >= 2
+),
 scaled AS (
-  SELECT l.customer_id, l.app_id, l.platform, l.ad_type, r.record_pos, r.country,
+  SELECT l.customer_id, l.app_id, l.platform, l.ad_type, l.object_key, r.record_pos, r.country,
          r.p10 * 1000.0::DOUBLE AS p10, r.p20 * 1000.0::DOUBLE AS p20, r.p30 * 1000.0::DOUBLE AS p30,
          r.p40 * 1000.0::DOUBLE AS p40, r.p50 * 1000.0::DOUBLE AS p50, r.p60 * 1000.0::DOUBLE AS p60,
          r.p70 * 1000.0::DOUBLE AS p70, r.p80 * 1000.0::DOUBLE AS p80, r.p90 * 1000.0::DOUBLE AS p90
-  FROM latest l JOIN records r USING (object_key)
+  FROM {CHOSEN} l JOIN records r USING (object_key)
 ),
 capped AS (
-  SELECT customer_id, app_id, platform, ad_type, record_pos, country,
+  SELECT customer_id, app_id, platform, ad_type, object_key, record_pos, country,
          CASE WHEN p10 > 500 THEN 400.0 ELSE p10 END AS p10, CASE WHEN p20 > 500 THEN 400.0 ELSE p20 END AS p20,
          CASE WHEN p30 > 500 THEN 400.0 ELSE p30 END AS p30, CASE WHEN p40 > 500 THEN 400.0 ELSE p40 END AS p40,
          CASE WHEN p50 > 500 THEN 400.0 ELSE p50 END AS p50, CASE WHEN p60 > 500 THEN 400.0 ELSE p60 END AS p60,
@@ -118,17 +144,17 @@ clean AS (
     AND regexp_matches(country, '[^\pZ\x{09}-\x{0D}\x{85}\x{1C}-\x{1F}]')
 ),
 ladder_groups AS (
-  SELECT customer_id, app_id, platform, ad_type, country,
+  SELECT customer_id, app_id, platform, ad_type, object_key, country,
          min(record_pos) AS first_pos, count(*) AS n_records,
          flatten(list(list_filter([p10, p20, p30, p40, p50, p60, p70, p80, p90], lambda x: x IS NOT NULL)
                       ORDER BY p10 ASC NULLS LAST, p20 ASC NULLS LAST, p30 ASC NULLS LAST, p40 ASC NULLS LAST,
                                p50 ASC NULLS LAST, p60 ASC NULLS LAST, p70 ASC NULLS LAST, p80 ASC NULLS LAST,
                                p90 ASC NULLS LAST, record_pos)) AS prices
   FROM clean
-  GROUP BY customer_id, app_id, platform, ad_type, country
+  GROUP BY customer_id, app_id, platform, ad_type, object_key, country
 ),
 ladders AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY customer_id, app_id, platform, ad_type ORDER BY first_pos) - 1 AS INTEGER) AS country_pos
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_id, app_id, platform, ad_type, object_key ORDER BY first_pos) - 1 AS INTEGER) AS country_pos
   FROM ladder_groups
 ),
 selected AS (
@@ -151,12 +177,12 @@ slots AS (
   FROM suffixed
 ),
 rungs AS (
-  SELECT customer_id, app_id, platform, ad_type, country, country_pos,
+  SELECT customer_id, app_id, platform, ad_type, object_key, country, country_pos,
          CAST(unnest(range(len(prices))) AS INTEGER) AS slot, unnest(prices) AS cpm
   FROM ladders
 ),
 assigned AS (
-  SELECT s.customer_id, s.app_id, s.platform, s.ad_type, s.package_name, s.slot, s.ad_unit_id, s.ad_unit_name,
+  SELECT s.customer_id, s.app_id, s.platform, s.ad_type, s.package_name, r.object_key, s.slot, s.ad_unit_id, s.ad_unit_name,
          r.country, r.country_pos, r.cpm, printf('%.2f', r.cpm) AS cpm_text
   FROM slots s
   JOIN rungs r
@@ -164,15 +190,15 @@ assigned AS (
    AND r.ad_type = s.ad_type AND r.slot = s.slot
 ),
 price_groups AS (
-  SELECT customer_id, app_id, platform, ad_type, package_name, slot, ad_unit_id, ad_unit_name, cpm_text,
+  SELECT customer_id, app_id, platform, ad_type, package_name, object_key, slot, ad_unit_id, ad_unit_name, cpm_text,
          min(country_pos) AS first_country_pos, min(country) AS smallest,
          list(country ORDER BY country_pos) AS countries
   FROM assigned
-  GROUP BY customer_id, app_id, platform, ad_type, package_name, slot, ad_unit_id, ad_unit_name, cpm_text
+  GROUP BY customer_id, app_id, platform, ad_type, package_name, object_key, slot, ad_unit_id, ad_unit_name, cpm_text
 ),
 entries AS (
   SELECT *,
-         CAST(row_number() OVER (PARTITION BY customer_id, app_id, platform, ad_type, package_name, slot
+         CAST(row_number() OVER (PARTITION BY customer_id, app_id, platform, ad_type, package_name, object_key, slot
                                  ORDER BY first_country_pos) - 1 AS INTEGER) AS entry_pos,
          upper(smallest) AS country_group_name,
          list_transform(list_sort(countries), lambda c: lower(c)) AS entry_values

@@ -2,8 +2,9 @@
 
 Each ``<query>.sql`` file sits beside the code of its query. Files that start
 with ``-- uses: floor_chain`` are the final SELECT over the common CTEs of
-``plans/floor_chain.sql`` (jobs, candidates, latest objects, records, ladders,
-slots and entries). Tables are DuckDB views named after the input tables.
+``plans/floor_chain.sql`` (jobs, candidates, chosen objects, records, ladders,
+slots and entries); ``chosen=<cte>`` on that line picks the objects that feed
+the ladders, by default each scope's latest. Tables are DuckDB views named after the input tables.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ def sql_statements() -> dict[str, str]:
     out = {}
     for name, path in sorted(files.items()):
         text = path.read_text(encoding="utf-8")
-        if text.startswith(f"-- uses: {_CHAIN}"):
-            text = chain.rstrip().rstrip(",") + "\n" + text
+        first = text.splitlines()[0] if text else ""
+        if first.startswith(f"-- uses: {_CHAIN}"):
+            # An optional 'chosen=<cte>' picks which objects feed the ladders (default: the latest).
+            chosen = first.split("chosen=", 1)[1].strip() if "chosen=" in first else "latest"
+            text = chain.rstrip().rstrip(",").replace("{CHOSEN}", chosen) + "\n" + text
         out[name] = _fill(text)
     return out
