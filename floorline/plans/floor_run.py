@@ -102,7 +102,8 @@ class FloorRun:
         shared_dir(self.tables.floor_jobs.sparkSession)
         copy = FloorRun(self.tables, self.policy)
         copy.__dict__["slots"] = self.slots.checkpoint(eager=True)
-        copy.__dict__["configurations"] = self.configurations.checkpoint(eager=True)
+        # Built on the checkpointed slots, so the unit ranking is not recomputed.
+        copy.__dict__["configurations"] = copy.configurations.checkpoint(eager=True)
         return copy
 
     # Inputs -----------------------------------------------------------------------------

@@ -75,7 +75,8 @@ def listing_anomalies(listing: DataFrame) -> DataFrame:
         .drop("_n")
     )
     joined = with_date.join(ties, ["customer_id", "app_id", "file_name", "last_modified"], "left")
-    day_start = F.col("folder_date").cast("timestamp")
+    # The folder date's midnight in UTC, independent of the session time zone.
+    day_start = F.timestamp_seconds(F.unix_date("folder_date").cast("bigint") * F.lit(86400))
     problem = (
         F.when(F.col("size_bytes") == 0, F.lit("empty"))
         .when(F.col("object_key").endswith(".tmp"), F.lit("partial"))
