@@ -69,3 +69,29 @@ def test_partitioning_changes_nothing(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+values = st.one_of(st.none(), st.sampled_from([0.0, 0.0001, 0.0002, 0.00045, 0.0005, 0.00051, 0.7]))
+records = st.lists(st.tuples(st.sampled_from(["us", "gb", "US", " us"]), st.lists(values, min_size=9, max_size=9)), min_size=1, max_size=25)
+
+
+def python_ladders(recs):
+    """Per country: records sorted by (p10..p90) with nulls last, ties in file order, then flattened."""
+    out = {}
+    for pos, (country, vals) in enumerate(recs):
+        scaled = [None if v is None else (400.0 if v * 1000.0 > 500 else v * 1000.0) for v in vals]
+        out.setdefault(country, []).append((pos, scaled))
+    ladders = {}
+    for country, rows in out.items():
+        rows.sort(key=lambda r: ([(v is None, v or 0.0) for v in r[1]], r[0]))
+        ladders[country] = [v for _, vals in rows for v in vals if v is not None]
+    return ladders
+
+
+@settings(max_examples=6, deadline=None)
+@given(records)
+def test_ladders_equal_python(spark, recs):
+    run = FloorRun(tables(spark, jobs=[(1, 2, "android", "reward", "p")], listing=[(key(), T0, 1)], files=[(key(), body(*recs))]))
+    got = {r["country"]: [round(x, 9) for x in r["prices"]] for r in run.ladders.collect()}
+    want = {c: [round(x, 9) for x in v] for c, v in python_ladders(recs).items()}
+    assert got == want
