@@ -3,8 +3,10 @@
 The stream's state holds each scope's newest candidate (as in latest.py). After
 every micro-batch, only the scopes whose newest object differs from the applied
 one are recomputed, and their rows replace the scope's previous rows in the
-published table. The applied (last_modified, key) per scope is stored with the
-published rows in the same committed version, so a restart resumes exactly.
+published table, which is bucketed by scope so a batch rewrites only the buckets
+of the scopes it changes. The applied (last_modified, key) per scope is committed
+under the same batch id, and each batch reads both tables as of the previous
+batch, so a restart resumes exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from floorline.operators.floors import floor_entries_flat
 from floorline.plans.floor_run import FloorRun, entries_for
 from floorline.policy import SCOPE
 from floorline.streaming.latest import LATEST_SCHEMA, latest_per_scope
-from floorline.streaming.versioned import VersionedTable, upsert
+from floorline.streaming.versioned import BucketedVersionedTable, VersionedTable, upsert
 
 FLAT_SCHEMA = T.StructType(
     [
@@ -37,20 +39,13 @@ FLAT_SCHEMA = T.StructType(
 )
 
 
-def refresh_changed_scopes(run: FloorRun, changed: DataFrame, published: DataFrame) -> DataFrame:
-    """``published`` with the rows of the changed scopes recomputed from their new newest object."""
-    fresh = floor_entries_flat(entries_for(run, changed.select(*SCOPE, "object_key")))
-    kept = published.join(changed.select(*SCOPE), SCOPE, "left_anti")
-    return kept.unionByName(fresh.select(*FLAT_SCHEMA.names))
-
-
 def start_incremental_refresh(
     run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the refresh stream; ``trigger`` defaults to processing what is available, then stopping."""
     spark = run.tables.floor_jobs.sparkSession
     applied_table = VersionedTable(f"{table_root.rstrip('/')}/applied")
-    published_table = VersionedTable(f"{table_root.rstrip('/')}/published")
+    published_table = published_floors_table(table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done_applied = applied_table.committed(spark, batch_id)
@@ -61,8 +56,8 @@ def start_incremental_refresh(
         newest = batch.select(*LATEST_SCHEMA.names)
         changed = newest.join(applied.select(*SCOPE, "object_key"), SCOPE + ["object_key"], "left_anti")
         if not done_published:
-            published = published_table.read(spark, FLAT_SCHEMA, before=batch_id)
-            published_table.commit(spark, batch_id, refresh_changed_scopes(run, changed, published))
+            fresh = floor_entries_flat(entries_for(run, changed.select(*SCOPE, "object_key")))
+            published_table.replace(spark, batch_id, changed.select(*SCOPE), fresh, FLAT_SCHEMA)
         if not done_applied:
             applied_table.commit(spark, batch_id, upsert(applied, changed, SCOPE))
 
@@ -77,10 +72,15 @@ def start_incremental_refresh(
     return query
 
 
+def published_floors_table(table_root: str) -> BucketedVersionedTable:
+    """Published rows, bucketed by scope so a batch rewrites only the buckets of changed scopes."""
+    return BucketedVersionedTable(f"{table_root.rstrip('/')}/published", tuple(SCOPE))
+
+
 def published_floors(run: FloorRun, table_root: str) -> DataFrame:
     """The floors the refresh stream has published so far."""
     spark = run.tables.floor_jobs.sparkSession
-    return VersionedTable(f"{table_root.rstrip('/')}/published").read(spark, FLAT_SCHEMA)
+    return published_floors_table(table_root).read(spark, FLAT_SCHEMA)
 
 
 def incremental_floor_refresh(run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str) -> DataFrame:

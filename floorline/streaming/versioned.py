@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,3 +74,89 @@ class VersionedTable:
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``current`` with every row whose key appears in ``updates`` replaced by the update rows."""
     return current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
+
+
+BUCKET_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class BucketedVersionedTable:
+    """A keyed table split into hash buckets; a batch rewrites only the buckets it touches.
+
+    Each commit writes the new content of the touched buckets to a fresh folder
+    (``bucket=<b>`` sub-folders) and appends one log row per bucket. A bucket is
+    read from the newest commit that touched it, so the cost of a micro-batch
+    follows the keys it changes rather than the size of the table.
+    """
+
+    root: str
+    keys: tuple[str, ...]
+    n_buckets: int = 64
+
+    @property
+    def commits(self) -> str:
+        return f"{self.root.rstrip('/')}/_commits"
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(BUCKET_COMMIT_SCHEMA).parquet(self.commits)
+        except Exception as err:  # the log does not exist before the first commit
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        log = self._log(spark)
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _heads(self, spark: SparkSession, before: int | None, buckets: list[int] | None = None) -> dict[str, list[int]]:
+        """For each version folder, the buckets whose newest commit it holds."""
+        log = self._log(spark)
+        if log is None:
+            return {}
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        if buckets is not None:
+            log = log.where(F.col("bucket").isin(buckets))
+        heads = log.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        out: dict[str, list[int]] = {}
+        for r in heads.collect():
+            out.setdefault(r["path"], []).append(r["bucket"])
+        return out
+
+    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The newest committed rows (older than batch ``before`` if given) of all or some buckets.
+
+        A touched bucket left without rows has no folder in its version; reading the
+        version with partition pruning on its buckets returns nothing for it.
+        """
+        heads = self._heads(spark, before, buckets)
+        with_bucket = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+        out = spark.createDataFrame([], schema)
+        for path, owned in sorted(heads.items()):
+            part = spark.read.schema(with_bucket).parquet(path).where(F.col("bucket").isin(owned)).drop("bucket")
+            out = out.unionByName(part)
+        return out
+
+    def replace(self, spark: SparkSession, batch_id: int, keys: DataFrame, rows: DataFrame, schema: T.StructType) -> None:
+        """Replace every row whose key is in ``keys`` by ``rows`` (which may be empty for a key)."""
+        touched_keys = keys.select(*self.keys).distinct().withColumn("bucket", self.bucket_of())
+        touched = sorted(r["bucket"] for r in touched_keys.select("bucket").distinct().collect())
+        if not touched:
+            return
+        current = self.read(spark, schema, before=batch_id, buckets=touched)
+        kept = current.join(touched_keys.drop("bucket"), list(self.keys), "left_anti")
+        new = kept.unionByName(rows.select(*schema.names)).withColumn("bucket", self.bucket_of())
+        path = f"{self.root.rstrip('/')}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        new.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        log = spark.createDataFrame([(int(batch_id), path, int(b)) for b in touched], BUCKET_COMMIT_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(self.commits)
