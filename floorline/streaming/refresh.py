@@ -3,8 +3,8 @@
 The stream's state holds each scope's newest candidate (as in latest.py). After
 every micro-batch, only the scopes whose newest object differs from the applied
 one are recomputed, and their rows replace the scope's previous rows in the
-published table, which is bucketed by scope so a batch rewrites only the buckets
-of the scopes it changes. The applied (last_modified, key) per scope is committed
+published table. Both the published rows and the applied objects are bucketed by
+scope, so a batch rewrites only the buckets of the scopes it changes. The applied (last_modified, key) per scope is committed
 under the same batch id, and each batch reads both tables as of the previous
 batch, so a restart resumes exactly.
 """
@@ -19,7 +19,7 @@ from floorline.operators.floors import floor_entries_flat
 from floorline.plans.floor_run import FloorRun, entries_for
 from floorline.policy import SCOPE
 from floorline.streaming.latest import LATEST_SCHEMA, latest_per_scope
-from floorline.streaming.versioned import BucketedVersionedTable, VersionedTable, upsert
+from floorline.streaming.versioned import BucketedVersionedTable
 
 FLAT_SCHEMA = T.StructType(
     [
@@ -44,7 +44,7 @@ def start_incremental_refresh(
 ) -> StreamingQuery:
     """Start the refresh stream; ``trigger`` defaults to processing what is available, then stopping."""
     spark = run.tables.floor_jobs.sparkSession
-    applied_table = VersionedTable(f"{table_root.rstrip('/')}/applied")
+    applied_table = BucketedVersionedTable(f"{table_root.rstrip('/')}/applied", tuple(SCOPE))
     published_table = published_floors_table(table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +59,7 @@ def start_incremental_refresh(
             fresh = floor_entries_flat(entries_for(run, changed.select(*SCOPE, "object_key")))
             published_table.replace(spark, batch_id, changed.select(*SCOPE), fresh, FLAT_SCHEMA)
         if not done_applied:
-            applied_table.commit(spark, batch_id, upsert(applied, changed, SCOPE))
+            applied_table.replace(spark, batch_id, changed.select(*SCOPE), changed, LATEST_SCHEMA)
 
     query = (
         latest_per_scope(run.jobs, listing, run.policy)
