@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,21 +18,34 @@ from pyspark.sql import functions as F
 from floorline.llm.common import read_table, stored
 from floorline.session import new_output_dir
 
-PADDING, TOKEN, LAST_OF_DOCUMENT = 0, 1, 2
 #: Sequences per record batch of a file.
 BATCH_SEQUENCES = 256
 #: Words whose ids a task remembers at most; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+#: Documents encoded together.
+ENCODED_TOGETHER = 1000
 
-_SPACE_WITHOUT_WORD = re.compile(r" (?!\S)")
-_BEFORE_WORD = re.compile(r"(?= \S)")
+#: Parts of a text between places where byte-level BPE always starts a new piece: words with the
+#: space before them, and what lies between words. An apostrophe stays with the letters after it.
+_PARTS = re.compile(
+    r" ?[^\W_]+(?:'[^\W_]+)*"
+    r"|[\W_]+?(?:(?= [^\W_])|(?<!')(?<!\s\s)(?=[^\W_])|\Z)"
+    r"|[\W_]+[^\W_]+(?:'[^\W_]+)*"
+)
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """How byte-level BPE spells bytes: printable Latin-1 characters stand for themselves, the others for 256 and up."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + i for i, byte in enumerate(others)}
 
 
 class WordEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer, running the merges once per distinct word.
 
-    The tokenizer always starts a new piece at a space that a word follows, so a
-    text's ids are those of its space-led words put together.
+    The tokenizer never merges across the borders of ``_PARTS``, so a text's ids are
+    those of its parts put together.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -40,26 +54,28 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model, self.alphabet = self.tokenizer.model, _byte_alphabet()
+        self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian integers of ``dtype``."""
-        split = [self._words(text) for text in texts]
-        missing = set().union(*split) - self.known.keys()
+        """Ids of each text as integers of ``dtype``."""
+        split = [_PARTS.findall(text) for text in texts]
+        here = set().union(*split)
+        missing = here - self.known.keys()
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known = {}
-            missing = set().union(*split)
-        new = list(missing)
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        if _SPACE_WITHOUT_WORD.search(text):
-            return _BEFORE_WORD.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_WORD.split(text)
+            self.known, missing = {}, here
+        mixed = []
+        for part in missing:
+            if part.lstrip(" ").isalpha():  # a single word needs the merges alone
+                spelled = part.encode().decode("latin-1").translate(self.alphabet)
+                self.known[part] = array(self.dtype.char, [token.id for token in self.model.tokenize(spelled)]).tobytes()
+            else:
+                mixed.append(part)
+        for part, encoded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
+            self.known[part] = array(self.dtype.char, encoded.ids).tobytes()
+        ids = {part: self.known[part] for part in here}
+        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
 
 
 class SequenceWriter:
@@ -68,41 +84,39 @@ class SequenceWriter:
     def __init__(self, sink, length: int, dtype: np.dtype):
         self.length, self.dtype = length, dtype
         ids = pa.list_(pa.from_numpy_dtype(dtype), length)
-        self.schema = pa.schema([("ids", ids), ("mask", pa.list_(pa.uint8(), length)), ("doc_ids", pa.list_(pa.int64()))])
+        documents = [("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int32()))]
+        self.schema = pa.schema([("ids", ids), ("mask", pa.list_(pa.bool_(), length)), *documents])
         self.file = pa.ipc.new_file(sink, self.schema)
-        self.ids, self.masks, self.docs, self.ends = [], [], [], []
+        self.ids, self.docs, self.ends = [], [], []
         self.waiting = self.total = 0
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        mask = np.full(len(ids), TOKEN, np.uint8)
-        mask[-1] = LAST_OF_DOCUMENT
         self.ids.append(ids)
-        self.masks.append(mask)
         self.waiting += len(ids)
         self.total += len(ids)
         self.docs.append(doc_id)
-        self.ends.append(self.waiting - 1)
+        self.ends.append(self.waiting)
         if self.waiting >= self.length * BATCH_SEQUENCES:
             self._write(self.waiting // self.length)
 
     def _write(self, sequences: int) -> None:
-        ids, mask = np.concatenate(self.ids), np.concatenate(self.masks)
-        size = sequences * self.length
-        padding = max(0, size - len(ids))
-        rest = [ids[size:]], [mask[size:]]
-        ids = np.concatenate([ids[:size], np.zeros(padding, self.dtype)])
-        mask = np.concatenate([mask[:size], np.zeros(padding, np.uint8)])
+        ids, size = np.concatenate(self.ids), sequences * self.length
+        mask = np.arange(size) < len(ids)
+        rest = ids[size:]
+        ids = np.concatenate([ids[:size], np.zeros(size - min(size, len(ids)), self.dtype)])
         ends = np.array(self.ends, np.int64)
-        done = int(np.searchsorted(ends, size))
-        offsets = np.searchsorted(ends[:done], np.arange(sequences + 1) * self.length).astype(np.int32)
+        done = int(np.searchsorted(ends, size, "right"))
+        offsets = pa.array(np.searchsorted(ends[:done], np.arange(sequences + 1) * self.length, "right").astype(np.int32))
+        within = (ends[:done] - 1) % self.length + 1
         columns = [
             pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
             pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(self.docs[:done], pa.int64())),
+            pa.ListArray.from_arrays(offsets, pa.array(self.docs[:done], pa.int64())),
+            pa.ListArray.from_arrays(offsets, pa.array(within, pa.int32())),
         ]
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
-        (self.ids, self.masks), self.docs, self.ends = rest, self.docs[done:], list(ends[done:] - size)
-        self.waiting = len(self.ids[0])
+        self.ids, self.docs, self.ends = [rest], self.docs[done:], list(ends[done:] - size)
+        self.waiting = len(rest)
 
     def close(self) -> None:
         if self.waiting:
@@ -111,7 +125,11 @@ class SequenceWriter:
 
 
 class SequenceFile:
-    """Random access to a token file; ids and masks are views of the mapped file."""
+    """Random access to a token file; sequences are views of the mapped file.
+
+    Each row has ``ids`` and ``mask`` (false for padding) of the same length, and the
+    doc_ids that end in it with ``doc_ends``, the place after each one's last id.
+    """
 
     def __init__(self, source):
         self.file = pa.ipc.open_file(source)
@@ -121,28 +139,26 @@ class SequenceFile:
     def __len__(self) -> int:
         return int(self.starts[-1])
 
-    def __getitem__(self, index: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask of one sequence, without copying either."""
         if not 0 <= index < len(self):
             raise IndexError(index)
         at = int(np.searchsorted(self.starts, index, "right")) - 1
         batch, row = self.file.get_batch(at), index - int(self.starts[at])
-        return tuple(_flat(batch, name).reshape(batch.num_rows, -1)[row] for name in ("ids", "mask"))
+        return batch["ids"].slice(row, 1).flatten().to_numpy(), batch["mask"].slice(row, 1).flatten()
 
     def documents(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """Every document's id and token ids, in file order."""
-        open_ids: list[np.ndarray] = []
+        begun: list[np.ndarray] = []
         for at in range(self.file.num_record_batches):
             batch = self.file.get_batch(at)
-            ids, mask = _flat(batch, "ids"), _flat(batch, "mask")
-            begin = 0
-            for doc_id, end in zip(batch.column("doc_ids").flatten().to_pylist(), np.flatnonzero(mask == LAST_OF_DOCUMENT) + 1):
-                yield doc_id, np.concatenate([*open_ids, ids[begin:end]])
-                open_ids, begin = [], end
-            open_ids.append(ids[begin:][mask[begin:] != PADDING])
-
-
-def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).flatten().to_numpy(zero_copy_only=True)
+            ids, begin, length = batch["ids"].flatten().to_numpy(), 0, batch["ids"].type.list_size
+            rows = np.repeat(np.arange(batch.num_rows), batch["doc_ends"].value_lengths())
+            ends = rows * length + batch["doc_ends"].flatten().to_numpy()
+            for doc_id, end in zip(batch["doc_ids"].flatten().to_pylist(), ends.tolist()):
+                yield doc_id, np.concatenate([*begun, ids[begin:end]])
+                begun, begin = [], end
+            begun.append(ids[begin:])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, order: list[str], length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -167,8 +183,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, order:
                 sink = filesystem.open_output_stream(partial)
                 writer = SequenceWriter(sink, length, encoder.dtype)
                 end = np.array([end_id], encoder.dtype).tobytes()
-            for first in range(0, batch.num_rows, 200):
-                some = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, ENCODED_TOGETHER):
+                some = batch.slice(first, ENCODED_TOGETHER)
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
                     writer.add(doc_id, np.frombuffer(ids + end, encoder.dtype))
                 n_docs += some.num_rows

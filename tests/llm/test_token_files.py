@@ -4,7 +4,9 @@ import zlib
 import numpy as np
 import pytest
 from corpus import frame, texts
-from floorline.llm.token_files import TOKEN, SequenceFile, WordEncoder, token_files, tokenize_to_files
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from floorline.llm.token_files import SequenceFile, WordEncoder, token_files, tokenize_to_files
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +18,11 @@ def tokenizer():
     return found
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return WordEncoder(tokenizer.to_str())
+
+
 def expected(tokenizer, docs):
     out, start = [], 0
     for doc_id, text in docs:
@@ -29,13 +36,18 @@ def rows(df):
     return sorted((r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in df.collect())
 
 
-def test_words_encode_as_whole_texts(tokenizer):
+def test_words_encode_as_whole_texts(tokenizer, encoder):
     odd = ["a  b", " a \n b\n\n c", "x\t y", "don't  stop ", "  ", " \n", "a b c  d", "\0 a\0b", "<|endoftext|> x", "12 34\x1f 5 é"]
-    encoder = WordEncoder(tokenizer.to_str())
     for text, ids in zip(odd + [t or "" for t in texts()], encoder.encode(odd + [t or "" for t in texts()])):
         assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@given(st.lists(st.sampled_from([*"aB1 '_.,!\n\t\u00a0é\u0301²一½\x1f\u200b", "'s", "'ll"]), max_size=12).map("".join))
+@settings(max_examples=3000, deadline=None)
+def test_any_text_encodes_as_a_whole(tokenizer, encoder, text):
+    assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip(spark, tokenizer):
     values = texts()
     got = tokenize_to_files(frame(spark, values))
@@ -51,7 +63,7 @@ def test_random_access(spark, tokenizer):
         for i in range(len(file)):
             ids, mask = file[i]
             assert len(ids) == len(mask) == 2048
-            flat += ids[mask >= TOKEN].tolist()
+            flat += ids[mask.to_numpy(zero_copy_only=False)].tolist()
     assert flat == [i for t in values for i in tokenizer.encode(t or "", add_special_tokens=False).ids + [0]]
 
 
