@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,16 +21,37 @@ from floorline.session import new_output_dir
 BATCH_SEQUENCES = 256
 #: Words whose ids a task remembers at most; the memory is emptied when it is full.
 REMEMBERED_WORDS = 800_000
-#: Documents encoded together.
-ENCODED_TOGETHER = 1000
+#: Characters encoded together, unless a single text is longer.
+ENCODED_TOGETHER = 2_000_000
 
-#: Parts of a text between places where byte-level BPE always starts a new piece: words with the
-#: space before them, and what lies between words. An apostrophe stays with the letters after it.
-_PARTS = re.compile(
-    r" ?[^\W_]+(?:'[^\W_]+)*"
-    r"|[\W_]+?(?:(?= [^\W_])|(?<!')(?<!\s\s)(?=[^\W_])|\Z)"
-    r"|[\W_]+[^\W_]+(?:'[^\W_]+)*"
-)
+OTHER, SPACE, LETTER = 0, 1, 2
+#: Factor of the rolling hash that tells words apart, and its inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def _character_kinds() -> np.ndarray:
+    """Kind of every code point: white space, letter or digit, or other."""
+    return np.array([SPACE if c.isspace() else LETTER if c.isalnum() else OTHER for c in map(chr, range(0x110000))], np.uint8)
+
+
+def _part_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Where byte-level BPE always starts a new piece, whatever surrounds the text there.
+
+    That is before a space that a letter follows, after a word, and before a word that
+    follows other characters. An apostrophe stays with the letters around it, and white
+    space that a word follows directly stays with it unless it is a single character.
+    """
+    kind = kinds[codes]
+    letter, blank = kind == LETTER, codes == ord(" ")
+    after = np.zeros((3, len(codes)), bool)
+    after[0, :-1] = letter[1:]
+    apostrophe = codes == ord("'")
+    word_ends = ~letter & ~(apostrophe & after[0])
+    word_ends[0], word_ends[1:] = True, word_ends[1:] & letter[:-1]
+    after[1, 1:] = letter[:-1] | blank[:-1] | apostrophe[:-1]
+    after[2, 2:] = (kind[1:-1] == SPACE) & (kind[:-2] == SPACE)
+    return (blank & after[0]) | word_ends | (letter & ~after[1] & ~after[2])
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -44,7 +64,7 @@ def _byte_alphabet() -> dict[int, int]:
 class WordEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer, running the merges once per distinct word.
 
-    The tokenizer never merges across the borders of ``_PARTS``, so a text's ids are
+    Texts are cut where the tokenizer always starts a new piece, so a text's ids are
     those of its parts put together.
     """
 
@@ -56,26 +76,56 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model, self.alphabet = self.tokenizer.model, _byte_alphabet()
         self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
+        self.kinds = _character_kinds()
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as integers of ``dtype``."""
-        split = [_PARTS.findall(text) for text in texts]
-        here = set().union(*split)
-        missing = here - self.known.keys()
+        joined = "\0".join(texts) + "\0"
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        borders = np.cumsum([len(text) + 1 for text in texts]) - 1
+        cut = _part_starts(codes, self.kinds)
+        cut[0] = cut[borders] = cut[borders[:-1] + 1] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(codes))
+        _, first, part = np.unique(self._hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        self._learn(words)
+        ids = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        at = np.cumsum(sizes) - sizes
+        border = np.searchsorted(starts, borders)
+        counts = sizes[part]
+        counts[border] = 0
+        done = np.cumsum(counts)
+        flat = np.frombuffer(b"".join(ids), self.dtype)[np.repeat(at[part] - done + counts, counts) + np.arange(done[-1])]
+        return np.split(flat, done[border[:-1]])
+
+    @staticmethod
+    def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each part, the same wherever the part stands."""
+        powers = np.full(len(codes), FACTOR, np.uint64)
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum((codes + np.uint64(1)) * powers, out=sums[1:])
+        back = np.full(len(codes), INVERSE, np.uint64)
+        back[0] = 1
+        return (sums[ends] - sums[starts]) * np.cumprod(back, out=back)[starts]
+
+    def _learn(self, words: list[str]) -> None:
+        missing = [word for word in words if word not in self.known]
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known, missing = {}, here
+            self.known, missing = {}, words
         mixed = []
-        for part in missing:
-            if part.lstrip(" ").isalpha():  # a single word needs the merges alone
-                spelled = part.encode().decode("latin-1").translate(self.alphabet)
-                self.known[part] = array(self.dtype.char, [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        for word in missing:
+            if word.lstrip(" ").isalpha():  # a single word needs the merges alone
+                spelled = word.encode().decode("latin-1").translate(self.alphabet)
+                self.known[word] = array(self.dtype.char, [token.id for token in self.model.tokenize(spelled)]).tobytes()
             else:
-                mixed.append(part)
-        for part, encoded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            self.known[part] = array(self.dtype.char, encoded.ids).tobytes()
-        ids = {part: self.known[part] for part in here}
-        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
+                mixed.append(word)
+        for word, encoded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
+            self.known[word] = array(self.dtype.char, encoded.ids).tobytes()
 
 
 class SequenceWriter:
@@ -182,12 +232,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, order:
                 encoder = _encoder(sent.value)
                 sink = filesystem.open_output_stream(partial)
                 writer = SequenceWriter(sink, length, encoder.dtype)
-                end = np.array([end_id], encoder.dtype).tobytes()
-            for first in range(0, batch.num_rows, ENCODED_TOGETHER):
-                some = batch.slice(first, ENCODED_TOGETHER)
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
-                    writer.add(doc_id, np.frombuffer(ids + end, encoder.dtype))
-                n_docs += some.num_rows
+            n_docs += batch.num_rows
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            groups = np.cumsum([len(text) for text in texts]) // ENCODED_TOGETHER
+            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+            for first, last in zip(edges, edges[1:]):
+                for doc_id, ids in zip(doc_ids[first:last], encoder.encode(texts[first:last])):
+                    writer.add(doc_id, np.append(ids, encoder.dtype.type(end_id)))
         if writer is not None:
             writer.close()
             sink.close()

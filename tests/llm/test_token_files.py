@@ -39,13 +39,13 @@ def rows(df):
 def test_words_encode_as_whole_texts(tokenizer, encoder):
     odd = ["a  b", " a \n b\n\n c", "x\t y", "don't  stop ", "  ", " \n", "a b c  d", "\0 a\0b", "<|endoftext|> x", "12 34\x1f 5 é"]
     for text, ids in zip(odd + [t or "" for t in texts()], encoder.encode(odd + [t or "" for t in texts()])):
-        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @given(st.lists(st.sampled_from([*"aB1 '_.,!\n\t\u00a0é\u0301²一½\x1f\u200b", "'s", "'ll"]), max_size=12).map("".join))
 @settings(max_examples=3000, deadline=None)
 def test_any_text_encodes_as_a_whole(tokenizer, encoder, text):
-    assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(["x", text, "y "])[1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip(spark, tokenizer):
