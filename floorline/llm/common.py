@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,21 @@ def checked_broadcast(table: DataFrame, row_bytes: int) -> DataFrame:
 def string_sha256(text: Column) -> Column:
     """Lower-case hex SHA-256 of a string's UTF-8 bytes."""
     return F.sha2(text, 256)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> Iterator[tuple[int, str]]:
+    """(label, text) of a random sample of about ``per_class`` documents of each class, 0 and 1.
+
+    The sample is chosen by a hash of doc_id before any text is read, so only sampled
+    texts reach the driver, one partition at a time. Labels that are null or belong
+    to no document are left out.
+    """
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+    known = known.where("label in (0, 1) and doc_id is not null")
+    sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    share = F.when(F.col("label") == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
+    chosen = known.where(place < share)
+    sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    for row in sample.select("label", "text").toLocalIterator():
+        yield row["label"], row["text"]
