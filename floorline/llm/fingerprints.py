@@ -68,13 +68,19 @@ def hex_fingerprint(samples: str) -> Column:
     return F.lower(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 8, "0")), ""))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc`` (id and text hash) and text. An array has the same type before and after it is stored, so that
+    grouping and joining on it share one shuffle."""
+    return identified(docs).select(F.array("doc.doc_id", "doc.text_hash").alias("doc"), "text")
+
+
 def next_documents(docs: DataFrame) -> DataFrame:
     """doc, n_chars, next_doc (in ascending id order; the first follows the last), previous_doc and its n_chars.
 
     Lengths and ids are ordered in ranges; only each range's first and last row meet
     in one task. Exact repeats of a row count once.
     """
-    sizes = identified(docs).select("doc", F.length("text").cast("long").alias("n_chars")).distinct()
+    sizes = _texts(docs).select("doc", F.length("text").cast("long").alias("n_chars")).distinct()
     one = F.struct("doc", "n_chars")
     ranged = stored(sizes.repartitionByRange("doc").select(one.alias("one"), F.spark_partition_id().alias("part")), "document-order")
     edges = ranged.groupBy("part").agg(F.min("one").alias("first"), F.max("one").alias("last"))
@@ -98,7 +104,7 @@ def with_edited_texts(docs: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` comes from ``next_documents``.
     """
-    texts = identified(docs).groupBy("doc").agg(F.first("text").alias("text"))
+    texts = _texts(docs).repartition("doc").groupBy("doc").agg(F.first("text").alias("text"))
     linked = texts.join(links, "doc")
     starts = linked.select(
         F.col("previous_doc").alias("doc"), F.expr("left(text, cast(previous_chars div 4 as int))").alias("start")
@@ -127,7 +133,7 @@ def weighted_sampling_fingerprints(spark: SparkSession, folder: str) -> DataFram
     following = own.select(F.col("doc").alias("next_doc"), F.col("own").alias("following"))
     found = links.join(own, "doc").join(edited, "doc").join(following, "next_doc")
     return found.select(
-        "doc.doc_id",
+        F.get("doc", F.lit(0)).alias("doc_id"),
         "n_chars",
         F.lower(F.hex("digest")).alias("edited_sha256"),
         hex_fingerprint("own").alias("fingerprint"),

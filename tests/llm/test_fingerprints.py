@@ -26,7 +26,7 @@ def test_equal_samples_estimate_generalised_jaccard(spark):
 def test_edited_texts(spark):
     values = texts()
     docs = frame(spark, values)
-    got = {r.doc.doc_id: r.edited for r in with_edited_texts(docs, next_documents(docs)).collect()}
+    got = {r.doc[0]: r.edited for r in with_edited_texts(docs, next_documents(docs)).collect()}
     plain = [t or "" for t in values]
     for i, (text, after) in enumerate(zip(plain, plain[1:] + plain[:1])):
         cut = len(text) // 4
