@@ -9,39 +9,45 @@ from floorline.llm.common import identified, read_table, stored, string_sha256
 
 #: Samples in a fingerprint.
 SAMPLES = 32
+#: Samples whose bids are compared in one row. Spark compiles small aggregates only; more would run interpreted.
+TOGETHER = 8
 #: Terms are hashed to this many features, so the random numbers of all features fit in a small table.
 FEATURE_BITS = 14
 
 
-def _uniform(*seed: Column | int) -> Column:
+def _uniform(*seed: Column | str) -> Column:
     """A number in (0, 1) that depends on the seed alone."""
-    parts = [s if isinstance(s, Column) else F.lit(s) for s in seed]
-    return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / float(1 << 52)
+    return (F.shiftrightunsigned(F.xxhash64(*seed), 12) + 0.5) / float(1 << 52)
 
 
 def sampling_table(spark: SparkSession) -> DataFrame:
-    """Each feature's random numbers for every sample: r and c from a gamma distribution of shape 2, b uniform."""
-    feature, columns = F.col("feature"), []
-    for k in range(SAMPLES):
-        columns += [
-            (-F.log(_uniform(feature, k, 1) * _uniform(feature, k, 2))).alias(f"r{k}"),
-            F.log(-F.log(_uniform(feature, k, 3) * _uniform(feature, k, 4))).alias(f"c{k}"),
-            _uniform(feature, k, 5).alias(f"b{k}"),
-        ]
-    return spark.range(1 << FEATURE_BITS).select(F.col("id").cast("int").alias("feature")).select("feature", *columns)
+    """Each feature's random numbers, one row per ``TOGETHER`` samples.
+
+    r and c follow a gamma distribution of shape 2 and b a uniform one. A weight w is
+    rounded down to a step, floor(ln w / r + b), and bids ln c - r (step - b) - r;
+    ``base`` is what of that does not depend on the weight.
+    """
+    columns = []
+    for i in range(TOGETHER):
+        k = F.col("part") * TOGETHER + i
+        r = -F.log(_uniform("feature", k, F.lit(1)) * _uniform("feature", k, F.lit(2)))
+        c = -F.log(_uniform("feature", k, F.lit(3)) * _uniform("feature", k, F.lit(4)))
+        b = _uniform("feature", k, F.lit(5))
+        columns += [r.alias(f"r{i}"), (F.log(c) + r * b - r).alias(f"base{i}"), b.alias(f"b{i}")]
+    features = spark.range(1 << FEATURE_BITS).select(F.col("id").cast("int").alias("feature"))
+    return features.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1)))).select("feature", "part", *columns)
 
 
-def _sample(k: int) -> Column:
-    """One feature's bid for sample k: the rank in the high half, the feature and its quantised weight in the low half.
+def _bid(i: int) -> Column:
+    """One feature's bid for a sample: the rank in the high half, the feature and its step in the low half.
 
     The lowest bid wins. Its low half is the sample: two documents agree on it with
     a probability equal to the generalised Jaccard similarity of their term weights.
     """
-    r, c, b = F.col(f"r{k}"), F.col(f"c{k}"), F.col(f"b{k}")
-    step = F.floor(F.col("log_weight") / r + b)
-    rank = ((c - r * (step - b) - r + 256) * float(1 << 22)).cast("long")
+    step = F.floor(F.col("log_weight") / F.col(f"r{i}") + F.col(f"b{i}"))
+    rank = ((F.col(f"base{i}") - F.col(f"r{i}") * step + 256) * float(1 << 22)).cast("long")
     low_bits = 32 - FEATURE_BITS
-    low = F.shiftleft(F.col("feature").cast("long"), low_bits).bitwiseOR(step.cast("long").bitwiseAND(F.lit((1 << low_bits) - 1)))
+    low = F.shiftleft(F.col("feature").cast("long"), low_bits).bitwiseOR(step.bitwiseAND(F.lit((1 << low_bits) - 1)))
     return F.shiftleft(rank, 32).bitwiseOR(low)
 
 
@@ -55,8 +61,10 @@ def weighted_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     features = terms.select(*keys, F.xxhash64("term").bitwiseAND(F.lit((1 << FEATURE_BITS) - 1)).cast("int").alias("feature"))
     weights = features.groupBy(*keys, "feature").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
     drawn = weights.join(F.broadcast(sampling_table(texts.sparkSession)), "feature")
-    lowest = drawn.groupBy(*keys).agg(*[F.min(_sample(k)).alias(f"s{k}") for k in range(SAMPLES)])
-    return lowest.select(*keys, F.array(*[F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(SAMPLES)]).alias("samples"))
+    lowest = drawn.groupBy(*keys, "part").agg(*[F.min(_bid(i)).alias(f"s{i}") for i in range(TOGETHER)])
+    samples = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(TOGETHER)]).alias("samples")
+    parts = lowest.select(*keys, F.struct("part", samples).alias("one"))
+    return parts.groupBy(*keys).agg(F.flatten(F.transform(F.array_sort(F.collect_list("one")), lambda x: x["samples"])).alias("samples"))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -121,7 +121,7 @@ def _with_strings(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([doc, *columns], ["doc", "first", "last", "anchor", "covered"])
 
     wanted = stored(ranges.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("ranges")), "contested-ranges")
-    joined = identified(docs).join(checked_broadcast(wanted, row_bytes=1000), "doc").select("doc", "text", "ranges")
+    joined = identified(docs).join(wanted, "doc").select("doc", "text", "ranges")
     return joined.mapInArrow(cut, f"{DOC}, first bigint, last bigint, anchor bigint, covered binary")
 
 
@@ -230,9 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    ranges = starts.agg(F.sum(F.size("starts"))).first()[0] or 0
-    per_row = 100 + 40 * ranges // max(1, starts.count())
-    joined = identified(docs).join(checked_broadcast(starts, row_bytes=per_row), "doc", "left").select("doc_id", "text", "starts")
+    joined = identified(docs).join(starts, "doc", "left").select("doc_id", "text", "starts")
     return joined.mapInArrow(cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
