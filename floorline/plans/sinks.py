@@ -201,9 +201,10 @@ def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict:
     run = run.materialized()
     status = run.status
     if strict:
-        stopped = status.where(F.col("status") != "ok").select(*JOB, "status").limit(20).collect()
-        if stopped:
-            raise RunStopped(f"{len(stopped)}+ jobs cannot publish, e.g. {[r.asDict() for r in stopped[:5]]}")
+        stopped = status.where(F.col("status") != "ok").select(*JOB, "status")
+        if n_stopped := stopped.count():
+            examples = [r.asDict() for r in stopped.take(5)]
+            raise RunStopped(f"{n_stopped} jobs cannot publish (see scope_run_status), e.g. {examples}")
     attempt = uuid.uuid4().hex
     write_status(status, outputs.status, run_id, attempt)
     written_status = (

@@ -367,20 +367,20 @@ def rerun_unit_floors(spark: SparkSession, root: str) -> DataFrame:
 def latest_file_stream(spark: SparkSession, root: str) -> DataFrame:
     """The newest percentile object per scope, tracked over the listing read as a stream."""
     base = new_output_dir(spark, "latest_file_stream")
-    listing = _latest_stream.listing_stream(spark, root, glob="artifact_listing.parquet")
+    listing = _latest_stream.listing_stream(spark, f"{root}/artifact_listing.parquet")
     return _latest_stream.track_latest(_run(spark, root).jobs, listing, f"{base}/table", f"{base}/checkpoint", POLICY)
 
 
 def incremental_floor_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Published floors kept current from the listing read as a stream."""
     base = new_output_dir(spark, "incremental_floor_refresh")
-    listing = _latest_stream.listing_stream(spark, root, glob="artifact_listing.parquet")
+    listing = _latest_stream.listing_stream(spark, f"{root}/artifact_listing.parquet")
     return _refresh_stream.incremental_floor_refresh(_run(spark, root), listing, f"{base}/table", f"{base}/checkpoint")
 
 
 def patch_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """Unit state after the change log read as a stream."""
     base = new_output_dir(spark, "patch_log_stream")
-    patches = _patch_stream.patch_stream(spark, root, glob="unit_patches.parquet")
+    patches = _patch_stream.patch_stream(spark, f"{root}/unit_patches.parquet")
     units = FloorTables.load(spark, root).ad_units
     return _patch_stream.apply_patch_stream(patches, units, f"{base}/table", f"{base}/checkpoint", POLICY)

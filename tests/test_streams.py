@@ -4,10 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from compare import spark_rows
+from floorline import tasks
 from floorline.operators.patches import apply_patch_log
 from floorline.plans.floor_run import FloorRun
-from floorline.sources.tables import FloorTables
+from floorline.sources.tables import SCHEMAS, FloorTables
 from floorline.streaming.latest import listing_stream, track_latest
 from floorline.streaming.patch_log import apply_patch_stream, patch_stream
 from floorline.streaming.refresh import incremental_floor_refresh
@@ -55,3 +58,22 @@ def test_patch_stream_with_retries_and_restart(spark, data_dir, scratch):
     got = apply_patch_stream(patch_stream(spark, incoming, files_per_batch=1), t.ad_units, f"{scratch}/table", f"{scratch}/ckpt")
     want = apply_patch_log(t.unit_patches, t.ad_units)
     assert spark_rows(got.select(*want.columns), ["record"]) == spark_rows(want, ["record"])
+
+
+@pytest.mark.parametrize(
+    "stream,batch",
+    [
+        (tasks.latest_file_stream, tasks.latest_artifact),
+        (tasks.incremental_floor_refresh, tasks.floor_entries_flat),
+        (tasks.patch_log_stream, tasks.apply_patch_log),
+    ],
+)
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch, stream, batch):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in SCHEMAS:
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = batch(spark, source)
+    json_columns = ["record"] if "record" in want.columns else []
+    for folder in (source, scratch):
+        got = stream(spark, folder).select(*want.columns)
+        assert want.count() > 0 and spark_rows(got, json_columns) == spark_rows(want, json_columns)
