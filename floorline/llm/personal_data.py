@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from floorline.llm.common import identified, read_table, string_sha256
 
 KINDS = ("email", "ip", "card", "phone")
+#: Email and ip take each run of their first characters once, whole, and count where the named rest follows it,
+#: so that a text that is one long run costs no more than any other.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"[0-9]++(?P<rest>\.[0-9]+\.[0-9]+\.[0-9]+)?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -28,7 +30,7 @@ ROUNDS = 8
 MIN_PROBABILITY = 0.7
 
 _CANDIDATE = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"\S*[0-9@]\S*")
+_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 _EDGES = "\"'()[]{}<>,.;:!?"
 
 
@@ -40,15 +42,17 @@ def _luhn(digits: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "ip":
-        return all(int(part) <= 255 for part in found.split("."))
+        parts = found.split(".")
+        return len(parts) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and _luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    return "@" in found if kind == "email" else 9 <= len(digits) <= 15
 
 
 def _refuted(kind: str, token: str) -> bool:
     """Whether a token has a kind's form but fails its check, such as a card number with a wrong check digit."""
-    return PATTERNS[kind].fullmatch(token) is not None and not _valid(kind, token)
+    match = PATTERNS[kind].fullmatch(token)
+    return match is not None and match.groupdict("").get("rest") != "" and not _valid(kind, token)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -58,7 +62,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return [
         (number, match.start(), match.end())
         for number, kind in enumerate(KINDS)
-        if kind != "email" or "@" in text
+        if (kind != "email" or "@" in text) and (kind != "ip" or "." in text)
         for match in PATTERNS[kind].finditer(text)
         if _valid(kind, match.group())
     ]
