@@ -71,10 +71,11 @@ def normalised_country(country: Column | str) -> Column:
     return F.lower(trimmed)
 
 
-def classify_key(object_key: Column | str) -> Column:
+def classify_key(object_key: Column | str, root_depth: int = 2) -> Column:
     """Split an artifact key into customer_id, app_id, folder, file_name and kind.
 
-    Keys look like '<root>/<root>/<customer>/<app>/<folder>/<name>'. Ids are read
+    Keys look like '<root>/<customer>/<app>/<folder>/<name>', where the root has
+    ``root_depth`` segments. Ids are read
     only when all ASCII digits; kind is 'audit' for the uploads folder, else
     'percentile' for '.json' files, else 'other'.
     """
@@ -82,21 +83,21 @@ def classify_key(object_key: Column | str) -> Column:
     n = F.size(parts)
 
     def seg(i: int) -> Column:
-        return F.when(n >= i, F.element_at(parts, i))
+        return F.when(n >= root_depth + i, F.element_at(parts, root_depth + i))
 
     def as_id(s: Column) -> Column:
         return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
 
-    folder = seg(5)
-    file_name = F.when(n >= 6, F.array_join(F.slice(parts, 6, 1 << 30), "/"))
+    folder = seg(3)
+    file_name = F.when(n >= root_depth + 4, F.array_join(F.slice(parts, root_depth + 4, 1 << 30), "/"))
     kind = (
         F.when(folder == "uploads", F.lit("audit"))
         .when(file_name.endswith(".json"), F.lit("percentile"))
         .otherwise(F.lit("other"))
     )
     return F.struct(
-        as_id(seg(3)).alias("customer_id"),
-        as_id(seg(4)).alias("app_id"),
+        as_id(seg(1)).alias("customer_id"),
+        as_id(seg(2)).alias("app_id"),
         folder.alias("folder"),
         file_name.alias("file_name"),
         kind.alias("kind"),

@@ -49,7 +49,7 @@ def parse_chosen(chosen: DataFrame, files: DataFrame, policy: FloorPolicy, extra
     history, and the scope columns ride along with each body.
     """
     keys = list(dict.fromkeys([*SCOPE, *(extra or [])]))
-    bodies = chosen.select(*keys, "object_key").join(percentile_objects(files), "object_key")
+    bodies = chosen.select(*keys, "object_key").join(percentile_objects(files, policy), "object_key")
     return parse_percentile_objects(bodies, policy, keep=keys, spread_by=keys)
 
 

@@ -1,15 +1,14 @@
 """Writing a floor run: statuses, the update outbox and per-scope audit copies.
 
-Writes use dynamic partition overwrite, so a rerun with the same run id replaces
-the partitions it writes. Every row also carries the id of the attempt that wrote
+A rerun with the same run id replaces the run's rows. Every row also carries the id of the attempt that wrote
 it, and an attempt counts only once it is recorded in the run log after all its
-writes: rows an interrupted attempt left in partitions the finished attempt does
-not rewrite are never read back.
+writes, so what an interrupted attempt left is never read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -101,7 +100,7 @@ def _overwrite(df: DataFrame):
 
 def write_status(status: DataFrame, path: str, run_id: str, attempt: str) -> None:
     rows = status.withColumn("attempt", F.lit(attempt)).withColumn("run_id", F.lit(run_id))
-    _overwrite(rows.coalesce(1)).partitionBy("run_id").parquet(path)
+    _overwrite(rows).partitionBy("run_id").parquet(path)
 
 
 def quarantined_objects(run: FloorRun, status: DataFrame) -> DataFrame:
@@ -122,19 +121,21 @@ def quarantined_objects(run: FloorRun, status: DataFrame) -> DataFrame:
 
 def write_quarantine(quarantine: DataFrame, path: str, run_id: str, attempt: str) -> None:
     rows = quarantine.withColumn("attempt", F.lit(attempt)).withColumn("run_id", F.lit(run_id))
-    _overwrite(rows.coalesce(1)).partitionBy("run_id").parquet(path)
+    _overwrite(rows).partitionBy("run_id").parquet(path)
 
 
 def write_outbox(outbox: DataFrame, path: str, run_id: str, attempt: str) -> None:
-    """The payload table, partitioned by run and customer."""
+    """The payload table, partitioned by run and customer; replaces all that an earlier attempt of the run wrote."""
     rows = (
         outbox.select(*JOB, "slot", "ad_unit_id", "payload")
         .withColumn("attempt", F.lit(attempt))
-        .withColumn("run_id", F.lit(run_id))
     )
     # Spread by scope, not by customer: a large customer's folder gets one file per task
     # holding its scopes instead of one task writing the whole customer.
-    _overwrite(rows.repartition(*SCOPE)).partitionBy("run_id", "customer_id").parquet(path)
+    # Written as the run's own partition folder, whose name escapes what Spark escapes there.
+    folder = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", run_id)
+    writer = rows.repartition(*SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("customer_id").parquet(f"{path}/run_id={folder}")
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str, attempt: str) -> DataFrame:
@@ -186,9 +187,9 @@ def audit_snapshot(run: FloorRun, after_update: DataFrame, status: DataFrame) ->
 
 
 def write_audit(audit: DataFrame, path: str) -> None:
-    """One text object per scope folder, replacing that scope's previous audit."""
-    rows = audit.select(*SCOPE, "body").repartition(*SCOPE)
-    _overwrite(rows).partitionBy(*SCOPE).text(path)
+    """One JSON array per job folder, replacing that job's previous audit."""
+    rows = audit.select(*JOB, "body").repartition(*JOB)
+    _overwrite(rows).partitionBy(*JOB).text(path)
 
 
 def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict: bool = False) -> DataFrame:

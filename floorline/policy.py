@@ -49,6 +49,11 @@ class FloorPolicy:
     default_platform: str = "android"
     default_ad_type: str = "reward"
 
+    @property
+    def root_depth(self) -> int:
+        """Number of key segments that make up the artifact root."""
+        return len(self.artifact_root.split("/"))
+
     @property
     def required_keys(self) -> list[str]:
         """Keys a percentile object must carry in at least one record."""

@@ -9,9 +9,9 @@ from floorline.functions import classify_key
 from floorline.policy import SCOPE, FloorPolicy
 
 
-def scan_artifact_listing(listing: DataFrame) -> DataFrame:
+def scan_artifact_listing(listing: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
     """One row per listed object with its key split into customer, app, folder, file name and kind."""
-    parsed = listing.withColumn("_k", classify_key("object_key"))
+    parsed = listing.withColumn("_k", classify_key("object_key", policy.root_depth))
     return parsed.select(
         "object_key",
         "_k.customer_id",
@@ -60,14 +60,14 @@ def filter_artifact_keys(jobs: DataFrame, listing: DataFrame, policy: FloorPolic
     """Every listed object that belongs to a scope: under its prefix, ending '<platform>_<ad_type>.json'.
 
     Audit copies under '/uploads/' are never inputs; the date folder is not checked.
-    The join is an equi-join on the four-segment key prefix, so each app's keys only
+    The join is an equi-join on the key prefix up to the app, so each app's keys only
     meet that app's few scopes.
     """
     scopes = jobs.select(*SCOPE).distinct().withColumn("_prefix", input_prefix(policy))
     keys = listing.select(
         "object_key",
         "last_modified",
-        F.regexp_extract("object_key", r"^([^/]*/[^/]*/[^/]*/[^/]*/)", 1).alias("_prefix"),
+        F.regexp_extract("object_key", f"^((?:[^/]*/){{{policy.root_depth + 2}}})", 1).alias("_prefix"),
     ).where(~F.col("object_key").contains("/uploads/"))
     suffix = F.concat(F.col("platform"), F.lit("_"), F.col("ad_type"), F.lit(".json"))
     return (

@@ -23,22 +23,22 @@ def record_schema(policy: FloorPolicy = FloorPolicy()) -> T.StructType:
     )
 
 
-def percentile_objects(files: DataFrame) -> DataFrame:
+def percentile_objects(files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
     """percentile_files rows whose key is of kind 'percentile', listed or not."""
-    return files.where(classify_key("object_key")["kind"] == "percentile")
+    return files.where(classify_key("object_key", policy.root_depth)["kind"] == "percentile")
 
 
-def spread_for_parsing(files: DataFrame, by: list[str] | None = None) -> DataFrame:
+def spread_for_parsing(files: DataFrame, by: list[str]) -> DataFrame:
     """Hash-spread bodies over the shuffle partitions before the CPU-heavy JSON work.
 
     A small table of large bodies often sits in one file split; an explicit
     partition count keeps the parse parallel (adaptive execution would otherwise
-    coalesce it back into one task). ``by`` defaults to the object key; callers
-    that group the records by scope spread by the scope instead, so the ladder
-    aggregation and its window need no further shuffle.
+    coalesce it back into one task). Callers that group the chosen objects' records by
+    scope spread by the scope, so the ladder aggregation and its window need no further
+    shuffle. Whole histories are parsed where they are read.
     """
     n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(n, *(by or ["object_key"]))
+    return files.repartition(n, *by)
 
 
 def parse_percentile_objects(
@@ -48,29 +48,26 @@ def parse_percentile_objects(
 
     Columns: object_key, status, n_records, missing (absent keys in required order),
     records (array of typed records; null unless the object is usable). Each body is
-    parsed once into element texts, each element once for its keys and once for its
-    typed values. ``keep`` names extra columns of ``files`` carried through.
+    parsed once for its elements' keys and once into element texts, each element once
+    for its typed values. Text around the array, a second array, single quotes and
+    elements that are not objects make a body malformed. ``keep`` names extra columns of ``files`` carried through.
     """
     keep = [c for c in (keep or []) if c != "object_key"]
     schema = record_schema(policy)
     required = F.array(*[F.lit(k) for k in policy.required_keys])
-    split = spread_for_parsing(files, spread_by).select(
-        *keep,
-        "object_key",
-        F.from_json("body", "array<string>").alias("_e"),
-        F.json_array_length("body").alias("_n"),
+    # As one of two elements of an outer array, a body with anything before or after its array does not parse to two.
+    enclosed = F.from_json(F.concat(F.lit("["), "body", F.lit(",[]]")), "array<array<map<string,string>>>", {"allowSingleQuotes": "false"})
+    split = (spread_for_parsing(files, spread_by) if spread_by else files).select(
+        *keep, "object_key", F.from_json("body", "array<string>").alias("_e"), enclosed.alias("_o")
     )
     elements = split.select(
         *keep,
         "object_key",
-        "_n",
-        F.transform(
-            "_e", lambda e: F.struct(F.json_object_keys(e).alias("keys"), F.from_json(e, schema).alias("rec"))
-        ).alias("_p"),
+        F.when(F.size("_o") == 2, F.transform(F.get("_o", F.lit(0)), lambda o: F.map_keys(o))).alias("_k"),
+        F.transform("_e", lambda e: F.from_json(e, schema)).alias("_p"),
     )
-    is_objects = F.forall("_p", lambda x: x["keys"].isNotNull())
-    usable_shape = F.col("_p").isNotNull() & F.col("_n").isNotNull() & is_objects
-    present = F.array_distinct(F.flatten(F.transform("_p", lambda x: x["keys"])))
+    usable_shape = F.coalesce(F.col("_p").isNotNull() & F.forall("_k", lambda keys: keys.isNotNull()), F.lit(False))
+    present = F.array_distinct(F.flatten("_k"))
     missing = F.filter(required, lambda k: ~F.array_contains(present, k))
     checked = elements.select(
         *keep, "object_key", "_p", usable_shape.alias("_shape"), F.when(usable_shape, missing).alias("missing")
@@ -85,7 +82,7 @@ def parse_percentile_objects(
         .alias("status"),
         F.when(F.col("_shape"), F.size("_p").cast("bigint")).alias("n_records"),
         "missing",
-        F.when(usable, F.transform("_p", lambda x: x["rec"])).alias("records"),
+        F.when(usable, F.col("_p")).alias("records"),
     )
 
 
@@ -115,7 +112,7 @@ def records_of(parsed: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: lis
 
 def read_percentile_files(files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
     """Typed records of every usable percentile object: object_key, record_pos, country, p10..p90."""
-    return records_of(parse_percentile_objects(percentile_objects(files), policy), policy)
+    return records_of(parse_percentile_objects(percentile_objects(files, policy), policy), policy)
 
 
 def percentile_file_status(listing: DataFrame, files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
@@ -126,11 +123,11 @@ def percentile_file_status(listing: DataFrame, files: DataFrame, policy: FloorPo
     """
     listed = (
         listing.select("object_key")
-        .where(classify_key("object_key")["kind"] == "percentile")
+        .where(classify_key("object_key", policy.root_depth)["kind"] == "percentile")
         .distinct()
         .withColumn("_listed", F.lit(True))
     )
-    parsed = parse_percentile_objects(percentile_objects(files), policy).drop("records")
+    parsed = parse_percentile_objects(percentile_objects(files, policy), policy).drop("records")
     joined = listed.join(parsed, "object_key", "full_outer")
     return joined.select(
         "object_key",

@@ -186,8 +186,10 @@ def attach_original_unit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """The full update payload for every configured unit."""
-    return _run(spark, root).outbox
+    """The full update payload for every configured unit, written as a table by run and customer."""
+    path = new_output_dir(spark, "update_outbox")
+    _sinks.write_outbox(_run(spark, root).outbox, path, run_id="run", attempt="only")
+    return _sinks.read_outbox(spark, path, run_id="run", attempt="only")
 
 
 def units_after_update(spark: SparkSession, root: str) -> DataFrame:

@@ -35,10 +35,13 @@ def test_refresh_writes_outbox_status_and_audit(spark, run, scratch):
 
 def test_rerun_replaces_interrupted_attempt(spark, run, scratch):
     out = sinks.RunOutputs(scratch)
-    partial = run.outbox.limit(5).withColumn("payload", F.lit('{"stale": true}'))
+    # A customer that the finished run has no rows for is made up for the test.
+    partial = run.outbox.limit(5).withColumn("payload", F.lit('{"stale": true}')).withColumn("customer_id", F.lit(-1).cast("long"))
     sinks.write_outbox(partial, out.outbox, "r2", "interrupted")
     assert sinks.read_run(spark, out, "r2").count() == 0
     sinks.rerun_unit_floors(run, out, "r2")
+    stored = spark.read.parquet(out.outbox)
+    assert stored.count() == run.outbox.count() and stored.where("attempt = 'interrupted'").count() == 0
     got = sinks.rerun_unit_floors(run, out, "r2")
     assert spark_rows(got, ["payload"]) == spark_rows(run.outbox, ["payload"])
     keys = got.groupBy("customer_id", "app_id", "platform", "ad_type", "package_name", "slot").count()

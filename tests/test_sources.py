@@ -1,9 +1,11 @@
 """Object choice and validation: newest by modified time, audit copies ignored, unusable objects quarantined."""
 
 import datetime as dt
+import json
 
 from builders import T0, body, key, tables
 from floorline.plans.floor_run import FloorRun
+from floorline.policy import FloorPolicy
 from floorline.sources.listing import scan_artifact_listing
 from floorline.sources.percentiles import percentile_file_status, read_percentile_files
 
@@ -105,3 +107,33 @@ def test_scope_statuses(spark):
         (5, "p"): ("missing_columns", 0, 0),
         (6, "p"): ("no_configurations", 1, 0),
     }
+
+
+def test_only_arrays_of_objects_are_usable(spark):
+    # Damaged bodies are made up for the test.
+    good = body(("us", [0.001] * 9))
+    bodies = {
+        "good": good,
+        "spaced": f"\n {good} \n",
+        "trailing": good + " x",
+        "two": good + good,
+        "listed": f"{good},{good}",
+        "quotes": good.replace('"', "'"),
+        "strings": json.dumps([good[1:-1]]),
+        "null": "[null]",
+        "open": good[:-1],
+        "nothing": "",
+    }
+    t = tables(spark, files=[(key(name=f"{name}.json"), text) for name, text in bodies.items()])
+    got = {r["object_key"].split("/")[-1][:-5]: r["status"] for r in percentile_file_status(t.artifact_listing, t.percentile_files).collect()}
+    assert got == {name: "ok" if name in ("good", "spaced") else "malformed" for name in bodies}
+
+
+def test_artifact_roots_of_any_depth(spark):
+    for root in ("pctl", "a/b/c"):
+        policy = FloorPolicy(artifact_root=root)
+        name = key().replace("floors/pctl", root)
+        t = tables(spark, jobs=[(1, 2, "android", "reward", "p")], listing=[(name, T0, 10)], files=[(name, body(("us", [0.001] * 9)))])
+        run = FloorRun(t, policy)
+        assert [r["object_key"] for r in run.latest.collect()] == [name]
+        assert run.records.count() == 1
