@@ -75,12 +75,12 @@ def listing_anomalies(listing: DataFrame) -> DataFrame:
         .drop("_n")
     )
     joined = with_date.join(ties, ["customer_id", "app_id", "file_name", "last_modified"], "left")
-    # The folder date's midnight in UTC, independent of the session time zone.
-    day_start = F.timestamp_seconds(F.unix_date("folder_date").cast("bigint") * F.lit(86400))
+    # Midnights in UTC by counting seconds, independent of the session time zone and its clock changes.
+    day_start, two_days_on = (F.timestamp_seconds((F.unix_date("folder_date").cast("bigint") + days) * 86400) for days in (0, 2))
     problem = (
         F.when(F.col("size_bytes") == 0, F.lit("empty"))
         .when(F.col("object_key").endswith(".tmp"), F.lit("partial"))
-        .when(F.col("last_modified") >= day_start + F.expr("INTERVAL 2 DAYS"), F.lit("reuploaded"))
+        .when(F.col("last_modified") >= two_days_on, F.lit("reuploaded"))
         .when(F.col("last_modified") < day_start, F.lit("early"))
         .when((F.col("kind") == "percentile") & F.col("_tied").isNotNull(), F.lit("tied"))
     )

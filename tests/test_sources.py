@@ -5,6 +5,7 @@ import json
 
 from builders import T0, body, key, tables
 from floorline.plans.floor_run import FloorRun
+from floorline.plans.reports import listing_anomalies
 from floorline.policy import FloorPolicy
 from floorline.sources.listing import scan_artifact_listing
 from floorline.sources.percentiles import percentile_file_status, read_percentile_files
@@ -137,3 +138,17 @@ def test_artifact_roots_of_any_depth(spark):
         run = FloorRun(t, policy)
         assert [r["object_key"] for r in run.latest.collect()] == [name]
         assert run.records.count() == 1
+
+
+def test_reuploads_are_told_by_hours_not_by_local_days(spark):
+    # New York's clocks went forward on 2026-03-08: two local days after its folder date began are 47 hours.
+    start = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
+    listing = [(key("2026-03-07", f"{hours}.json"), start + dt.timedelta(hours=hours), 10) for hours in (-0.5, 1, 47.5, 48)]
+    t = tables(spark, listing=listing)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r["object_key"].split("/")[-1]: r["problem"] for r in listing_anomalies(t.artifact_listing).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"-0.5.json": "early", "48.json": "reuploaded"}
