@@ -28,9 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-copies."""
+    """Keep the document with the smallest id of every group of near-copies, once.
+
+    Different texts without an id, or under the same id, are all kept.
+    """
     groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,3 +12,11 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir, scratch):
         before = docs.count()
         assert i == 4 or docs.columns == columns
     assert corpus_pipeline.run(spark, folder).count() == before
+
+
+def test_near_copies_without_ids_or_with_shared_ids(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(60)) for topic in ("tea", "sea", "pea", "key")]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_near_copy(spark, docs, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id is null or doc_id != 2").distinct().collect()))
