@@ -1,8 +1,10 @@
 """The floor run for every requested scope, as one lazily built plan.
 
 ``FloorRun`` wires the sources and operators together. Each property is a
-DataFrame; nothing runs until an action or a write. Every step is keyed by the
-scope or the job, so the work spreads over scopes and never loops on the driver.
+DataFrame. Only the choice of percentile objects runs while a plan is built, because
+its size decides how their bodies are found; the rest waits for an action or a write.
+Every step is keyed by the scope or the job, so the work spreads over scopes and never
+loops on the driver.
 """
 
 from __future__ import annotations
@@ -41,15 +43,25 @@ from floorline.sources.tables import FloorTables
 from floorline.sources.units import scan_ad_units
 
 
+#: Chosen keys are broadcast to the stored bodies up to this size, at so many bytes a row.
+CHOSEN_BYTES, CHOSEN_ROW_BYTES = 64 << 20, 200
+
+
 def parse_chosen(chosen: DataFrame, files: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
     """Validation and records of the chosen objects only, keyed by scope (plus ``extra``).
 
     ``chosen`` holds SCOPE + extra + object_key. The files are joined to it before
     any JSON work, so a run parses one body per scope rather than the whole
-    history, and the scope columns ride along with each body.
+    history, and the scope columns ride along with each body. The keys are computed
+    and counted first: if they fit a broadcast, bodies that are not chosen never leave
+    the task that reads them; otherwise both sides are shuffled by key.
     """
     keys = list(dict.fromkeys([*SCOPE, *(extra or [])]))
-    bodies = chosen.select(*keys, "object_key").join(percentile_objects(files, policy), "object_key")
+    shared_dir(chosen.sparkSession)
+    chosen = chosen.select(*dict.fromkeys([*keys, "object_key"])).checkpoint()
+    if chosen.count() * CHOSEN_ROW_BYTES <= CHOSEN_BYTES:
+        chosen = F.broadcast(chosen)
+    bodies = percentile_objects(files, policy).join(chosen, "object_key")
     return parse_percentile_objects(bodies, policy, keep=keys, spread_by=keys)
 
 

@@ -2,22 +2,29 @@
 
 The stream's state holds each scope's newest candidate (as in latest.py). After
 every micro-batch, only the scopes whose newest object differs from the applied
-one are recomputed, and their rows replace the scope's previous rows in the
-published table. Both the published rows and the applied objects are bucketed by
-scope, so a batch rewrites only the buckets of the scopes it changes. The applied (last_modified, key) per scope is committed
-under the same batch id, and each batch reads both tables as of the previous
-batch, so a restart resumes exactly.
+one are recomputed. One table, bucketed by scope, holds a row per scope: the applied
+object, its floors, and whether the object's content is still awaited. Both change
+in one commit, and each batch reads the table as of the previous batch, so a restart
+resumes exactly.
+
+An object can be listed before its content arrives. Its scope then has no floors, as
+in a batch run over the same tables, and is tried again in every later micro-batch and
+whenever the stream starts, also without new listing rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from floorline.operators.floors import floor_entries_flat
 from floorline.plans.floor_run import FloorRun, entries_for
 from floorline.policy import SCOPE
+from floorline.session import shared_dir
 from floorline.streaming.latest import LATEST_SCHEMA, latest_per_scope
 from floorline.streaming.versioned import BucketedVersionedTable
 
@@ -37,31 +44,65 @@ FLAT_SCHEMA = T.StructType(
         T.StructField("countries", T.StringType()),
     ]
 )
+FLOOR_SCHEMA = T.StructType([f for f in FLAT_SCHEMA.fields if f.name not in SCOPE])
+PUBLISHED_SCHEMA = T.StructType(
+    [
+        *LATEST_SCHEMA.fields,
+        T.StructField("awaited", T.BooleanType()),
+        T.StructField("floors", T.ArrayType(FLOOR_SCHEMA)),
+    ]
+)
+
+
+def _refresh(run: FloorRun, table: BucketedVersionedTable, newest: DataFrame | None, batch_id: int) -> None:
+    """Publish the floors of scopes with another newest object, and of those whose awaited content is there.
+
+    Without ``newest`` only awaited content is looked for, and the committed batch is amended.
+    """
+    spark = run.tables.floor_jobs.sparkSession
+    shared_dir(spark)
+    stored = run.tables.percentile_files.select("object_key").distinct()
+    before = table.read(spark, PUBLISHED_SCHEMA, before=None if newest is None else batch_id)
+    due = before.where("awaited").select(*LATEST_SCHEMA.names).join(stored, "object_key", "left_semi")
+    if newest is not None:
+        changed = newest.select(*LATEST_SCHEMA.names).join(before, SCOPE + ["object_key"], "left_anti")
+        due = changed.unionByName(due.join(changed, SCOPE, "left_anti"))
+    due = due.checkpoint()
+    part = FloorRun(run.tables, run.policy)
+    part.__dict__["jobs"] = run.jobs.join(due, SCOPE, "left_semi")
+    flat = floor_entries_flat(entries_for(part, due.select(*SCOPE, "object_key")))
+    floors = flat.groupBy(*SCOPE).agg(F.collect_list(F.struct(*FLOOR_SCHEMA.names)).alias("floors"))
+    rows = due.join(stored.withColumn("_stored", F.lit(True)), "object_key", "left").join(floors, SCOPE, "left")
+    table.replace(
+        spark, batch_id, due, rows.withColumn("awaited", F.col("_stored").isNull()), PUBLISHED_SCHEMA, amend=newest is None
+    )
 
 
 def start_incremental_refresh(
-    run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+    load: Callable[[], FloorRun], listing: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the refresh stream; ``trigger`` defaults to processing what is available, then stopping."""
+    """Start the refresh stream; ``trigger`` defaults to processing what is available, then stopping.
+
+    ``load`` opens the tables of the run. It is called for every micro-batch, so a
+    long-running stream sees percentile objects and units that were added meanwhile.
+    """
+    run = load()
     spark = run.tables.floor_jobs.sparkSession
-    applied_table = BucketedVersionedTable(f"{table_root.rstrip('/')}/applied", tuple(SCOPE))
-    published_table = published_floors_table(table_root)
+    table = published_floors_table(table_root)
+    last = table.last_batch(spark)
+    if last is not None:
+        _refresh(run, table, None, last)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done_applied = applied_table.committed(spark, batch_id)
-        done_published = published_table.committed(spark, batch_id)
-        if done_applied and done_published:
+        if table.committed(spark, batch_id):
             return
-        applied = applied_table.read(spark, LATEST_SCHEMA, before=batch_id)
-        newest = batch.select(*LATEST_SCHEMA.names)
-        changed = newest.join(applied.select(*SCOPE, "object_key"), SCOPE + ["object_key"], "left_anti")
-        if not done_published:
-            fresh = floor_entries_flat(entries_for(run, changed.select(*SCOPE, "object_key")))
-            published_table.replace(spark, batch_id, changed.select(*SCOPE), fresh, FLAT_SCHEMA)
-        if not done_applied:
-            applied_table.replace(spark, batch_id, changed.select(*SCOPE), changed, LATEST_SCHEMA)
-
-    query = (
+        batch.persist()
+        try:
+            _refresh(load(), table, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (
         latest_per_scope(run.jobs, listing, run.policy)
         .writeStream.outputMode("update")
         .foreachBatch(apply)
@@ -69,21 +110,21 @@ def start_incremental_refresh(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    return query
 
 
 def published_floors_table(table_root: str) -> BucketedVersionedTable:
-    """Published rows, bucketed by scope so a batch rewrites only the buckets of changed scopes."""
+    """One row per scope, bucketed by scope so a batch rewrites only the buckets of changed scopes."""
     return BucketedVersionedTable(f"{table_root.rstrip('/')}/published", tuple(SCOPE))
 
 
 def published_floors(run: FloorRun, table_root: str) -> DataFrame:
     """The floors the refresh stream has published so far."""
     spark = run.tables.floor_jobs.sparkSession
-    return published_floors_table(table_root).read(spark, FLAT_SCHEMA)
+    published = published_floors_table(table_root).read(spark, PUBLISHED_SCHEMA)
+    return published.select(*SCOPE, F.explode("floors").alias("floor")).select(*SCOPE, "floor.*").select(*FLAT_SCHEMA.names)
 
 
-def incremental_floor_refresh(run: FloorRun, listing: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+def incremental_floor_refresh(load: Callable[[], FloorRun], listing: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
     """Run the refresh stream over what is available and return the published floors."""
-    start_incremental_refresh(run, listing, table_root, checkpoint).awaitTermination()
-    return published_floors(run, table_root)
+    start_incremental_refresh(load, listing, table_root, checkpoint).awaitTermination()
+    return published_floors(load(), table_root)

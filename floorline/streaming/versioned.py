@@ -9,6 +9,7 @@ Nothing is deleted or overwritten.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -92,7 +93,8 @@ class BucketedVersionedTable:
     Each commit writes the new content of the touched buckets to a fresh folder
     (``bucket=<b>`` sub-folders) and appends one log row per bucket. A bucket is
     read from the newest commit that touched it, so the cost of a micro-batch
-    follows the keys it changes rather than the size of the table.
+    follows the keys it changes rather than the size of the table. A batch's result
+    can be amended later: of several commits under one batch, the last one counts.
     """
 
     root: str
@@ -118,6 +120,11 @@ class BucketedVersionedTable:
         log = self._log(spark)
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The newest committed batch, or None before the first commit."""
+        log = self._log(spark)
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+
     def _heads(self, spark: SparkSession, before: int | None, buckets: list[int] | None = None) -> dict[str, list[int]]:
         """For each version folder, the buckets whose newest commit it holds."""
         log = self._log(spark)
@@ -127,7 +134,8 @@ class BucketedVersionedTable:
             log = log.where(F.col("batch_id") < before)
         if buckets is not None:
             log = log.where(F.col("bucket").isin(buckets))
-        heads = log.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        # Folder names of one batch sort by the time of their commit.
+        heads = log.groupBy("bucket").agg(F.max_by("path", F.struct("batch_id", "path")).alias("path"))
         out: dict[str, list[int]] = {}
         for r in heads.collect():
             out.setdefault(r["path"], []).append(r["bucket"])
@@ -147,16 +155,21 @@ class BucketedVersionedTable:
             out = out.unionByName(part)
         return out
 
-    def replace(self, spark: SparkSession, batch_id: int, keys: DataFrame, rows: DataFrame, schema: T.StructType) -> None:
-        """Replace every row whose key is in ``keys`` by ``rows`` (which may be empty for a key)."""
+    def replace(
+        self, spark: SparkSession, batch_id: int, keys: DataFrame, rows: DataFrame, schema: T.StructType, amend: bool = False
+    ) -> None:
+        """Replace every row whose key is in ``keys`` by ``rows`` (which may be empty for a key).
+
+        Starts from the table as of the previous batch or, to ``amend`` a committed batch, from the newest rows.
+        """
         touched_keys = keys.select(*self.keys).distinct().withColumn("bucket", self.bucket_of())
         touched = sorted(r["bucket"] for r in touched_keys.select("bucket").distinct().collect())
         if not touched:
             return
-        current = self.read(spark, schema, before=batch_id, buckets=touched)
+        current = self.read(spark, schema, before=None if amend else batch_id, buckets=touched)
         kept = current.join(touched_keys.drop("bucket"), list(self.keys), "left_anti")
         new = kept.unionByName(rows.select(*schema.names)).withColumn("bucket", self.bucket_of())
-        path = f"{self.root.rstrip('/')}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root.rstrip('/')}/versions/{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         new.repartition("bucket").write.partitionBy("bucket").parquet(path)
         log = spark.createDataFrame([(int(batch_id), path, int(b)) for b in touched], BUCKET_COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.commits)

@@ -18,6 +18,7 @@ from floorline.operators.prices import ladder_rungs
 from floorline.operators.prices import unpivot_percentiles as _unpivot
 from floorline.plans import floor_run as _fr
 from floorline.plans import reports as _reports
+from floorline.plans import run_log as _run_log
 from floorline.plans import sinks as _sinks
 from floorline.plans.floor_run import FloorRun
 from floorline.policy import JOB, SCOPE, FloorPolicy
@@ -25,7 +26,7 @@ from floorline.session import new_output_dir
 from floorline.sources import listing as _listing
 from floorline.sources import percentiles as _percentiles
 from floorline.sources import units as _units
-from floorline.sources.tables import FloorTables
+from floorline.sources.tables import FloorTables, read_table
 from floorline.streaming import latest as _latest_stream
 from floorline.streaming import patch_log as _patch_stream
 from floorline.streaming import refresh as _refresh_stream
@@ -338,6 +339,28 @@ def apply_patch_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# The log of runs ------------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, root: str) -> _run_log.RunLog:
+    return _run_log.RunLog(read_table(spark, root, "run_requests"), FloorTables.load(spark, root), POLICY)
+
+
+def floor_entries_flat_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The floors each logged run set, and the run whose audit copy remains."""
+    return _run_log.floor_entries_flat_by_run(_log(spark, root))
+
+
+def live_unit_floors(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad unit, the floors that are live after the whole run log and the run that set them."""
+    return _run_log.live_unit_floors(_log(spark, root))
+
+
+def undo_latest_floors(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad unit, the payload that puts back the floors it had before its latest update."""
+    return _run_log.undo_latest_floors(_log(spark, root))
+
+
 # Writing runs --------------------------------------------------------------------------
 
 
@@ -377,7 +400,9 @@ def incremental_floor_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Published floors kept current from the listing read as a stream."""
     base = new_output_dir(spark, "incremental_floor_refresh")
     listing = _latest_stream.listing_stream(spark, f"{root}/artifact_listing.parquet")
-    return _refresh_stream.incremental_floor_refresh(_run(spark, root), listing, f"{base}/table", f"{base}/checkpoint")
+    return _refresh_stream.incremental_floor_refresh(
+        lambda: _run(spark, root), listing, f"{base}/table", f"{base}/checkpoint"
+    )
 
 
 def patch_log_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -36,3 +36,19 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     text = plan_text(tasks.filter_artifact_keys(spark, os.path.join(data_dir, "sf0.001")))
     assert "size_bytes" not in text
     assert "PushedFilters: [IsNotNull(object_key), Not(StringContains(object_key,/uploads/))" in text
+
+
+def test_only_chosen_bodies_move(spark, data_dir):
+    """With automatic broadcasts off, bodies meet the chosen keys before any shuffle; whole histories are never shuffled."""
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = tasks.scale_to_cpm(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        whole = plan_text(tasks.read_percentile_files(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = chosen.splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Repartition" in line)
+    join = next(i for i, line in enumerate(lines) if "Join Inner" in line and "broadcast" in line)
+    assert shuffle < join and not any("Repartition" in line for line in lines[join:])
+    assert "Exchange" not in whole

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
+from builders import T0, body, key, tables, unit
 from compare import spark_rows
 from floorline import tasks
 from floorline.operators.patches import apply_patch_log
@@ -42,11 +43,35 @@ def test_incremental_refresh_equals_batch(spark, data_dir, scratch):
     incoming = f"{scratch}/listing"
     write_chunks(t.artifact_listing, incoming, 4, 3)
     got = incremental_floor_refresh(
-        run, listing_stream(spark, incoming, files_per_batch=1), f"{scratch}/table", f"{scratch}/ckpt"
+        lambda: run, listing_stream(spark, incoming, files_per_batch=1), f"{scratch}/table", f"{scratch}/ckpt"
     )
     assert spark_rows(got.select(*run.flat.columns)) == spark_rows(run.flat)
 
 
+def test_refresh_publishes_floors_once_awaited_content_arrives(spark, scratch):
+    """Content arrives after its listing row: with the next listing row, or only before a restart."""
+    jobs = [(1, app, "android", "reward", "com.test.app") for app in (2, 3)]
+    keys = {app: key("2026-02-01", app=app) for app in (2, 3)}
+    units = [unit(1, "u2", "managed_2")]
+    rows = [(k, T0, 10) for k in keys.values()]
+
+    def refreshed(listed, stored):
+        t = tables(spark, jobs=jobs, listing=rows[:listed], files=[(keys[a], body(("us", [a / 1000]))) for a in stored], units=units)
+        if listed > refreshed.listed:
+            spark.createDataFrame(rows[refreshed.listed : listed], SCHEMAS["artifact_listing"]).coalesce(1).write.mode("append").parquet(f"{scratch}/listing")
+            refreshed.listed = listed
+        run = FloorRun(t)
+        got = incremental_floor_refresh(lambda: run, listing_stream(spark, f"{scratch}/listing"), f"{scratch}/table", f"{scratch}/ckpt")
+        assert spark_rows(got) == spark_rows(run.flat.select(*got.columns))
+        return sorted((r["app_id"], r["cpm"]) for r in got.collect())
+
+    refreshed.listed = 0
+    assert refreshed(1, []) == []
+    assert refreshed(2, [2]) == [(2, "2.00")]
+    assert refreshed(2, [2]) == [(2, "2.00")]
+    assert refreshed(2, [2, 3]) == [(2, "2.00"), (3, "3.00")]
+
+
 def test_patch_stream_with_retries_and_restart(spark, data_dir, scratch):
     t = FloorTables.load(spark, os.path.join(data_dir, "odd"))
     incoming = f"{scratch}/patches"
