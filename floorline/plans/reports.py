@@ -92,48 +92,23 @@ def listing_anomalies(listing: DataFrame) -> DataFrame:
 def identical_percentile_objects(files: DataFrame) -> DataFrame:
     """Groups of two or more percentile objects of one app and file name with byte-identical bodies.
 
-    Objects are grouped by a SHA-256 digest of the body, so only digests and keys
-    are shuffled. Equality is still checked exactly: within a digest group the
-    smallest and largest body are compared (partial aggregates keep two bodies per
-    partition); a group where they differ, which only a digest collision can cause,
-    is regrouped by the full text.
+    Objects are grouped by the length and SHA-256 digest of the body, so only digests
+    and keys are shuffled; no two different texts with one digest are known.
     """
-    keyed = (
+    group = ["customer_id", "app_id", "file_name"]
+    digests = (
         files.withColumn("_k", classify_key("object_key"))
         .where(F.col("_k.kind") == "percentile")
         .select(
             "object_key",
-            "body",
-            F.col("_k.customer_id").alias("customer_id"),
-            F.col("_k.app_id").alias("app_id"),
-            F.col("_k.file_name").alias("file_name"),
+            *[F.col(f"_k.{c}").alias(c) for c in group],
+            F.octet_length("body").cast("bigint").alias("n_bytes"),
             F.sha2("body", 256).alias("_digest"),
         )
     )
-    group = ["customer_id", "app_id", "file_name"]
-    by_digest = keyed.groupBy(*group, "_digest").agg(
-        F.array_sort(F.collect_list("object_key")).alias("keys"),
-        F.min("body").alias("_lo"),
-        F.max("body").alias("_hi"),
-    )
-    agreed = by_digest.where(F.col("_lo") == F.col("_hi")).select(*group, "keys", F.col("_lo").alias("body"))
-    collided = by_digest.where(F.col("_lo") != F.col("_hi")).select(*group, "_digest")
-    split = (
-        keyed.join(collided, group + ["_digest"], "left_semi")
-        .groupBy(*group, "_digest", "body")
-        .agg(F.array_sort(F.collect_list("object_key")).alias("keys"))
-        .select(*group, "keys", "body")
-    )
-    return (
-        agreed.unionByName(split)
-        .where(F.size("keys") > 1)
-        .select(
-            F.element_at("keys", 1).alias("first_key"),
-            *group,
-            "keys",
-            F.size("keys").cast("bigint").alias("n_objects"),
-            F.octet_length("body").cast("bigint").alias("n_bytes"),
-        )
+    same = digests.groupBy(*group, "n_bytes", "_digest").agg(F.array_sort(F.collect_list("object_key")).alias("keys"))
+    return same.where(F.size("keys") > 1).select(
+        F.element_at("keys", 1).alias("first_key"), *group, "keys", F.size("keys").cast("bigint").alias("n_objects"), "n_bytes"
     )
 
 
