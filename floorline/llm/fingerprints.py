@@ -11,44 +11,38 @@ from floorline.llm.common import identified, read_table, stored, string_sha256
 SAMPLES = 32
 #: Samples whose bids are compared in one row. Spark compiles small aggregates only; more would run interpreted.
 TOGETHER = 8
-#: Terms are hashed to this many features, so the random numbers of all features fit in a small table.
-FEATURE_BITS = 14
 
 
-def _uniform(*seed: Column | str) -> Column:
-    """A number in (0, 1) that depends on the seed alone."""
-    return (F.shiftrightunsigned(F.xxhash64(*seed), 12) + 0.5) / float(1 << 52)
+def _halves(*seed: Column | str) -> tuple[Column, Column]:
+    """Two independent numbers in (0, 1) that depend on the seed alone."""
+    drawn = F.xxhash64(*seed)
+    return (F.shiftrightunsigned(drawn, 32) + 0.5) / float(1 << 32), (drawn.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / float(1 << 32)
 
 
-def sampling_table(spark: SparkSession) -> DataFrame:
-    """Each feature's random numbers, one row per ``TOGETHER`` samples.
+def _random_numbers() -> list[Column]:
+    """A term's random numbers for the ``TOGETHER`` samples of one part, drawn from the term's 64-bit hash.
 
     r and c follow a gamma distribution of shape 2 and b a uniform one. A weight w is
-    rounded down to a step, floor(ln w / r + b), and bids ln c - r (step - b) - r;
-    ``base`` is what of that does not depend on the weight.
+    rounded down to a step, floor(ln w / r + b), and bids ln c - r (step - b) - r.
     """
     columns = []
     for i in range(TOGETHER):
         k = F.col("part") * TOGETHER + i
-        r = -F.log(_uniform("feature", k, F.lit(1)) * _uniform("feature", k, F.lit(2)))
-        c = -F.log(_uniform("feature", k, F.lit(3)) * _uniform("feature", k, F.lit(4)))
-        b = _uniform("feature", k, F.lit(5))
-        columns += [r.alias(f"r{i}"), (F.log(c) + r * b - r).alias(f"base{i}"), b.alias(f"b{i}")]
-    features = spark.range(1 << FEATURE_BITS).select(F.col("id").cast("int").alias("feature"))
-    return features.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1)))).select("feature", "part", *columns)
+        (r1, r2), (c1, c2) = _halves("term", k, F.lit(1)), _halves("term", k, F.lit(2))
+        columns += [(-F.log(r1 * r2)).alias(f"r{i}"), F.log(-F.log(c1 * c2)).alias(f"c{i}"), _halves("term", k, F.lit(3))[0].alias(f"b{i}")]
+    return columns
 
 
 def _bid(i: int) -> Column:
-    """One feature's bid for a sample: the rank in the high half, the feature and its step in the low half.
+    """One term's bid for a sample: the rank in the high half, 32 bits of the term's hash and its step in the low half.
 
     The lowest bid wins. Its low half is the sample: two documents agree on it with
     a probability equal to the generalised Jaccard similarity of their term weights.
+    Samples of different terms are equal once in 2^32.
     """
     step = F.floor(F.col("log_weight") / F.col(f"r{i}") + F.col(f"b{i}"))
-    rank = ((F.col(f"base{i}") - F.col(f"r{i}") * step + 256) * float(1 << 22)).cast("long")
-    low_bits = 32 - FEATURE_BITS
-    low = F.shiftleft(F.col("feature").cast("long"), low_bits).bitwiseOR(step.bitwiseAND(F.lit((1 << low_bits) - 1)))
-    return F.shiftleft(rank, 32).bitwiseOR(low)
+    rank = ((F.col(f"c{i}") - F.col(f"r{i}") * (step - F.col(f"b{i}") + 1) + 256) * float(1 << 22)).cast("long")
+    return F.shiftleft(rank, 32).bitwiseOR(F.col("term").bitwiseXOR(step).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def weighted_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,10 +51,10 @@ def weighted_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     Terms are what stands between spaces, weighted by how often they occur; an empty
     text has one empty term.
     """
-    terms = texts.select(*keys, F.explode(F.split("text", " ")).alias("term"))
-    features = terms.select(*keys, F.xxhash64("term").bitwiseAND(F.lit((1 << FEATURE_BITS) - 1)).cast("int").alias("feature"))
-    weights = features.groupBy(*keys, "feature").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
-    drawn = weights.join(F.broadcast(sampling_table(texts.sparkSession)), "feature")
+    words = texts.select(*keys, F.explode(F.split("text", " ")).alias("word"))
+    terms = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
+    parts = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1))))
+    drawn = parts.select(*keys, "part", "term", "log_weight", *_random_numbers())
     lowest = drawn.groupBy(*keys, "part").agg(*[F.min(_bid(i)).alias(f"s{i}") for i in range(TOGETHER)])
     samples = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(TOGETHER)]).alias("samples")
     parts = lowest.select(*keys, F.struct("part", samples).alias("one"))

@@ -12,15 +12,27 @@ def jaccard(a, b):
 
 
 def test_equal_samples_estimate_generalised_jaccard(spark):
-    words = [f"w{i}" for i in range(40)]
-    base = " ".join(words + words[:20])
-    others = [" ".join(words[:n] + [f"x{n}.{i}" for i in range(40 - n)] + words[: n // 2]) for n in range(0, 41, 2)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate([base, *others])], "id long, text string")
+    # The samples of one set of words err together, so only many sets show that the estimate is right on average.
+    rows, want = [], {}
+    for g in ["", *range(39)]:
+        words = [f"{g}w{i}" for i in range(40)]
+        base = " ".join(words + words[:20])
+        others = [" ".join(words[:n] + [f"{g}x{n}.{i}" for i in range(40 - n)] + words[: n // 2]) for n in range(0, 41, 2)]
+        rows += [(str(g), i, t) for i, t in enumerate([base, *others])]
+        want |= {(str(g), i): jaccard(base, t) for i, t in enumerate([base, *others])}
+    prints = weighted_fingerprints(spark.createDataFrame(rows, "g string, id long, text string"), ["g", "id"])
+    first = prints.where("id = 0").select("g", F.col("samples").alias("first"))
+    got = {(r.g, r.id): r.near for r in prints.join(first, "g").select("g", "id", likeness("samples", "first").alias("near")).collect()}
+    errors = [got[k] - want[k] for k in want if k[1]]
+    assert all(got[k] == 1 for k in want if not k[1])
+    assert abs(sum(errors) / len(errors)) < 0.02 and max(map(abs, errors)) < 0.35
+
+
+def test_long_texts_without_a_common_word_are_unlike(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"{i}.{n}" for n in range(16_000))) for i in range(6)], "id long, text string")
     prints = weighted_fingerprints(docs, ["id"])
-    first = prints.where("id = 0").select(F.col("samples").alias("first"))
-    got = {r.id: r.near for r in prints.join(F.broadcast(first), F.lit(True)).select("id", likeness("samples", "first").alias("near")).collect()}
-    errors = [got[i + 1] - jaccard(base, t) for i, t in enumerate(others)]
-    assert got[0] == 1 and abs(sum(errors) / len(errors)) < 0.05 and max(map(abs, errors)) < 0.35
+    pairs = prints.join(prints.select(F.col("id").alias("other"), F.col("samples").alias("others")), F.expr("id < other"))
+    assert [r.near for r in pairs.select(likeness("samples", "others").alias("near")).collect()] == [0] * 15
 
 
 def test_edited_texts(spark):
