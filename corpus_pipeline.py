@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorline.llm import decontamination, mixing, quality, simhash, token_files
-from floorline.llm.common import checked_broadcast, read_table, stored
+from floorline.llm.common import checked_broadcast, read_table, row_identity, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` except those whose doc_id is in ``dropped``; rows without an id stay."""
-    gone = stored(dropped.select(F.col("doc_id").alias("dropped_id")).where("dropped_id is not null").distinct(), "dropped-documents")
-    return docs.join(checked_broadcast(gone, row_bytes=40), docs["doc_id"] == gone["dropped_id"], "left_anti")
+    """``docs`` except those whose identity (id and text) is a ``doc`` of ``dropped``."""
+    gone = stored(dropped.select(F.col("doc").alias("dropped_doc")).distinct(), "dropped-documents")
+    return docs.join(checked_broadcast(gone, row_bytes=60), row_identity().eqNullSafe(F.col("dropped_doc")), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +30,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-copies, once.
 
-    Different texts without an id, or under the same id, are all kept.
+    Documents without an id, or with a shared one, are told apart by their texts.
     """
     groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id", "text"])
+    kept = _without(docs, groups.where("not doc <=> component_doc"))
+    return kept.withColumn("kept_doc", row_identity()).dropDuplicates(["kept_doc"]).drop("kept_doc")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

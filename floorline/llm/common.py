@@ -17,17 +17,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def row_identity() -> Column:
+    """Identity of a document: its id and a hash of its text (null counts as empty)."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """``doc`` (identity), ``doc_id`` and ``text`` (null becomes empty) of every row; other columns are left out.
 
     The identity holds the id and a hash of the text, so rows that repeat an id with
     another text, or have no id, keep results of their own.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        text.alias("text"),
+        row_identity().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
 
 

@@ -71,9 +71,9 @@ def build_index(docs: DataFrame, terms: list[bytes]) -> DataFrame:
         part, segment = TaskContext.get().partitionId(), 0
         listed, found, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
                 tokens = words(text.as_py())
-                listed.append({"doc_id": doc_id, "start": size, "n_words": len(tokens)})
+                listed.append({"doc": doc, "start": size, "n_words": len(tokens)})
                 known = np.fromiter(map(numbers.get, tokens, repeat(-1)), np.int32, len(tokens))
                 places = np.flatnonzero(known >= 0)
                 found.append((known[places], places + size))
@@ -84,11 +84,13 @@ def build_index(docs: DataFrame, terms: list[bytes]) -> DataFrame:
         if listed:
             yield _segment(part << 32 | segment, listed, found, vocabulary.value)
 
-    return stored(identified(docs).select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA), "positional-index")
+    return stored(identified(docs).select("doc", "text").mapInArrow(index, INDEX_SCHEMA), "positional-index")
 
 
+DOC_TYPE = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 INDEX_SCHEMA = (
-    "segment bigint, term binary, n bigint, gaps binary, documents array<struct<doc_id: bigint, start: bigint, n_words: bigint>>"
+    "segment bigint, term binary, n bigint, gaps binary, "
+    "documents array<struct<doc: struct<doc_id: bigint, text_hash: bigint>, start: bigint, n_words: bigint>>"
 )
 
 
@@ -99,7 +101,7 @@ def _segment(segment: int, listed: list[dict], found: list[tuple], vocabulary: l
     starts = np.flatnonzero(np.diff(terms, prepend=-1))
     ends = np.append(starts[1:], len(terms))
     gaps = [np.diff(places[a:b], prepend=0).astype("<u4").tobytes() for a, b in zip(starts, ends)]
-    documents = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int64())]))
+    documents = pa.list_(pa.struct([("doc", DOC_TYPE), ("start", pa.int64()), ("n_words", pa.int64())]))
     return pa.RecordBatch.from_arrays(
         [
             pa.array([segment] * (len(gaps) + 1), pa.int64()),
@@ -156,7 +158,8 @@ class SegmentPostings:
 
 
 MATCH_SCHEMA = (
-    "doc_id bigint, segment bigint, start bigint, n_words bigint, items array<string>, near_items array<string>, "
+    "doc struct<doc_id: bigint, text_hash: bigint>, segment bigint, start bigint, n_words bigint, "
+    "items array<string>, near_items array<string>, "
     "spans array<struct<start: bigint, end: bigint>>"
 )
 
@@ -189,7 +192,7 @@ def _search_segment(table: pa.Table, phrases: TestPhrases, slop: int) -> pa.Tabl
     near = _items_by_document(phrases, *postings.matches(phrases, slop), firsts) if slop else exact
     rows = [
         {
-            "doc_id": d["doc_id"],
+            "doc": d["doc"],
             "segment": table["segment"][0].as_py(),
             "start": d["start"],
             "n_words": d["n_words"],
@@ -200,7 +203,7 @@ def _search_segment(table: pa.Table, phrases: TestPhrases, slop: int) -> pa.Tabl
         for at, d in enumerate(listed)
     ]
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    ints, names = [(n, pa.int64()) for n in ("doc_id", "segment", "start", "n_words")], pa.list_(pa.string())
+    ints, names = [("doc", DOC_TYPE), *((n, pa.int64()) for n in ("segment", "start", "n_words"))], pa.list_(pa.string())
     return pa.Table.from_pylist(rows, pa.schema([*ints, ("items", names), ("near_items", names), ("spans", spans_type)]))
 
 
@@ -218,7 +221,7 @@ def find_test_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
     """Benchmark items whose wording occurs in each training document.
 
     An item's windows are its runs of ``window`` consecutive words (a shorter item is
-    one window). Returns for every row of ``docs``: doc_id, n_words, items (ids with a
+    one window). Returns for every row of ``docs``: doc (its identity by id and text), doc_id, n_words, items (ids with a
     window that occurs word for word), near_items (ids with a window whose words all
     occur at most ``slop`` places from their own, but none word for word), and spans
     (merged word ranges covered by exact windows, end exclusive).
@@ -242,10 +245,10 @@ def find_test_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
         found = index.groupBy("segment").applyInArrow(_segment_search(spark, phrases, slop), MATCH_SCHEMA)
         results = found if results is None else results.unionAll(found)
     if blocks > 1:
-        results = results.groupBy("doc_id", "segment", "start", "n_words").agg(
+        results = results.groupBy("doc", "segment", "start", "n_words").agg(
             *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items", "spans")]
         )
-    return results.select("doc_id", "n_words", "items", F.array_except("near_items", "items").alias("near_items"), "spans")
+    return results.select("doc", "doc.doc_id", "n_words", "items", F.array_except("near_items", "items").alias("near_items"), "spans")
 
 
 def hit_words(spans: str = "spans"):

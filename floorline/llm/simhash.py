@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorline.llm.common import checked_broadcast, read_table, stored
+from floorline.llm.common import checked_broadcast, identified, read_table, stored
 from floorline.session import shared_dir
 
 SEED = 42
@@ -194,21 +194,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """doc_id, fingerprint (bigint) and component_id of every row of ``docs``.
+    """doc, doc_id, fingerprint (bigint), component_id and component_doc of every row of ``docs``.
 
     Documents are linked when their fingerprints differ in ``radius`` or fewer bits;
     component_id is the smallest doc_id reachable over links. Null and empty texts
     have fingerprint zero and are linked like others. A row without an id joins its
     group but never names it (a group of such rows has a null component_id).
+    ``doc`` is the row's identity by id and text, and ``component_doc`` that of one
+    document with the group's component_id.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhashes")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-simhashes")
+    prints = stored(identified(docs).select("doc", fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhashes")
+    first = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-simhashes")
     components = connected_components(fingerprint_links(distinct.select("fingerprint"), radius))
     grouped = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+    named = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("lowest")), "component")
+    return prints.join(named.select("fingerprint", F.col("lowest.doc").alias("component_doc")), "fingerprint").select(
+        "doc", "doc.doc_id", "fingerprint", F.col("component_doc.doc_id").alias("component_id"), "component_doc"
     )
-    named = grouped.join(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

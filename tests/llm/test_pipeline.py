@@ -20,3 +20,18 @@ def test_near_copies_without_ids_or_with_shared_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.keep_one_near_copy(spark, docs, "")
     assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id is null or doc_id != 2").distinct().collect()))
+
+
+def test_copies_are_told_by_id_and_text(spark):
+    tea, sea, pea = (" ".join(f"{topic}{i}" for i in range(60)) for topic in ("tea", "sea", "pea"))
+    docs = spark.createDataFrame([(1, tea), (2, tea), (2, sea), (None, sea), (None, pea), (None, pea)], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_near_copy(spark, docs, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id is not null and text not like 'tea%' or doc_id = 1 or text like 'pea%'").distinct().collect()))
+
+
+def test_contaminated_documents_are_told_by_id_and_text(spark, scratch):
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, item), (1, "clean words"), (None, item), (None, "other words")], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert sorted(r.text for r in kept.collect()) == ["clean words", "other words"]
