@@ -2,66 +2,108 @@
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import ceil, floor
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floorline.llm.common import checked_broadcast, read_table, stored
+from floorline.session import new_output_dir
 
 #: Documents in a block, the unit that is scheduled.
 BLOCK_DOCUMENTS = 16
-#: Blocks in a period when all sources last; weights are rounded to this grain.
-PERIOD_BLOCKS = 200
+#: Share of a source without a weight, as a part of all given weights.
+UNNAMED_SHARE = 1 / 200
 #: Documents ranked together by one window.
 RANKED_TOGETHER = 20_000
+#: Slots whose sources are held in memory before they are written.
+SLOTS_TOGETHER = 2_000_000
+#: Times closer than this to a whole slot count as that slot, against rounding errors.
+_CLOSE = 1e-6
+
+
+class TargetTimes:
+    """When each source is due to have had a number of blocks, if all were served steadily by weight.
+
+    A source that runs out leaves its part to the others in proportion from that
+    moment on. ``ends`` holds the blocks per unit of weight at which a source runs
+    out; between two of them time passes evenly.
+    """
+
+    def __init__(self, blocks: list[int], weights: list[float]):
+        order = sorted(range(len(blocks)), key=lambda i: blocks[i] / weights[i])
+        self.ends = [0.0, *(blocks[i] / weights[i] for i in order)]
+        # Summed from the last source on, so that the smallest weights keep their precision.
+        self.rates = np.cumsum([0.0, *(weights[i] for i in reversed(order))])[::-1].tolist()
+        self.times = [0.0]
+        done = 0
+        for i, end, rate in zip(order, self.ends[1:], self.rates[1:]):
+            done += blocks[i]
+            self.times.append(done + end * rate)
+
+    def at(self, blocks: int, weight: float) -> float:
+        level = blocks / weight
+        phase = bisect_right(self.ends, level) - 1
+        return self.times[phase] + (level - self.ends[phase]) * self.rates[phase]
+
 
-# Earliest deadline first over one period. Block number d of a source with n blocks among `length`
-# slots is released at slot d * length / n (rounded down) and due by (d + 1) * length / n (rounded up).
-_SCHEDULE = """
-aggregate(
-  sequence(0, length - 1),
-  named_struct('done', transform(counts, n -> 0), 'picks', cast(array() as array<int>)),
-  (state, slot) -> transform(
-    array(array_min(filter(
-      transform(counts, (n, i) -> if(state.done[i] < n and state.done[i] * length div n <= slot,
-        named_struct('due', ((state.done[i] + 1) * length + n - 1) div n, 'source', i), null)),
-      option -> option is not null)).source),
-    pick -> named_struct(
-      'done', transform(state.done, (d, i) -> if(i = pick, d + 1, d)),
-      'picks', array_append(state.picks, pick)))[0],
-  state -> state.picks)
-"""
+def schedule_blocks(blocks: list[int], weights: list[float]) -> Iterator[int]:
+    """The source of every slot, by earliest deadline first.
+
+    A source's block d is released in the slot in which its target passes d, and due
+    by the end of the slot in which it reaches d + 1. Some order always meets all
+    deadlines, since steady service does, and this rule finds it: each source stays
+    less than one block from its target after every slot.
+    """
+    target = TargetTimes(blocks, weights)
+    done = [0] * len(blocks)
+    waiting = [(0, i) for i, n in enumerate(blocks) if n]
+    heapify(waiting)
+    ready: list[tuple[int, int]] = []
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, i = heappop(waiting)
+            heappush(ready, (ceil(target.at(done[i] + 1, weights[i]) - _CLOSE), i))
+        _, i = heappop(ready)
+        yield i
+        done[i] += 1
+        if done[i] < blocks[i]:
+            heappush(waiting, (floor(target.at(done[i], weights[i]) + _CLOSE), i))
 
 
 def schedule_sources(sources: DataFrame) -> DataFrame:
-    """Slots of every source's blocks, from its number of blocks and its quota per period.
+    """source, block and slot of every block; ``sources`` has one row per source: source, blocks, weight.
 
-    ``sources`` has one row per source: source, quota, blocks. Periods repeat one
-    pattern until a source runs out, so only the periods at which some source ends
-    are scheduled: at most two per source. Each period's targets are the quotas of
-    what is left, and it starts with every source exactly on target. Returns source,
-    quota and ``phases``: (first_period, first_slot, length, slots of the source).
+    Which source comes next depends on all slots before, so the order is worked out
+    in one pass over the blocks (not the documents) and written in pieces.
     """
-    listed = sources.agg(F.array_sort(F.collect_list(F.struct("source", "quota", "blocks"))).alias("all"))
-    ends = "flatten(transform(all, s -> array(s.blocks div s.quota, s.blocks div s.quota + 1)))"
-    phases = (
-        listed.selectExpr("all", f"explode(array_union(array(0L), {ends})) as first_period")
-        .selectExpr(
-            "all",
-            "first_period",
-            "transform(all, s -> cast(greatest(0, least(s.quota, s.blocks - first_period * s.quota)) as int)) as counts",
-            "aggregate(all, 0L, (n, s) -> n + least(s.blocks, first_period * s.quota)) as first_slot",
-        )
-        .withColumn("length", F.expr("cast(aggregate(counts, 0, (n, c) -> n + c) as int)"))
-        .where("length > 0")
-        .withColumn("picks", F.expr(_SCHEDULE))
-    )
-    phases = phases.selectExpr("first_period", "first_slot", "length", "picks", "posexplode(all) as (number, one)").selectExpr(
-        "one.source as source",
-        "one.quota as quota",
-        "struct(first_period, first_slot, length, "
-        "filter(transform(picks, (p, slot) -> if(p = number, slot, null)), slot -> slot is not null) as slots) as phase",
-    )
-    return phases.groupBy("source", "quota").agg(F.array_sort(F.collect_list("phase")).alias("phases"))
+    spark = sources.sparkSession
+    rows = sorted(sources.collect(), key=lambda r: (r.source is not None, r.source))
+    schema = T.StructType([sources.schema["source"], T.StructField("block", T.LongType()), T.StructField("slot", T.LongType())])
+    path = new_output_dir(spark, "source-schedule")
+    spark.createDataFrame([], schema).write.parquet(path)
+    names = pa.array([r.source for r in rows])
+    done = np.zeros(len(rows), np.int64)
+    first, total = 0, sum(r.blocks for r in rows)
+    picks = schedule_blocks([r.blocks for r in rows], [r.weight for r in rows])
+    while first < total:
+        some = np.array(array("i", islice(picks, SLOTS_TOGETHER)))
+        order = np.argsort(some, kind="stable")
+        counts = np.bincount(some, minlength=len(rows))
+        block = np.arange(len(some)) + np.repeat(done - np.cumsum(counts) + counts, counts)
+        table = pa.table({"source": names.take(pa.array(some[order])), "block": block, "slot": order + first})
+        spark.createDataFrame(table, schema).write.mode("append").parquet(path)
+        done += counts
+        first += len(some)
+    return spark.read.schema(schema).parquet(path)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK_DOCUMENTS) -> DataFrame:
@@ -71,8 +113,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     slots each has had its target share of blocks, give or take less than one block.
     ``weights`` gives target shares; without it a source's share follows the square
     root of its size, which tempers large sources. When a source runs out the others
-    share its place in proportion, so every row appears once. Sources missing from
-    ``weights`` get the smallest share. Within a source rows are shuffled by a hash
+    share its place in proportion, so every row appears once. Sources without a
+    positive weight get ``UNNAMED_SHARE`` of the others' sum each. Within a source rows are shuffled by a hash
     of doc_id. A null source is a source of its own; rows may repeat or lack an id.
 
     A large source is ranked in many groups of bounded size.
@@ -90,30 +132,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     else:
         named = [x for name, weight in weights.items() for x in (F.lit(name), F.lit(float(weight)))]
         share = F.coalesce(F.create_map(*named)[F.coalesce("source", F.lit(""))], F.lit(0.0)) if named else F.lit(0.0)
-    sources = sources.withColumn("share", share)
-    all_shares = sources.agg(F.sum("share")).first()[0] or 1.0
-    sources = sources.select(
-        "source",
-        F.greatest(F.round(F.col("share") * (PERIOD_BLOCKS / all_shares)), F.lit(1)).cast("long").alias("quota"),
-        F.ceil(F.col("n") / block).cast("long").alias("blocks"),
-    )
-    plan = stored(schedule_sources(sources), "source-schedule")
-    offsets = stored(
-        ahead.withColumnRenamed("source", "s").join(plan, F.col("s").eqNullSafe(F.col("source"))).drop("s"), "source-offsets"
-    )
-    offsets = offsets.select(F.col("source").alias("s"), F.col("group").alias("g"), "ahead", "quota", "phases")
+    sources = stored(sources.select("source", F.ceil(F.col("n") / block).cast("long").alias("blocks"), share.alias("weight")), "source-weights")
+    named_share = sources.where("weight > 0").agg(F.sum("weight")).first()[0] or 1.0
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(named_share * UNNAMED_SHARE)
+    plan = schedule_sources(sources.withColumn("weight", weight))
+    offsets = stored(ahead.withColumnsRenamed({"source": "s", "group": "g"}), "source-offsets")
     order = Window.partitionBy("source", "group").orderBy("hash")
     ranked = rows.withColumn("n", F.row_number().over(order)).join(
-        checked_broadcast(offsets, row_bytes=4000), F.col("source").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g"))
-    )
-    ranked = ranked.selectExpr(
-        "row", "source", "quota", "phases", f"(ahead + n - 1) div {block} as block", f"(ahead + n - 1) % {block} as place"
-    )
-    phased = ranked.selectExpr(
-        "row", "source", "block", "place", "quota", "element_at(filter(phases, p -> p.first_period <= block div quota), -1) as phase"
+        checked_broadcast(offsets, row_bytes=100), F.col("source").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g"))
     )
-    slot = "phase.first_slot + (block div quota - phase.first_period) * phase.length + phase.slots[cast(block % quota as int)]"
-    return phased.selectExpr("row", "source", "block", f"{slot} as slot", "place")
+    ranked = ranked.selectExpr("row", "source", f"(ahead + n - 1) div {block} as block", f"(ahead + n - 1) % {block} as place")
+    plan = checked_broadcast(plan.withColumnsRenamed({"source": "s", "block": "b"}), row_bytes=100)
+    placed = ranked.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    return placed.select("row", "source", "block", "slot", "place")
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
