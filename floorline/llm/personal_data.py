@@ -107,22 +107,30 @@ class Tokens:
                 if identity in latest:
                     self.skips.append((latest[identity], i))
                 latest[identity] = i
+        known = {identity for identity, label in zip(identities, self.labels) if label}
+        #: Whether a token has no label of its own but the identity of a recognised mention.
+        self.open = [not label and identity is not None and identity in known for identity, label in zip(identities, self.labels)]
 
 
 class SkipChainField:
     """Log potentials: a label given a token's shape, labels of neighbours, and labels of similar distant tokens."""
 
     def __init__(self, texts: Iterable[str]):
-        """Count potentials on texts labelled by the patterns; without texts no label is ever added."""
+        """Count potentials on texts labelled by the patterns; without texts no label is ever added.
+
+        A token that repeats a recognised mention in another form may be one that the
+        patterns miss, so it counts neither as a label nor as a neighbour.
+        """
         n = len(KINDS) + 1
         shapes: Counter = Counter()
         chain, skip = np.ones((n, n)), np.ones((n, n)) + 100 * np.eye(n)
         for text in texts:
             tokens = Tokens(text, pattern_spans(text))
-            shapes.update(zip(tokens.shapes, tokens.labels))
+            shapes.update((shape, label) for shape, label, unsure in zip(tokens.shapes, tokens.labels, tokens.open) if not unsure)
             for pairs, counts in ((tokens.chain, chain), (tokens.skips, skip)):
                 for a, b in pairs:
-                    counts[tokens.labels[a], tokens.labels[b]] += 1
+                    if not (tokens.open[a] or tokens.open[b]):
+                        counts[tokens.labels[a], tokens.labels[b]] += 1
         self.unary = {}
         for (shape, label), count in shapes.items():
             self.unary.setdefault(shape, np.full(n, 0.5) + 4.5 * (np.arange(n) == 0))[label] += count
