@@ -178,6 +178,7 @@ def hard_negatives(
     anchors = rows.where(anchor)
     near = nearest_positives(rows, anchors, positives)
     windows = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    return negatives_below(rows, anchors.join(windows, "vec_id"), negatives, least_percent).select(
+    windowed = stored(anchors.join(windows, "vec_id"), "anchors-with-positives")
+    return negatives_below(rows, windowed, negatives, least_percent).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
