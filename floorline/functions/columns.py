@@ -36,9 +36,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _suffix_digits(name: Column | str) -> Column:
-    """ASCII digits after the final underscore when the name ends in '_' and digits, else ''."""
+    """ASCII digits after the final underscore when the name ends in '_' and digits, else ''; one line feed at the end is ignored."""
     ascii_name = F.translate(_col(name), _DIGITS_FROM, _DIGITS_TO)
-    return F.regexp_extract(ascii_name, r"_([0-9]+)\z", 1)
+    return F.regexp_extract(ascii_name, r"_([0-9]+)\n?\z", 1)
 
 
 def numeric_suffix(name: Column | str) -> Column:

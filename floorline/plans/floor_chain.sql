@@ -166,7 +166,7 @@ selected AS (
   WHERE u.name IS NOT NULL AND contains(lower(u.name), 'managed') AND NOT ends_with(u.name, '_1')
 ),
 suffixed AS (
-  SELECT *, regexp_extract(translate(ad_unit_name, '{NON_ASCII_DIGITS}', '{DIGIT_VALUES}'), '_([0-9]+)$', 1) AS digits
+  SELECT *, regexp_extract(translate(ad_unit_name, '{NON_ASCII_DIGITS}', '{DIGIT_VALUES}'), '_([0-9]+)\n?$', 1) AS digits
   FROM selected
 ),
 slots AS (

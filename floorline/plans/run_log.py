@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from floorline.functions import json_map, map_to_json
 from floorline.operators.floors import floor_configurations, floor_entries_flat
 from floorline.plans.floor_run import FloorRun, entries_for
+from floorline.plans.publishing import UNIT, judged_replies
 from floorline.policy import JOB, SCOPE, FloorPolicy
 from floorline.session import shared_dir
 from floorline.sources.listing import artifact_paths
 from floorline.sources.tables import FloorTables
 from floorline.sources.units import first_listed_units, scan_ad_units
 
-UNIT = ["customer_id", "ad_unit_id"]
-
 
 class RunLog:
     """The floors of every logged run; rows that repeat a run id are copies of one run."""
@@ -64,12 +63,16 @@ class RunLog:
         objects = self.chosen.select(*SCOPE, "object_key").distinct()
         return entries_for(self.floor_run, objects, ["object_key"]).checkpoint()
 
+    @cached_property
+    def configured(self) -> DataFrame:
+        """One row per run and slot it configured: the unit and its floors."""
+        return floor_configurations(self.entries, ["object_key"]).join(self.chosen, JOB + ["object_key"])
+
     @cached_property
     def unit_floors(self) -> DataFrame:
         """One row per run and unit it configured: the floors of the unit's highest slot."""
-        configured = floor_configurations(self.entries, ["object_key"]).join(self.chosen, JOB + ["object_key"])
         best = F.max_by(F.struct(*SCOPE[1:], "package_name", "slot", "bid_floors"), "slot").alias("given")
-        return configured.groupBy(*UNIT, "run_id", "requested_at").agg(best)
+        return self.configured.groupBy(*UNIT, "run_id", "requested_at").agg(best)
 
 
 def floor_entries_flat_by_run(log: RunLog) -> DataFrame:
@@ -95,6 +98,34 @@ def live_unit_floors(log: RunLog) -> DataFrame:
     return live.select(*UNIT, "live.run_id", "live.given.*", "n_runs", "n_scopes")
 
 
+def resume_stopped_runs(log: RunLog, replies: DataFrame) -> DataFrame:
+    """Per unit whose last update failed or was never sent, the payload still to be sent.
+
+    A run sends its updates in slot order and stops at the first that the service doesn't
+    accept. A unit's last update is that of the last run that configured it, at its
+    highest slot, so what is sent again never undoes a later run. state is 'failed' or 'not_sent'; stopped_by is
+    the unit whose update stopped the run.
+    """
+    accepted = judged_replies(replies).where("outcome = 'accepted'").select(*UNIT)
+    failed = log.configured.join(accepted, UNIT, "left_anti")
+    stops = failed.groupBy("run_id").agg(F.min(F.struct("slot", "ad_unit_id")).alias("stop"))
+    last = log.unit_floors.groupBy(*UNIT).agg(F.max_by(F.struct("run_id", "given.slot", "given.bid_floors"), F.struct("requested_at", "run_id")).alias("last"))
+    open_updates = last.select(*UNIT, "last.*").join(stops, "run_id").where("slot >= stop.slot")
+    state = F.when(F.col("slot") == F.col("stop.slot"), "failed").otherwise("not_sent")
+    fields = F.map_filter(json_map("record"), lambda name, _: name != "bid_floors")
+    payload = map_to_json(F.map_concat(fields, F.create_map(F.lit("bid_floors"), F.parse_json(F.to_json("bid_floors")))))
+    return open_updates.join(first_records_of(log, open_updates), UNIT).select(
+        *UNIT, "run_id", "slot", state.alias("state"), F.col("stop.ad_unit_id").alias("stopped_by"), payload.alias("payload")
+    )
+
+
+def first_records_of(log: RunLog, wanted: DataFrame) -> DataFrame:
+    """The scanned record of each wanted unit at its lowest position: customer_id, ad_unit_id, record."""
+    ids = wanted.select("customer_id", F.col("ad_unit_id").alias("id"))
+    listed = log.tables.ad_units.join(ids, ["customer_id", "id"], "left_semi")
+    return first_listed_units(scan_ad_units(listed, log.policy)).withColumnRenamed("id", "ad_unit_id").drop("source_pos")
+
+
 def undo_latest_floors(log: RunLog) -> DataFrame:
     """Per unit with live floors, the payload that puts back the floors of the run before.
 
@@ -108,9 +139,7 @@ def undo_latest_floors(log: RunLog) -> DataFrame:
         F.max(F.when(F.col("place") == 2, F.col("run_id"))).alias("previous_run_id"),
         F.max_by("given.bid_floors", "place").alias("floors"),
     )
-    units = log.tables.ad_units
-    listed = units.join(undone.select("customer_id", F.col("ad_unit_id").alias("id")), ["customer_id", "id"], "left_semi")
-    records = first_listed_units(scan_ad_units(listed, log.policy)).withColumnRenamed("id", "ad_unit_id").drop("source_pos")
+    records = first_records_of(log, undone)
     fields = json_map("record")
     own = F.element_at(fields, "bid_floors")
     before = F.when(F.col("previous_run_id").isNotNull(), F.parse_json(F.to_json("floors"))).otherwise(

@@ -1,7 +1,7 @@
 -- uses: floor_chain
 , digits AS (
   SELECT customer_id, source_pos, id, name,
-         regexp_extract(translate(name, '{NON_ASCII_DIGITS}', '{DIGIT_VALUES}'), '_([0-9]+)$', 1) AS d
+         regexp_extract(translate(name, '{NON_ASCII_DIGITS}', '{DIGIT_VALUES}'), '_([0-9]+)\n?$', 1) AS d
   FROM ad_units
 )
 SELECT customer_id, source_pos, id, name,

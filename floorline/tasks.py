@@ -17,6 +17,7 @@ from floorline.operators.prices import distinct_countries as _distinct_countries
 from floorline.operators.prices import ladder_rungs
 from floorline.operators.prices import unpivot_percentiles as _unpivot
 from floorline.plans import floor_run as _fr
+from floorline.plans import publishing as _publishing
 from floorline.plans import reports as _reports
 from floorline.plans import run_log as _run_log
 from floorline.plans import sinks as _sinks
@@ -311,6 +312,19 @@ def experiment_sections(spark: SparkSession, root: str) -> DataFrame:
     return _reports.experiment_sections(scan_ad_unit_experiments(spark, root), POLICY)
 
 
+# Replies of the mediation service --------------------------------------------------------
+
+
+def publish_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload with the service's reply to it and the record that the unit holds since."""
+    return _publishing.publish_outbox(_run(spark, root), read_table(spark, root, "update_replies"))
+
+
+def accepted_update_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Where the records that units hold after a run differ from what the run sent."""
+    return _publishing.accepted_update_diff(_run(spark, root), read_table(spark, root, "update_replies"))
+
+
 # Change requests -----------------------------------------------------------------------
 
 
@@ -361,6 +375,11 @@ def undo_latest_floors(spark: SparkSession, root: str) -> DataFrame:
     return _run_log.undo_latest_floors(_log(spark, root))
 
 
+def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The updates that stopped runs left unsent and that no later run has replaced."""
+    return _run_log.resume_stopped_runs(_log(spark, root), read_table(spark, root, "update_replies"))
+
+
 # Writing runs --------------------------------------------------------------------------
 
 

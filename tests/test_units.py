@@ -7,10 +7,10 @@ from floorline.plans.floor_run import FloorRun
 
 def test_suffix_values(spark):
     # Names below are made up for the test; U+0663 is ARABIC-INDIC DIGIT THREE.
-    names = ["m_10", "m_01", "m", "m_", "m_2 ", "m_٣", "x_" + "9" * 30, None, "m_1a"]
+    names = ["m_10", "m_01", "m", "m_", "m_2 ", "m_٣", "x_" + "9" * 30, None, "m_1a", "x_3\n", "x_3\n\n", "x_3\r\n", "x\n_3"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r["s"] for r in df.select(numeric_suffix("name").alias("s")).collect()]
-    assert [None if g is None else int(g) for g in got] == [10, 1, 0, 0, 0, 3, int("9" * 30), None, 0]
+    assert [None if g is None else int(g) for g in got] == [10, 1, 0, 0, 0, 3, int("9" * 30), None, 0, 3, 0, 0, 3]
 
 
 def test_slots_follow_suffix_then_export_order(spark):
@@ -23,6 +23,12 @@ def test_slots_follow_suffix_then_export_order(spark):
     ]
 
 
+def test_a_line_feed_after_the_number_keeps_the_slot(spark):
+    units = [unit(1, f"u{i}", name, pos=i) for i, name in enumerate(["managed_3\n", "managed_2", "managed_9\n\n"])]
+    t = tables(spark, jobs=[(1, 2, "android", "reward", "com.test.app")], units=units)
+    assert {r["ad_unit_id"]: r["slot"] for r in FloorRun(t).slots.collect()} == {"u2": 0, "u1": 1, "u0": 2}
+
+
 def test_selection_rules(spark):
     units = [
         unit(1, "a", "MANAGED_3", fmt="reward", pos=0),
