@@ -39,7 +39,8 @@ from floorline.sources.percentiles import (
     records_of,
 )
 from floorline.session import shared_dir
-from floorline.sources.tables import FloorTables
+from floorline.sources.objects import list_objects, read_objects
+from floorline.sources.tables import SCHEMAS, FloorTables
 from floorline.sources.units import scan_ad_units
 
 
@@ -105,14 +106,16 @@ class FloorRun:
         self.policy = policy
 
     def materialized(self) -> "FloorRun":
-        """A run whose unit slots and configurations are checkpointed to the shared folder.
+        """A run whose parsed objects, unit slots and configurations are checkpointed to the shared folder.
 
-        A written run reads configurations for its statuses, its payloads and its
-        audits; checkpointing them once cuts the lineage, so the ladders, joins and
-        groupings run once and a lost executor does not recompute the whole chain.
+        A written run reads parsed objects for its configurations, statuses and quarantine,
+        and configurations for its statuses, payloads and audits. Checkpointing them once
+        cuts the lineage, so bodies are parsed once, the ladders, joins and groupings
+        run once, and a lost executor does not recompute the whole chain.
         """
         shared_dir(self.tables.floor_jobs.sparkSession)
         copy = FloorRun(self.tables, self.policy)
+        copy.__dict__["latest_parsed"] = self.latest_parsed.checkpoint(eager=True)
         copy.__dict__["slots"] = self.slots.checkpoint(eager=True)
         # Built on the checkpointed slots, so the unit ranking is not recomputed.
         copy.__dict__["configurations"] = copy.configurations.checkpoint(eager=True)
@@ -275,6 +278,22 @@ def entries_for(run: FloorRun, chosen: DataFrame, extra: list[str] | None = None
     return entries_from_records(records, run.slots, run.policy, extra)
 
 
+def floors_from_object_store(store: str, floor_jobs: DataFrame, ad_units: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
+    """The flat floors of a run whose percentile objects are files below ``<store>/<artifact root>``.
+
+    The store is listed, and only each scope's newest object is read. An empty object
+    counts as the newest, so its scope has no rows. object_key names the object used.
+    """
+    spark = floor_jobs.sparkSession
+    shared_dir(spark)
+    listing = list_objects(spark, store, policy).checkpoint()
+    nothing = {name: spark.createDataFrame([], SCHEMAS[name]) for name in SCHEMAS}
+    run = FloorRun(FloorTables(**nothing | {"floor_jobs": floor_jobs, "ad_units": ad_units, "artifact_listing": listing}), policy)
+    chosen = run.latest.select(*SCOPE, "object_key").checkpoint()
+    run.tables.percentile_files = read_objects(chosen, store)
+    return floor_entries_flat(entries_for(run, chosen, ["object_key"]), ["object_key"])
+
+
 def floor_entries_by_file(run: FloorRun) -> DataFrame:
     """Backfill: the flat floors every candidate object of a scope would produce if it were the latest.
 

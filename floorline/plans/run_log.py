@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorline.functions import json_map, map_to_json
@@ -75,17 +75,59 @@ class RunLog:
         return self.configured.groupBy(*UNIT, "run_id", "requested_at").agg(best)
 
 
+    @cached_property
+    def audited(self) -> DataFrame:
+        """Per scope, the run whose audit copy remains: the last one with at least one floor entry."""
+        saving = self.entries.select(*JOB, "object_key").distinct().join(self.chosen, JOB + ["object_key"])
+        last = F.max_by(F.struct("run_id", "requested_at", "package_name"), F.struct("requested_at", "run_id")).alias("last")
+        keys = artifact_paths(self.floor_run.jobs, self.policy).select(*SCOPE, "audit_key")
+        return saving.groupBy(*SCOPE).agg(last).select(*SCOPE, "last.*").join(keys, SCOPE)
+
+
 def floor_entries_flat_by_run(log: RunLog) -> DataFrame:
     """Flat floors of every run, and the run whose audit copy remains under the scope's audit key.
 
     Each run with at least one entry saves its copy over the one before.
     """
-    audited = log.entries.select(*JOB, "object_key").distinct().join(log.chosen, JOB + ["object_key"])
-    last = audited.groupBy(*SCOPE).agg(F.max_by("run_id", F.struct("requested_at", "run_id")).alias("audit_run_id"))
-    keys = artifact_paths(log.floor_run.jobs, log.policy).select(*SCOPE, "audit_key")
+    last = log.audited.select(*SCOPE, F.col("run_id").alias("audit_run_id"), "audit_key")
     flat = floor_entries_flat(log.entries, ["object_key"]).join(log.chosen, JOB + ["object_key"])
     columns = ["slot", "ad_unit_id", "ad_unit_name", "entry_pos", "cpm", "country_group_name", "countries"]
-    return flat.join(last.join(keys, SCOPE), SCOPE).select("run_id", *JOB, *columns, "audit_key", "audit_run_id")
+    return flat.join(last, SCOPE).select("run_id", *JOB, *columns, "audit_key", "audit_run_id")
+
+
+def final_audit_copies(log: RunLog) -> DataFrame:
+    """Per scope, the audit copy that remains after the whole log: its units as its last saving run left them.
+
+    body is a JSON array of the run's selected units in slot order. A unit carries the
+    floors of the last run up to then that configured it, of whatever scope, or its own.
+
+    What a unit held at the time of a run is found by reading the unit's updates and the
+    audits that need it once in time order, so runs are never paired.
+    """
+    slots = log.floor_run.slots.join(log.audited, JOB).select(*JOB, "run_id", "requested_at", "slot", "source_pos", "ad_unit_id")
+    updates = log.unit_floors.select(*UNIT, "requested_at", "run_id", F.col("run_id").alias("set_by"))
+    needs = slots.select(*UNIT, "requested_at", "run_id").distinct()
+    until_then = Window.partitionBy(*UNIT).orderBy("requested_at", "run_id", F.col("set_by").isNull())
+    held = updates.unionByName(needs.withColumn("needed", F.lit(True)), allowMissingColumns=True)
+    held = held.withColumn("set_by", F.last("set_by", ignorenulls=True).over(until_then)).where("needed and set_by is not null")
+    floors = log.unit_floors.select(*UNIT, F.col("run_id").alias("set_by"), "given.bid_floors")
+    held = held.join(floors, [*UNIT, "set_by"]).select(*UNIT, "run_id", "set_by", "bid_floors")
+
+    records = log.floor_run.units.select("customer_id", "source_pos", "record")
+    units = slots.join(records, ["customer_id", "source_pos"]).join(held, [*UNIT, "run_id"], "left")
+    # An update is built on the unit's record at its lowest slot, also where the unit is listed again.
+    first = F.first("record").over(Window.partitionBy(*JOB, "ad_unit_id").orderBy("slot"))
+    base = json_map(F.when(F.col("set_by") == F.col("run_id"), F.col("first")).otherwise(F.col("record")))
+    updated = with_floors(base, F.parse_json(F.to_json("bid_floors")))
+    after = F.when(F.col("bid_floors").isNull(), F.col("record")).otherwise(map_to_json(updated))
+    body = F.transform(F.array_sort(F.collect_list(F.struct("slot", after.alias("after")))), lambda unit: unit["after"])
+    bodies = units.withColumn("first", first).groupBy(*SCOPE).agg(F.concat(F.lit("["), F.array_join(body, ","), F.lit("]")).alias("body"))
+    return log.audited.join(bodies, SCOPE).select(*SCOPE, "audit_key", "run_id", "package_name", "body")
+
+
+def with_floors(fields: Column, floors: Column) -> Column:
+    """A record's fields with its bid_floors replaced whole."""
+    return F.map_concat(F.map_filter(fields, lambda name, _: name != "bid_floors"), F.create_map(F.lit("bid_floors"), floors))
 
 
 def live_unit_floors(log: RunLog) -> DataFrame:
@@ -112,8 +154,7 @@ def resume_stopped_runs(log: RunLog, replies: DataFrame) -> DataFrame:
     last = log.unit_floors.groupBy(*UNIT).agg(F.max_by(F.struct("run_id", "given.slot", "given.bid_floors"), F.struct("requested_at", "run_id")).alias("last"))
     open_updates = last.select(*UNIT, "last.*").join(stops, "run_id").where("slot >= stop.slot")
     state = F.when(F.col("slot") == F.col("stop.slot"), "failed").otherwise("not_sent")
-    fields = F.map_filter(json_map("record"), lambda name, _: name != "bid_floors")
-    payload = map_to_json(F.map_concat(fields, F.create_map(F.lit("bid_floors"), F.parse_json(F.to_json("bid_floors")))))
+    payload = map_to_json(with_floors(json_map("record"), F.parse_json(F.to_json("bid_floors"))))
     return open_updates.join(first_records_of(log, open_updates), UNIT).select(
         *UNIT, "run_id", "slot", state.alias("state"), F.col("stop.ad_unit_id").alias("stopped_by"), payload.alias("payload")
     )
@@ -145,6 +186,5 @@ def undo_latest_floors(log: RunLog) -> DataFrame:
     before = F.when(F.col("previous_run_id").isNotNull(), F.parse_json(F.to_json("floors"))).otherwise(
         F.when(own.isNotNull() & ~F.is_variant_null(own), own).otherwise(F.parse_json(F.lit("[]")))
     )
-    others = F.map_filter(fields, lambda name, _: name != "bid_floors")
-    payload = map_to_json(F.map_concat(others, F.create_map(F.lit("bid_floors"), before)))
+    payload = map_to_json(with_floors(fields, before))
     return undone.join(records, UNIT).select(*UNIT, "run_id", "previous_run_id", payload.alias("payload"))

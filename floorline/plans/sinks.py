@@ -1,14 +1,14 @@
 """Writing a floor run: statuses, the update outbox and per-scope audit copies.
 
-A rerun with the same run id replaces the run's rows. Every row also carries the id of the attempt that wrote
-it, and an attempt counts only once it is recorded in the run log after all its
-writes, so what an interrupted attempt left is never read back.
+Each attempt at a run writes its tables to folders of its own, and it counts only once it is
+recorded in the run log after all its writes. Until then readers find the attempt that
+finished before it, and what an interrupted attempt left is never read back. Audit copies
+are single objects at their keys, each replaced whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from floorline.plans.floor_run import FloorRun
 from floorline.policy import JOB, SCOPE
 from floorline.sources.listing import artifact_paths
+from floorline.sources.objects import read_objects, write_objects
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -94,13 +95,10 @@ def completed_attempt(spark: SparkSession, outputs: RunOutputs, run_id: str) ->
     return last[0]["attempt"] if last else None
 
 
-def _overwrite(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
-def write_status(status: DataFrame, path: str, run_id: str, attempt: str) -> None:
-    rows = status.withColumn("attempt", F.lit(attempt)).withColumn("run_id", F.lit(run_id))
-    _overwrite(rows).partitionBy("run_id").parquet(path)
+def _write_attempt(rows: DataFrame, path: str, run_id: str, attempt: str, *by: str) -> None:
+    """Add an attempt's rows in a folder of its own; no other attempt's rows change."""
+    marked = rows.withColumns({"run_id": F.lit(run_id), "attempt": F.lit(attempt)})
+    marked.write.mode("append").partitionBy("run_id", "attempt", *by).parquet(path)
 
 
 def quarantined_objects(run: FloorRun, status: DataFrame) -> DataFrame:
@@ -119,23 +117,11 @@ def quarantined_objects(run: FloorRun, status: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(quarantine: DataFrame, path: str, run_id: str, attempt: str) -> None:
-    rows = quarantine.withColumn("attempt", F.lit(attempt)).withColumn("run_id", F.lit(run_id))
-    _overwrite(rows).partitionBy("run_id").parquet(path)
-
-
 def write_outbox(outbox: DataFrame, path: str, run_id: str, attempt: str) -> None:
-    """The payload table, partitioned by run and customer; replaces all that an earlier attempt of the run wrote."""
-    rows = (
-        outbox.select(*JOB, "slot", "ad_unit_id", "payload")
-        .withColumn("attempt", F.lit(attempt))
-    )
+    """Add an attempt's payloads, partitioned by run, attempt and customer."""
     # Spread by scope, not by customer: a large customer's folder gets one file per task
     # holding its scopes instead of one task writing the whole customer.
-    # Written as the run's own partition folder, whose name escapes what Spark escapes there.
-    folder = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", run_id)
-    writer = rows.repartition(*SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("customer_id").parquet(f"{path}/run_id={folder}")
+    _write_attempt(outbox.select(*JOB, "slot", "ad_unit_id", "payload").repartition(*SCOPE), path, run_id, attempt, "customer_id")
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str, attempt: str) -> DataFrame:
@@ -186,10 +172,27 @@ def audit_snapshot(run: FloorRun, after_update: DataFrame, status: DataFrame) ->
     return bodies.join(keys, SCOPE).select(*JOB, "audit_key", "body")
 
 
-def write_audit(audit: DataFrame, path: str) -> None:
-    """One JSON array per job folder, replacing that job's previous audit."""
-    rows = audit.select(*JOB, "body").repartition(*JOB)
-    _overwrite(rows).partitionBy(*JOB).text(path)
+def write_audits(audits: DataFrame, root: str) -> None:
+    """One object per scope at its audit key, holding one JSON array; each replaces the scope's previous one.
+
+    Of several packages requested for one scope, the last by name leaves its copy.
+    """
+    kept = audits.groupBy("audit_key").agg(F.max_by("body", "package_name").alias("body"))
+    write_objects(kept.select(F.col("audit_key").alias("object_key"), "body"), root)
+
+
+def read_audits(keys: DataFrame, root: str) -> DataFrame:
+    """``keys`` with the audit copy that is stored at each audit_key as its body."""
+    stored = read_objects(keys.select(F.col("audit_key").alias("object_key")), root)
+    return keys.join(stored.withColumnRenamed("object_key", "audit_key"), "audit_key").select(*keys.columns, "body")
+
+
+def withdrawn_audits(run: FloorRun, outputs: RunOutputs, run_id: str, attempt: str) -> DataFrame:
+    """Empty arrays for the scopes that an earlier attempt at the run audited and this one can't publish."""
+    status = run.jobs.sparkSession.read.parquet(outputs.status).where((F.col("run_id") == run_id) & (F.col("status") == "ok"))
+    now = status.where(F.col("attempt") == attempt).select(*SCOPE).distinct()
+    before = status.where(F.col("attempt") != attempt).select(*JOB).distinct().join(now, SCOPE, "left_anti")
+    return before.join(artifact_paths(before, run.policy), SCOPE).select(*JOB, "audit_key", F.lit("[]").alias("body"))
 
 
 def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict: bool = False) -> DataFrame:
@@ -207,22 +210,23 @@ def refresh_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict:
             examples = [r.asDict() for r in stopped.take(5)]
             raise RunStopped(f"{n_stopped} jobs cannot publish (see scope_run_status), e.g. {examples}")
     attempt = uuid.uuid4().hex
-    write_status(status, outputs.status, run_id, attempt)
+    _write_attempt(status, outputs.status, run_id, attempt)
     written_status = (
         spark.read.parquet(outputs.status)
         .where((F.col("run_id") == run_id) & (F.col("attempt") == attempt))
         .drop("run_id", "attempt")
     )
-    write_quarantine(quarantined_objects(run, written_status), outputs.quarantine, run_id, attempt)
+    _write_attempt(quarantined_objects(run, written_status), outputs.quarantine, run_id, attempt)
     write_outbox(run.outbox, outputs.outbox, run_id, attempt)
     written = read_outbox(spark, outputs.outbox, run_id, attempt)
-    write_audit(audit_snapshot(run, units_after_update(run, written), written_status), outputs.audit)
+    audits = audit_snapshot(run, units_after_update(run, written), written_status)
+    write_audits(audits.unionByName(withdrawn_audits(run, outputs, run_id, attempt)), outputs.audit)
     record_attempt(spark, outputs, run_id, attempt)
     return read_run(spark, outputs, run_id)
 
 
 def rerun_unit_floors(run: FloorRun, outputs: RunOutputs, run_id: str, strict: bool = False) -> DataFrame:
-    """Restart a run after a stop or a finished attempt: a new attempt replaces whatever was written.
+    """Restart a run after a stop or a finished attempt: the new attempt takes its place once it has finished.
 
     Audit copies already in the listing are never inputs (they sit under
     '/uploads/'), so the rerun computes the same rows and its outbox holds each

@@ -375,6 +375,14 @@ def undo_latest_floors(spark: SparkSession, root: str) -> DataFrame:
     return _run_log.undo_latest_floors(_log(spark, root))
 
 
+def final_audit_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each scope's audit copy after the whole run log, written as one object at its key and read back."""
+    store = new_output_dir(spark, "audit-copies")
+    copies = _run_log.final_audit_copies(_log(spark, root)).checkpoint()
+    _sinks.write_audits(copies, store)
+    return _sinks.read_audits(copies.drop("body"), store)
+
+
 def resume_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
     """The updates that stopped runs left unsent and that no later run has replaced."""
     return _run_log.resume_stopped_runs(_log(spark, root), read_table(spark, root, "update_replies"))
@@ -390,11 +398,12 @@ def refresh_unit_floors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Per successful run, the JSON array of its units after the update, as written."""
+    """Per successful run, the JSON array of its units after the update, read from the written audit copies."""
     run = _run(spark, root)
     outputs = _sinks.RunOutputs(new_output_dir(spark, "floor_run"))
-    written = _sinks.refresh_unit_floors(run, outputs, run_id="run")
-    return _sinks.audit_snapshot(run, _sinks.units_after_update(run, written), run.status)
+    _sinks.refresh_unit_floors(run, outputs, run_id="run")
+    published = spark.read.parquet(outputs.status).where("status = 'ok'").select(*JOB)
+    return _sinks.read_audits(published.join(_listing.artifact_paths(run.jobs, POLICY), SCOPE).select(*JOB, "audit_key"), outputs.audit)
 
 
 def rerun_unit_floors(spark: SparkSession, root: str) -> DataFrame:
