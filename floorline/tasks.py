@@ -17,6 +17,7 @@ from floorline.operators.prices import distinct_countries as _distinct_countries
 from floorline.operators.prices import ladder_rungs
 from floorline.operators.prices import unpivot_percentiles as _unpivot
 from floorline.plans import floor_run as _fr
+from floorline.plans import history as _history
 from floorline.plans import publishing as _publishing
 from floorline.plans import reports as _reports
 from floorline.plans import run_log as _run_log
@@ -312,6 +313,19 @@ def experiment_sections(spark: SparkSession, root: str) -> DataFrame:
     return _reports.experiment_sections(scan_ad_unit_experiments(spark, root), POLICY)
 
 
+# History of percentile objects ----------------------------------------------------------
+
+
+def floor_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each country's price held in each unit slot."""
+    return _history.floor_price_history(_run(spark, root))
+
+
+def floor_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the next object's revenue reached the floors of each slot."""
+    return _history.floor_backtest(_run(spark, root))
+
+
 # Replies of the mediation service --------------------------------------------------------
 
 
