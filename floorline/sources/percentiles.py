@@ -35,12 +35,18 @@ def spread_for_parsing(files: DataFrame, by: list[str]) -> DataFrame:
     partition count keeps the parse parallel (adaptive execution would otherwise
     coalesce it back into one task). Callers that group the chosen objects' records by
     scope spread by the scope, so the ladder aggregation and its window need no further
-    shuffle. Whole histories are parsed where they are read.
+    shuffle.
     """
     n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return files.repartition(n, *by)
 
 
+def spread_if_few(files: DataFrame) -> DataFrame:
+    """Whole histories are parsed where they are read, unless that is in fewer tasks than there are cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores)
+
+
 def parse_percentile_objects(
     files: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: list[str] | None = None, spread_by: list[str] | None = None
 ) -> DataFrame:
@@ -57,7 +63,7 @@ def parse_percentile_objects(
     required = F.array(*[F.lit(k) for k in policy.required_keys])
     # As one of two elements of an outer array, a body with anything before or after its array does not parse to two.
     enclosed = F.from_json(F.concat(F.lit("["), "body", F.lit(",[]]")), "array<array<map<string,string>>>", {"allowSingleQuotes": "false"})
-    split = (spread_for_parsing(files, spread_by) if spread_by else files).select(
+    split = (spread_for_parsing(files, spread_by) if spread_by else spread_if_few(files)).select(
         *keep, "object_key", F.from_json("body", "array<string>").alias("_e"), enclosed.alias("_o")
     )
     elements = split.select(

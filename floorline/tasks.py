@@ -17,11 +17,13 @@ from floorline.operators.prices import distinct_countries as _distinct_countries
 from floorline.operators.prices import ladder_rungs
 from floorline.operators.prices import unpivot_percentiles as _unpivot
 from floorline.plans import floor_run as _fr
+from floorline.plans import field_profile as _profile
 from floorline.plans import history as _history
 from floorline.plans import publishing as _publishing
 from floorline.plans import reports as _reports
 from floorline.plans import run_log as _run_log
 from floorline.plans import sinks as _sinks
+from floorline.plans import slot_shifts as _slot_shifts
 from floorline.plans.floor_run import FloorRun
 from floorline.policy import JOB, SCOPE, FloorPolicy
 from floorline.session import new_output_dir
@@ -367,6 +369,25 @@ def apply_patch_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def slot_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """How the change log moves units to other slots, and which units cause each move."""
+    run = _run(spark, root)
+    return _slot_shifts.slot_shifts(run.jobs, run.tables.unit_patches, run.tables.ad_units, POLICY)
+
+
+def json_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field, with its types and counts, of the JSON that the service and the upstream writer deliver."""
+    t, replies = FloorTables.load(spark, root), read_table(spark, root, "update_replies")
+    return _profile.json_field_profile(
+        {
+            "ad_units": t.ad_units.select("raw"),
+            "unit_experiments": t.unit_experiments.select("raw"),
+            "update_replies": replies.distinct().select("body"),
+            "percentile_files": t.percentile_files.select("body"),
+        }
+    )
+
+
 # The log of runs ------------------------------------------------------------------------
 
 

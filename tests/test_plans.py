@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from builders import body, key
 from floorline import tasks
+from floorline.sources.percentiles import read_percentile_files
+from floorline.sources.tables import SCHEMAS
 
 QUERIES = [
     "floor_entries_flat",
@@ -39,16 +42,27 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 
 def test_only_chosen_bodies_move(spark, data_dir):
-    """With automatic broadcasts off, bodies meet the chosen keys before any shuffle; whole histories are never shuffled."""
+    """With automatic broadcasts off, bodies meet the chosen keys before any shuffle."""
     folder = os.path.join(data_dir, "sf0.001")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         chosen = tasks.scale_to_cpm(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-        whole = plan_text(tasks.read_percentile_files(spark, folder))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     lines = chosen.splitlines()
     shuffle = next(i for i, line in enumerate(lines) if "Repartition" in line)
     join = next(i for i, line in enumerate(lines) if "Join Inner" in line and "broadcast" in line)
     assert shuffle < join and not any("Repartition" in line for line in lines[join:])
-    assert "Exchange" not in whole
+
+
+def test_whole_histories_use_every_core_but_move_no_more_than_needed(spark, scratch):
+    """One small file is spread over the cores; a table in many files is parsed where it is read."""
+    rows = spark.createDataFrame([(key(f"d{i}"), body(("us", [0.001]))) for i in range(40)], SCHEMAS["percentile_files"])
+    for n, exchanges in ((1, 1), (16, 0)):
+        rows.repartition(n).write.option("maxRecordsPerFile", 40).parquet(f"{scratch}/{n}")
+        spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+        try:
+            plan = plan_text(read_percentile_files(spark.read.schema(SCHEMAS["percentile_files"]).parquet(f"{scratch}/{n}")))
+        finally:
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert min(plan.count("Exchange"), 1) == exchanges
