@@ -65,7 +65,8 @@ class WordEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer, running the merges once per distinct word.
 
     Texts are cut where the tokenizer always starts a new piece, so a text's ids are
-    those of its parts put together.
+    those of its parts put together. A text that spells one of the tokenizer's special tokens
+    is encoded whole, since the tokenizer looks for those before it cuts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -73,7 +74,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.alphabet = self.tokenizer.model, _byte_alphabet()
         self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
         self.kinds = _character_kinds()
@@ -81,6 +82,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as integers of ``dtype``."""
+        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.special)]
+        if whole:
+            plain = self._by_words(["" if i in whole else text for i, text in enumerate(texts)])
+            for i in whole:
+                plain[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.dtype)
+            return plain
+        return self._by_words(texts)
+
+    def _by_words(self, texts: list[str]) -> list[np.ndarray]:
         joined = "\0".join(texts) + "\0"
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         borders = np.cumsum([len(text) + 1 for text in texts]) - 1
@@ -89,6 +99,8 @@ class WordEncoder:
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(codes))
         _, first, part = np.unique(self._hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        other = np.flatnonzero(~self._equal(codes, starts, ends - starts, first[part]))
+        first, part[other] = np.concatenate([first, other]), len(first) + np.arange(len(other))
         words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         self._learn(words)
         ids = [self.known[word] for word in words]
@@ -113,6 +125,13 @@ class WordEncoder:
         back[0] = 1
         return (sums[ends] - sums[starts]) * np.cumprod(back, out=back)[starts]
 
+    @staticmethod
+    def _equal(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, like: np.ndarray) -> np.ndarray:
+        """Whether each part spells the same as the part that ``like`` names: equal hashes alone don't say so."""
+        shift = np.where(sizes == sizes[like], starts[like] - starts, 0)
+        differs = codes != codes[np.arange(len(codes)) + np.repeat(shift, sizes)]
+        return (sizes == sizes[like]) & (np.add.reduceat(differs, starts, dtype=np.int64) == 0)
+
     def _learn(self, words: list[str]) -> None:
         missing = [word for word in words if word not in self.known]
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
@@ -182,7 +201,7 @@ class SequenceFile:
     """
 
     def __init__(self, source):
-        self.file = pa.ipc.open_file(source)
+        self.file = pa.ipc.open_file(pa.memory_map(source) if isinstance(source, str) else source)
         sizes = [self.file.get_batch(i).num_rows for i in range(self.file.num_record_batches)]
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(int)
 

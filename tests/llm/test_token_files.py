@@ -2,20 +2,19 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import frame, texts
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from floorline.llm.token_files import SequenceFile, WordEncoder, token_files, tokenize_to_files
+from floorline.llm.token_files import SequenceFile, SequenceWriter, WordEncoder, token_files, tokenize_to_files
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +41,32 @@ def test_words_encode_as_whole_texts(tokenizer, encoder):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_different_words_with_one_hash(tokenizer, encoder):
+    """The Thue-Morse word and its complement have equal polynomial hashes modulo 2**64."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    word, complement = ("".join("ab"[bit ^ flip] for bit in bits) for flip in (0, 1))
+    text = f"{word} {complement} x {complement} {word}, {word[:-1]} {complement}"
+    assert encoder.encode(["", text, complement])[1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_keep_their_ids(tokenizer, encoder):
+    text = "a <|endoftext|> b<|endoftext|>"
+    first, second = encoder.encode([text, "a <|endoftext b"])
+    assert first.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert first.tolist().count(tokenizer.token_to_id("<|endoftext|>")) == 2
+    assert second.tolist() == tokenizer.encode("a <|endoftext b", add_special_tokens=False).ids
+
+
+def test_files_opened_by_path_are_mapped(tmp_path):
+    with open(tmp_path / "f", "wb") as sink:
+        writer = SequenceWriter(sink, 4, np.dtype("u2"))
+        writer.add(1, np.arange(6, dtype="u2"))
+        writer.close()
+    before = pa.total_allocated_bytes()
+    file = SequenceFile(str(tmp_path / "f"))
+    assert file[1][0].tolist()[:2] == [4, 5] and pa.total_allocated_bytes() == before
+
+
 @given(st.lists(st.sampled_from([*"aB1 '_.,!\n\t\u00a0é\u0301²一½\x1f\u200b", "'s", "'ll"]), max_size=12).map("".join))
 @settings(max_examples=3000, deadline=None)
 def test_any_text_encodes_as_a_whole(tokenizer, encoder, text):
