@@ -2,8 +2,7 @@
 
 The per-scope arg-max lives in Structured Streaming's state store (an update-mode
 aggregation), so arrival order, batch split and late rows do not matter and the
-state survives restarts through the checkpoint. Each batch upserts the changed
-scopes into a versioned table.
+state survives restarts through the checkpoint. Each batch writes the scopes it changed.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from floorline.policy import SCOPE, FloorPolicy
 from floorline.sources.listing import filter_artifact_keys, latest_artifact
 from floorline.sources.tables import ARTIFACT_LISTING_SCHEMA
-from floorline.streaming.versioned import VersionedTable, upsert
+from floorline.streaming.changes import newest_rows, read_changes, write_changes
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -50,19 +49,13 @@ def start_tracking_latest(
     policy: FloorPolicy = FloorPolicy(),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the stream that upserts each scope's newest object into a versioned table.
+    """Start the stream that keeps each scope's newest object in the table of changes at ``table_root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is
     available, then stop).
     """
-    spark = jobs.sparkSession
-    table = VersionedTable(table_root)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(spark, batch_id):
-            return
-        current = table.read(spark, LATEST_SCHEMA, before=batch_id)
-        table.commit(spark, batch_id, upsert(current, batch.select(*LATEST_SCHEMA.names), SCOPE))
+        write_changes(batch.select(*LATEST_SCHEMA.names), table_root, batch_id)
 
     return (
         latest_per_scope(jobs, listing, policy)
@@ -79,4 +72,4 @@ def track_latest(
 ) -> DataFrame:
     """Run the stream over what is available, then return the tracked newest object per scope."""
     start_tracking_latest(jobs, listing, table_root, checkpoint, policy).awaitTermination()
-    return VersionedTable(table_root).read(jobs.sparkSession, LATEST_SCHEMA)
+    return newest_rows(read_changes(jobs.sparkSession, table_root, LATEST_SCHEMA), SCOPE)

@@ -1,10 +1,10 @@
 """Apply change requests to unit state as they arrive on a stream.
 
 Retried copies are dropped by a streaming de-duplication on patch_id, whose
-state survives restarts through the checkpoint. Each batch of new requests
-updates two small versioned tables: per (unit, field) the value set by the
-latest request, and per unit the number of requests and the last one. The unit
-table is then rebuilt for the touched units and upserted.
+state survives restarts through the checkpoint. Each batch writes one row per unit that it
+touches: how many requests there were, the last one, and for every field the value of the
+last request that sets it. Reading the table puts the batches together, whatever
+their order.
 """
 
 from __future__ import annotations
@@ -19,34 +19,20 @@ from floorline.functions import json_map, non_null_fields
 from floorline.policy import FloorPolicy
 from floorline.sources.tables import UNIT_PATCHES_SCHEMA
 from floorline.sources.units import first_listed_units, scan_ad_units
-from floorline.streaming.versioned import VersionedTable, upsert
+from floorline.streaming.changes import read_changes, write_changes
 
 UNIT = ["customer_id", "ad_unit_id"]
 ORDER = T.StructType([T.StructField("requested_at", T.TimestampType()), T.StructField("patch_id", T.LongType())])
-WINNERS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("ad_unit_id", T.StringType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("set_by", ORDER),
-    ]
-)
-COUNTS_SCHEMA = T.StructType(
+CHANGES_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("ad_unit_id", T.StringType()),
         T.StructField("n_applied", T.LongType()),
         T.StructField("last", ORDER),
-    ]
-)
-UNITS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("ad_unit_id", T.StringType()),
-        T.StructField("n_applied", T.LongType()),
-        T.StructField("last_patch_id", T.LongType()),
-        T.StructField("record", T.StringType()),
+        T.StructField(
+            "fields",
+            T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("value", T.StringType()), T.StructField("set_by", ORDER)])),
+        ),
     ]
 )
 
@@ -59,99 +45,36 @@ def patch_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", file
     return reader.parquet(folder)
 
 
-def _batch_winners(requests: DataFrame) -> DataFrame:
-    order = F.struct("requested_at", "patch_id")
-    fields = requests.select(*UNIT, "requested_at", "patch_id", F.explode(non_null_fields(json_map("fields"))).alias("field", "_v"))
-    return fields.groupBy(*UNIT, "field").agg(
-        F.max_by(F.to_json("_v"), order).alias("value"), F.max(order).cast(ORDER).alias("set_by")
-    )
-
-
-def _merge_winners(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return both.groupBy(*UNIT, "field").agg(
-        F.max_by("value", "set_by").alias("value"), F.max("set_by").alias("set_by")
-    )
-
+def unit_changes(requests: DataFrame) -> DataFrame:
+    """One row per unit with what the requests change in it."""
+    counts = requests.groupBy(*UNIT).agg(F.count("*").alias("n_applied"), F.max(F.struct("requested_at", "patch_id")).alias("last"))
+    order = F.struct("requested_at", "patch_id").alias("set_by")
+    fields = requests.select(*UNIT, order, F.explode(non_null_fields(json_map("fields"))).alias("field", "value"))
+    fields = fields.groupBy(*UNIT, "field").agg(F.max_by(F.to_json("value"), "set_by").alias("value"), F.max("set_by").alias("set_by"))
+    per_unit = fields.groupBy(*UNIT).agg(F.collect_list(F.struct("field", "value", "set_by")).alias("fields"))
+    return counts.join(per_unit, UNIT, "left").select(*CHANGES_SCHEMA.names)
 
-def _merge_counts(old: DataFrame, requests: DataFrame) -> DataFrame:
-    order = F.struct("requested_at", "patch_id").cast(ORDER)
-    new = requests.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("n_applied"), F.max(order).alias("last"))
-    return (
-        old.unionByName(new)
-        .groupBy(*UNIT)
-        .agg(F.sum("n_applied").cast("bigint").alias("n_applied"), F.max("last").alias("last"))
-    )
 
-
-def start_patch_stream(
-    patches: DataFrame,
-    ad_units: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    policy: FloorPolicy = FloorPolicy(),
-    trigger: dict | None = None,
-) -> StreamingQuery:
+def start_patch_stream(patches: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the change-log stream; ``trigger`` defaults to processing what is available, then stopping."""
-    spark = ad_units.sparkSession
-    winners_table = VersionedTable(f"{table_root.rstrip('/')}/field_values")
-    counts_table = VersionedTable(f"{table_root.rstrip('/')}/request_counts")
-    units_table = VersionedTable(f"{table_root.rstrip('/')}/units")
-    start = first_listed_units(scan_ad_units(ad_units, policy)).select(*UNIT[:1], F.col("id").alias("ad_unit_id"), "record")
-    known = start.select(*UNIT)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        done = [t.committed(spark, batch_id) for t in (winners_table, counts_table, units_table)]
-        if all(done):
-            return
-        requests = batch.join(known, UNIT, "left_semi")
-        winners = _merge_winners(winners_table.read(spark, WINNERS_SCHEMA, before=batch_id), _batch_winners(requests))
-        counts = _merge_counts(counts_table.read(spark, COUNTS_SCHEMA, before=batch_id), requests)
-        touched = requests.select(*UNIT).distinct()
-        units = merge_winners(
-            start.join(touched, UNIT, "left_semi"), winners.join(touched, UNIT, "left_semi").select(*UNIT, "field", "value")
-        )
-        changed = units.join(counts, UNIT, "left").select(
-            *UNIT,
-            F.coalesce("n_applied", F.lit(0)).cast("bigint").alias("n_applied"),
-            F.col("last.patch_id").alias("last_patch_id"),
-            "record",
-        )
-        previous = units_table.read(spark, UNITS_SCHEMA, before=batch_id)
-        if previous.isEmpty():
-            previous = start.select(*UNIT, F.lit(0).cast("bigint").alias("n_applied"), F.lit(None).cast("bigint").alias("last_patch_id"), "record")
-        if not done[0]:
-            winners_table.commit(spark, batch_id, winners)
-        if not done[1]:
-            counts_table.commit(spark, batch_id, counts)
-        if not done[2]:
-            units_table.commit(spark, batch_id, upsert(previous, changed, UNIT))
-
-    query = (
-        patches.dropDuplicates(["patch_id"])
-        .writeStream.outputMode("append")
-        .foreachBatch(apply)
+    requests = patches.dropDuplicates(["patch_id"]).writeStream.outputMode("append")
+    return (
+        requests.foreachBatch(lambda batch, batch_id: write_changes(unit_changes(batch), table_root, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    return query
 
 
 def unit_state(ad_units: DataFrame, table_root: str, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
-    """The unit table as of the last applied batch (the export itself before any batch)."""
-    spark = ad_units.sparkSession
-    units_table = VersionedTable(f"{table_root.rstrip('/')}/units")
-    if units_table.latest_commit(spark) is None:
-        start = first_listed_units(scan_ad_units(ad_units, policy))
-        return start.select(
-            "customer_id",
-            F.col("id").alias("ad_unit_id"),
-            F.lit(0).cast("bigint").alias("n_applied"),
-            F.lit(None).cast("bigint").alias("last_patch_id"),
-            "record",
-        )
-    return units_table.read(spark, UNITS_SCHEMA)
+    """Each exported unit's state as of the last applied batch."""
+    changes = read_changes(ad_units.sparkSession, table_root, CHANGES_SCHEMA)
+    counts = changes.groupBy(*UNIT).agg(F.sum("n_applied").alias("n_applied"), F.max("last").alias("last"))
+    fields = changes.select(*UNIT, F.inline("fields")).groupBy(*UNIT, "field").agg(F.max_by("value", "set_by").alias("value"))
+    start = first_listed_units(scan_ad_units(ad_units, policy)).withColumnRenamed("id", "ad_unit_id").drop("source_pos")
+    return merge_winners(start, fields).join(counts, UNIT, "left").select(
+        *UNIT, F.coalesce("n_applied", F.lit(0)).cast("long").alias("n_applied"), F.col("last.patch_id").alias("last_patch_id"), "record"
+    )
 
 
 def apply_patch_stream(
@@ -162,5 +85,5 @@ def apply_patch_stream(
     policy: FloorPolicy = FloorPolicy(),
 ) -> DataFrame:
     """Run the change-log stream over what is available and return the unit table."""
-    start_patch_stream(patches, ad_units, table_root, checkpoint, policy).awaitTermination()
+    start_patch_stream(patches, table_root, checkpoint).awaitTermination()
     return unit_state(ad_units, table_root, policy)

@@ -2,10 +2,9 @@
 
 The stream's state holds each scope's newest candidate (as in latest.py). After
 every micro-batch, only the scopes whose newest object differs from the applied
-one are recomputed. One table, bucketed by scope, holds a row per scope: the applied
-object, its floors, and whether the object's content is still awaited. Both change
-in one commit, and each batch reads the table as of the previous batch, so a restart
-resumes exactly.
+one are recomputed. The batch writes one row per such scope: the applied object, its
+floors, and whether the object's content is still awaited. Each batch starts from what the
+batches before it wrote, so a restart resumes exactly.
 
 An object can be listed before its content arrives. Its scope then has no floors, as
 in a batch run over the same tables, and is tried again in every later micro-batch and
@@ -16,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from floorline.plans.floor_run import FloorRun, entries_for
 from floorline.policy import SCOPE
 from floorline.session import shared_dir
 from floorline.streaming.latest import LATEST_SCHEMA, latest_per_scope
-from floorline.streaming.versioned import BucketedVersionedTable
+from floorline.streaming.changes import BATCH, newest_rows, read_changes, write_changes
 
 FLAT_SCHEMA = T.StructType(
     [
@@ -54,18 +53,13 @@ PUBLISHED_SCHEMA = T.StructType(
 )
 
 
-def _refresh(run: FloorRun, table: BucketedVersionedTable, newest: DataFrame | None, batch_id: int) -> None:
-    """Publish the floors of scopes with another newest object, and of those whose awaited content is there.
-
-    Without ``newest`` only awaited content is looked for, and the committed batch is amended.
-    """
-    spark = run.tables.floor_jobs.sparkSession
-    shared_dir(spark)
+def _refreshed(run: FloorRun, published: DataFrame, newest: DataFrame | None) -> DataFrame:
+    """New rows for scopes with another newest object, and for those whose awaited content is there."""
+    shared_dir(run.tables.floor_jobs.sparkSession)
     stored = run.tables.percentile_files.select("object_key").distinct()
-    before = table.read(spark, PUBLISHED_SCHEMA, before=None if newest is None else batch_id)
-    due = before.where("awaited").select(*LATEST_SCHEMA.names).join(stored, "object_key", "left_semi")
+    due = published.where("awaited").select(*LATEST_SCHEMA.names).join(stored, "object_key", "left_semi")
     if newest is not None:
-        changed = newest.select(*LATEST_SCHEMA.names).join(before, SCOPE + ["object_key"], "left_anti")
+        changed = newest.select(*LATEST_SCHEMA.names).join(published, SCOPE + ["object_key"], "left_anti")
         due = changed.unionByName(due.join(changed, SCOPE, "left_anti"))
     due = due.checkpoint()
     part = FloorRun(run.tables, run.policy)
@@ -73,9 +67,7 @@ def _refresh(run: FloorRun, table: BucketedVersionedTable, newest: DataFrame | N
     flat = floor_entries_flat(entries_for(part, due.select(*SCOPE, "object_key")))
     floors = flat.groupBy(*SCOPE).agg(F.collect_list(F.struct(*FLOOR_SCHEMA.names)).alias("floors"))
     rows = due.join(stored.withColumn("_stored", F.lit(True)), "object_key", "left").join(floors, SCOPE, "left")
-    table.replace(
-        spark, batch_id, due, rows.withColumn("awaited", F.col("_stored").isNull()), PUBLISHED_SCHEMA, amend=newest is None
-    )
+    return rows.withColumn("awaited", F.col("_stored").isNull()).select(*PUBLISHED_SCHEMA.names)
 
 
 def start_incremental_refresh(
@@ -88,17 +80,18 @@ def start_incremental_refresh(
     """
     run = load()
     spark = run.tables.floor_jobs.sparkSession
-    table = published_floors_table(table_root)
-    last = table.last_batch(spark)
+    arrived, written = f"{table_root.rstrip('/')}/arrived", read_published(spark, table_root)
+    last = written.agg(F.max(BATCH)).first()[0]
     if last is not None:
-        _refresh(run, table, None, last)
+        # Content that arrived since the last batch; a scope gets such a row once, as it then awaits nothing.
+        found = _refreshed(run, newest_rows(written, SCOPE), None)
+        found.withColumn(BATCH, F.lit(last | 1).cast("long")).write.mode("append").parquet(arrived)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(spark, batch_id):
-            return
         batch.persist()
         try:
-            _refresh(load(), table, batch, batch_id)
+            before = read_published(spark, table_root).where(F.col(BATCH) < 2 * batch_id)
+            write_changes(_refreshed(load(), newest_rows(before, SCOPE), batch), f"{table_root.rstrip('/')}/batches", batch_id)
         finally:
             batch.unpersist()
 
@@ -112,15 +105,16 @@ def start_incremental_refresh(
     )
 
 
-def published_floors_table(table_root: str) -> BucketedVersionedTable:
-    """One row per scope, bucketed by scope so a batch rewrites only the buckets of changed scopes."""
-    return BucketedVersionedTable(f"{table_root.rstrip('/')}/published", tuple(SCOPE))
+def read_published(spark: SparkSession, table_root: str) -> DataFrame:
+    """All rows written so far. Those of batch b are numbered 2b, and those written at a start after it 2b + 1."""
+    parts = [read_changes(spark, f"{table_root.rstrip('/')}/{name}", PUBLISHED_SCHEMA) for name in ("batches", "arrived")]
+    return parts[0].withColumn(BATCH, 2 * F.col(BATCH)).unionByName(parts[1])
 
 
 def published_floors(run: FloorRun, table_root: str) -> DataFrame:
     """The floors the refresh stream has published so far."""
     spark = run.tables.floor_jobs.sparkSession
-    published = published_floors_table(table_root).read(spark, PUBLISHED_SCHEMA)
+    published = newest_rows(read_published(spark, table_root), SCOPE)
     return published.select(*SCOPE, F.explode("floors").alias("floor")).select(*SCOPE, "floor.*").select(*FLAT_SCHEMA.names)
 
 

@@ -12,6 +12,7 @@ from floorline import tasks
 from floorline.operators.patches import apply_patch_log
 from floorline.plans.floor_run import FloorRun
 from floorline.sources.tables import SCHEMAS, FloorTables
+from floorline.streaming.changes import newest_rows, read_changes, write_changes
 from floorline.streaming.latest import listing_stream, track_latest
 from floorline.streaming.patch_log import apply_patch_stream, patch_stream
 from floorline.streaming.refresh import incremental_floor_refresh
@@ -24,6 +25,16 @@ def write_chunks(df, folder, n, seed, start=0):
         part.coalesce(1).write.parquet(f"{folder}/chunk-{start + i:03d}")
 
 
+def test_a_batch_that_runs_again_replaces_its_own_changes(spark, scratch):
+    schema = SCHEMAS["percentile_files"]
+    write = lambda rows, batch: write_changes(spark.createDataFrame(rows, schema), f"{scratch}/t", batch)
+    assert newest_rows(read_changes(spark, f"{scratch}/t", schema), ["object_key"]).count() == 0
+    write([("a", "1"), ("b", "1")], 0)
+    write([("a", "half"), ("x", "half")], 1)  # a try at the batch that failed afterwards
+    write([("a", "2"), ("c", None)], 1)
+    assert {tuple(r) for r in newest_rows(read_changes(spark, f"{scratch}/t", schema), ["object_key"]).collect()} == {("a", "2"), ("b", "1"), ("c", None)}
+
+
 def test_latest_stream_with_restart(spark, data_dir, scratch):
     t = FloorTables.load(spark, os.path.join(data_dir, "sf0.01"))
     run = FloorRun(t)
