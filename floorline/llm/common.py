@@ -41,9 +41,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checked_broadcast(table: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark a stored table for broadcast if its counted size allows; otherwise Spark shuffles the join."""
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+def checked_broadcast(table: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """Mark a stored table for broadcast if its size, summed over its rows, allows; otherwise Spark shuffles the join."""
+    size = table.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if a column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def string_sha256(text: Column) -> Column:

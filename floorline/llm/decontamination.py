@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import repeat
 
@@ -23,7 +24,9 @@ SEGMENT_WORDS = 4_000_000
 #: Unused positions between two documents of a segment; matches cannot reach across.
 DOCUMENT_GAP = 64
 #: Benchmark text searched in one pass; a larger benchmark is searched block by block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Size up to which the benchmark's distinct words are sent to all tasks; beyond it every word is indexed.
+VOCABULARY_BYTES = 64 << 20
 #: Match candidates looked at together.
 CANDIDATES = 2_000_000
 
@@ -48,17 +51,30 @@ class TestPhrases:
                 rows.append(window + [-1] * (size - len(window)))
                 lengths.append(len(window))
                 owners.append(owner)
-        self.windows = np.array(rows, np.int64).reshape(-1, size)
+        self.windows = np.array(rows, np.int32).reshape(-1, size)
         self.lengths, self.owners = np.array(lengths, np.int64), np.array(owners, np.int64)
 
     def order_by_rarity(self, frequency: dict[bytes, int]) -> None:
         """Sort each window's offsets from its rarest term in the corpus to its most frequent."""
         counts = np.array([frequency.get(t, 0) for t in self.terms] + [np.iinfo(np.int64).max], np.int64)
-        self.offsets = np.argsort(counts[self.windows], axis=1, kind="stable")
+        self.offsets = np.argsort(counts[self.windows], axis=1, kind="stable").astype(np.int16)
 
 
-def build_index(docs: DataFrame, terms: list[bytes]) -> DataFrame:
-    """Positional postings of ``terms`` in every document, stored as a table.
+def vocabulary_of(texts: DataFrame) -> list[bytes] | None:
+    """The distinct words of a column of texts; None if they are too many to be sent to every task."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = {term for text in batch.column(0) for term in words(text.as_py())}
+            yield pa.RecordBatch.from_arrays([pa.array(list(terms), pa.binary())], ["term"])
+
+    terms = stored(texts.mapInArrow(split, "term binary").distinct(), "benchmark-words")
+    size = terms.agg(F.sum(F.octet_length("term") + 100)).first()[0] or 0
+    return [bytes(row.term) for row in terms.toLocalIterator()] if size <= VOCABULARY_BYTES else None
+
+
+def build_index(docs: DataFrame, terms: list[bytes] | None) -> DataFrame:
+    """Positional postings of ``terms`` (None: of all words) in every document, stored as a table.
 
     A row holds one term's ascending positions in one segment, as 32-bit gaps; the
     row without a term lists the segment's documents with their first position and
@@ -67,26 +83,36 @@ def build_index(docs: DataFrame, terms: list[bytes]) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(terms)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {term: number for number, term in enumerate(vocabulary.value)}
+        numbers, number = _numbering(vocabulary.value)
         part, segment = TaskContext.get().partitionId(), 0
         listed, found, size = [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
                 tokens = words(text.as_py())
                 listed.append({"doc": doc, "start": size, "n_words": len(tokens)})
-                known = np.fromiter(map(numbers.get, tokens, repeat(-1)), np.int32, len(tokens))
+                known = np.fromiter(number(tokens), np.int32, len(tokens))
                 places = np.flatnonzero(known >= 0)
                 found.append((known[places], places + size))
                 size += len(tokens) + DOCUMENT_GAP
                 if size >= SEGMENT_WORDS:
-                    yield _segment(part << 32 | segment, listed, found, vocabulary.value)
+                    yield _segment(part << 32 | segment, listed, found, list(numbers))
                     listed, found, size, segment = [], [], 0, segment + 1
+                    numbers, number = _numbering(vocabulary.value)
         if listed:
-            yield _segment(part << 32 | segment, listed, found, vocabulary.value)
+            yield _segment(part << 32 | segment, listed, found, list(numbers))
 
     return stored(identified(docs).select("doc", "text").mapInArrow(index, INDEX_SCHEMA), "positional-index")
 
 
+def _numbering(terms: list[bytes] | None) -> tuple[dict[bytes, int], Callable[[list[bytes]], Iterator[int]]]:
+    """Numbers of the given terms, -1 for others; or of all terms, each numbered when it first occurs."""
+    if terms is None:
+        numbers: dict[bytes, int] = defaultdict(lambda: len(numbers))
+        return numbers, lambda tokens: map(numbers.__getitem__, tokens)
+    known = {term: i for i, term in enumerate(terms)}
+    return known, lambda tokens: map(known.get, tokens, repeat(-1))
+
+
 DOC_TYPE = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 INDEX_SCHEMA = (
     "segment bigint, term binary, n bigint, gaps binary, "
@@ -149,7 +175,7 @@ class SegmentPostings:
             start = self.places[np.repeat(self.begins[rarest[some]], n) + within] - phrases.offsets[window, 0]
             for k in range(1, phrases.windows.shape[1]):
                 offset = phrases.offsets[window, k]
-                term = phrases.windows[window, offset]
+                term = phrases.windows[window, offset].astype(np.int64)
                 kept = (term < 0) | self.near(term, start + offset, slop)
                 window, start = window[kept], start[kept]
             windows.append(window)
@@ -228,20 +254,20 @@ def find_test_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
 
     A null or empty text has no words and no matches; an item without an id is
     matched and shown in spans only. An empty benchmark matches nothing. The index is
-    built once per call in segments of bounded size; a very large benchmark is
-    searched in blocks of bounded size against all documents.
+    built and stored once per call, in segments of bounded size; a very large benchmark is
+    searched in blocks of bounded size against it.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
+    index = build_index(docs, vocabulary_of(items.select("text")))
+    counts = stored(index.where("term is not null").groupBy("term").agg(F.sum("n").alias("n")), "word-counts")
     results = None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         phrases = TestPhrases([(r.item, r.text) for r in some.toLocalIterator()], window)
-        index = build_index(docs, list(phrases.terms))
-        counts = index.where("term is not null").groupBy("term").agg(F.sum("n").alias("n"))
-        phrases.order_by_rarity({bytes(r.term): r.n for r in counts.toLocalIterator()})
+        phrases.order_by_rarity({term: r.n for r in counts.toLocalIterator() if (term := bytes(r.term)) in phrases.terms})
         found = index.groupBy("segment").applyInArrow(_segment_search(spark, phrases, slop), MATCH_SCHEMA)
         results = found if results is None else results.unionAll(found)
     if blocks > 1:

@@ -70,6 +70,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         .where(F.col("n_docs") >= min_docs)
         .drop("n_docs")
     )
+    # One row per shared line: with a broadcast, the lines of a very common one stay where they are.
+    common = checked_broadcast(stored(common, "common-lines"), row_bytes=60)
     losing = F.coalesce(F.col("doc.doc_id") < F.col("keeper"), F.col("keeper").isNotNull())
     dropped = stored(
         lines.join(common, ["hash_a", "hash_b"]).where(losing).groupBy("doc").agg(F.collect_set("place").alias("places")),
@@ -77,7 +79,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     )
     split = (
         identified(docs)
-        .join(checked_broadcast(dropped, row_bytes=100), "doc", "left")
+        .join(checked_broadcast(dropped, row_bytes=60 + 4 * F.size("places")), "doc", "left")
         .select("doc_id", F.split("text", "\n", -1).alias("lines"), F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     )
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from floorline.llm.common import identified, read_table, string_sha256
 
+#: Digits of the shortest number that is told from others, and of the longest that can be personal data.
+LEAST_DIGITS, MOST_DIGITS = 7, 19
 KINDS = ("email", "ip", "card", "phone")
 #: Email and ip take each run of their first characters once, whole, and count where the named rest follows it,
 #: so that a text that is one long run costs no more than any other.
@@ -70,13 +72,38 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _shape(token: str) -> str:
     """Letters and short numbers as one character each; longer numbers with their length."""
-    return re.sub(r"[0-9]+", lambda m: f"<{len(m[0])}>" if len(m[0]) > 3 else "0", re.sub(r"[^\W\d_]+", "a", token))[:40]
+    return re.sub(r"[0-9]+", lambda m: f"<{len(m[0])}>" if len(m[0]) > 3 else "0", re.sub(r"[^\W\d_]+", "a", token))
 
 
-def _identity(token: str) -> str | None:
-    """What similar mentions share: the digits of a long number, or a name before an at sign."""
+def _identities(token: str) -> list[str]:
+    """What a mention can be known by: the digits of a long number and their endings, or the name before an at sign.
+
+    A number can be written with and without what comes first in it, such as a country
+    code. So two numbers are similar if one ends with all digits of the other; the whole comes first here.
+    Numbers too long for any of the kinds are known by all their digits only.
+    """
     digits = re.sub(r"[^0-9]", "", token)
-    return digits[-7:] if len(digits) >= 7 else token.partition("@")[0].lower() if "@" in token[1:] else None
+    if len(digits) >= LEAST_DIGITS:
+        return [digits[i:] for i in range(len(digits) - LEAST_DIGITS + 1 if len(digits) <= MOST_DIGITS else 1)]
+    return [token.partition("@")[0].lower()] if "@" in token[1:] else []
+
+
+class Mentions:
+    """The latest place of each mention, by what it is known by."""
+
+    def __init__(self):
+        self.whole: dict[str, int] = {}
+        self.endings: dict[str, int] = {}
+
+    def add(self, identities: list[str], place: int) -> None:
+        self.whole.update(dict.fromkeys(identities[:1], place))
+        self.endings.update(dict.fromkeys(identities[1:], place))
+
+    def latest(self, identities: list[str]) -> int | None:
+        """The place of the latest similar mention."""
+        places = [self.whole[x] for x in identities if x in self.whole]
+        places += [self.endings[x] for x in identities[:1] if x in self.endings]
+        return max(places, default=None)
 
 
 class Tokens:
@@ -97,19 +124,19 @@ class Tokens:
             self.places.append((start, end))
             self.labels.append(spans[at][2] + 1 if at < len(spans) and spans[at][0] < end else 0)
         words = [text[a:b] for a, b in self.places]
-        self.shapes, identities = [_shape(w) for w in words], [_identity(w) for w in words]
+        self.shapes, identities = [_shape(w) for w in words], [_identities(w) for w in words]
         self.chain = [(i - 1, i) for i in range(1, len(words)) if self.places[i][0] - self.places[i - 1][1] <= 2]
-        # A mention is linked to the one before it of the same identity, so links grow with mentions, not pairs.
-        latest: dict[str, int] = {}
+        # A mention is linked to the latest similar one before it, so links grow with mentions, not pairs.
+        mentions, recognised = Mentions(), Mentions()
         self.skips = []
-        for i, identity in enumerate(identities):
-            if identity is not None:
-                if identity in latest:
-                    self.skips.append((latest[identity], i))
-                latest[identity] = i
-        known = {identity for identity, label in zip(identities, self.labels) if label}
-        #: Whether a token has no label of its own but the identity of a recognised mention.
-        self.open = [not label and identity is not None and identity in known for identity, label in zip(identities, self.labels)]
+        for i, known_by in enumerate(identities):
+            if (before := mentions.latest(known_by)) is not None:
+                self.skips.append((before, i))
+            mentions.add(known_by, i)
+            if self.labels[i]:
+                recognised.add(known_by, i)
+        #: Whether a token has no label of its own but is similar to a recognised mention.
+        self.open = [not label and recognised.latest(known_by) is not None for known_by, label in zip(identities, self.labels)]
 
 
 class SkipChainField:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -35,3 +37,22 @@ def test_contaminated_documents_are_told_by_id_and_text(spark, scratch):
     docs = spark.createDataFrame([(1, item), (1, "clean words"), (None, item), (None, "other words")], "doc_id bigint, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
     assert sorted(r.text for r in kept.collect()) == ["clean words", "other words"]
+
+
+CLASHING = ["file", "row", "_metadata", "dropped_doc", "kept_doc", "slot", "place", "hash", "group", "doc", "fingerprint"]
+
+
+def test_stages_keep_columns_of_any_name_and_accept_empty_tables(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60)
+    docs = docs.withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in CLASHING})
+    for kind, some in (("rows", docs), ("none", docs.where("false"))):
+        some.write.parquet(f"{scratch}/{kind}")
+        for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+            given = spark.read.parquet(f"{scratch}/{kind}{i - 1}" if i else f"{scratch}/{kind}")
+            stage(spark, given, folder).write.parquet(f"{scratch}/{kind}{i}")
+            kept = spark.read.parquet(f"{scratch}/{kind}{i}")
+            assert (kept.count() > 0) == (kind == "rows")
+            if i < 4:
+                assert kept.columns == docs.columns
+                assert kept.where(" or ".join(f"`{name}` != concat('{name} ', doc_id)" for name in CLASHING)).count() == 0
