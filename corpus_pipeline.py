@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorline.llm import decontamination, mixing, quality, simhash, token_files
-from floorline.llm.common import checked_broadcast, read_table, row_identity, stored
+from floorline.llm.common import checked_broadcast, free_name, read_table, row_identity, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` except those whose identity (id and text) is a ``doc`` of ``dropped``."""
-    gone = stored(dropped.select(F.col("doc").alias("dropped_doc")).distinct(), "dropped-documents")
-    return docs.join(checked_broadcast(gone, row_bytes=60), row_identity().eqNullSafe(F.col("dropped_doc")), "left_anti")
+    name = free_name(docs, "dropped_doc")
+    gone = stored(dropped.select(F.col("doc").alias(name)).distinct(), "dropped-documents")
+    return docs.join(checked_broadcast(gone, row_bytes=60), row_identity().eqNullSafe(F.col(name)), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     groups = simhash.near_duplicates(docs)
     kept = _without(docs, groups.where("not doc <=> component_doc"))
-    return kept.withColumn("kept_doc", row_identity()).dropDuplicates(["kept_doc"]).drop("kept_doc")
+    name = free_name(docs, "kept_doc")
+    return kept.withColumn(name, row_identity()).dropDuplicates([name]).drop(name)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the order of the mixture and describe each document's place in them."""
-    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    stored_at = docs.metadataColumn("_metadata")
+    placed = docs.select("doc_id", "text", stored_at["file_name"].alias("file"), stored_at["row_index"].alias("row"))
     return token_files.tokenize_to_files(placed, order=["file", "row"])
 
 
