@@ -63,11 +63,13 @@ class BitPlanes:
         padded[:, : self.size] = bits.T
         self.planes = np.packbits(padded, axis=1, bitorder="little").view("<u8")
 
-    def within(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, queries: np.ndarray, radius: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(query, fingerprint) index pairs at ``radius`` or fewer differing bits.
 
         Distances are counted for 64 fingerprints at once in saturating carry-save
-        counters; comparison stops as soon as every distance has passed the radius.
+        counters. A query's block of fingerprints is abandoned as soon as every distance in
+        it has passed the radius, and no further bit plane is read for it. ``own`` has each
+        query's index among the fingerprints, if it is one; it isn't compared with itself.
         """
         full = np.uint64(0xFFFFFFFFFFFFFFFF)
         # A carry out of the top counter means a distance of more than the radius.
@@ -75,21 +77,28 @@ class BitPlanes:
         shape = (len(queries), self.planes.shape[1])
         counters = [np.full(shape, full if start >> i & 1 else 0, np.uint64) for i in range(radius.bit_length())]
         beyond = np.zeros(shape, np.uint64)
+        beyond[:, -1] = full << np.uint64(self.size % 64) if self.size % 64 else 0
+        if own is not None:
+            beyond[np.arange(len(own)), own // 64] |= np.uint64(1) << (own % 64).astype(np.uint64)
+        left = np.arange(len(queries))
         for bit in range(64):
             flip = np.where(queries >> np.uint64(bit) & np.uint64(1), full, np.uint64(0))
             carry = self.planes[bit] ^ flip[:, None]
             for i, counter in enumerate(counters):
                 counters[i], carry = counter ^ carry, counter & carry
             beyond |= carry
-            if bit % 8 == 7 and (beyond == full).all():
-                break
-        close = np.unpackbits((~beyond).view(np.uint8), axis=1, bitorder="little")[:, : self.size]
-        return np.nonzero(close)
+            if bit % 8 == 7:
+                near = (beyond != full).any(axis=1)
+                left, queries, beyond, counters = left[near], queries[near], beyond[near], [c[near] for c in counters]
+                if not len(left):
+                    break
+        query, fingerprint = np.nonzero(np.unpackbits((~beyond).view(np.uint8), axis=1, bitorder="little"))
+        return left[query], fingerprint
 
 
 def _lowest_linked(values: np.ndarray, radius: int) -> np.ndarray:
     """For each fingerprint, the index of its group's first member when linked within ``values``."""
-    a, b = BitPlanes(values).within(values, radius)
+    a, b = BitPlanes(values).within(values, radius, own=np.arange(len(values)))
     label = np.arange(len(values))
     while True:
         lower = label.copy()
@@ -106,46 +115,61 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     ``fingerprints`` has one row per distinct value. The 64 bits are cut into pieces;
     two values within the radius agree on all pieces but ``radius``, so comparing
     those that share such a choice of pieces finds every link. More pieces are used
-    for more rows, which keeps buckets small. A bucket larger than a tile is compared
-    as pairs of tiles, each in a group of its own. Within a group only links to one
-    representative are returned, never all pairs.
+    for more rows, which keeps buckets small. A bucket larger than a tile is cut in the same
+    way by the bits that it doesn't share: of one piece more than the radius, two values within it agree on
+    one. What is larger still is compared as pairs of tiles, each in a group of its own. Within a group only
+    links to one representative are returned, never all pairs.
     """
     count = fingerprints.count()
     pieces = next(p for p in range(max(radius, 1), 65) if count <= TILE << (64 // p * (p - radius)) or p >= radius + 4)
     edges = [round(i * 64 / pieces) for i in range(pieces + 1)]
 
-    def masked(kept: tuple[int, ...]) -> Column:
-        mask = sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in kept)
-        return F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long"))
+    def as_long(mask: int) -> Column:
+        return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
+
+    def kept_mask(kept: tuple[int, ...]) -> int:
+        return sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in kept)
+
+    def finer_masks(kept: tuple[int, ...]) -> Column:
+        """The bits outside ``kept`` in one piece more than the radius."""
+        free = [bit for bit in range(64) if not kept_mask(kept) >> bit & 1]
+        return F.array(*[as_long(sum(1 << bit for bit in free[i :: radius + 1])) for i in range(radius + 1)])
 
     choices = list(combinations(range(pieces), pieces - radius))
-    keys = fingerprints.select("fingerprint", F.posexplode(F.array(*[masked(c) for c in choices])).alias("choice", "bits"))
-    crowded = (
-        keys.groupBy("choice", "bits").count().where(F.col("count") > TILE)
-        .select("choice", "bits", F.ceil(F.col("count") / TILE).cast("int").alias("tiles"))
-    )
-    crowded = stored(crowded, "crowded-buckets")
-    tiled = keys.join(checked_broadcast(crowded, row_bytes=50), ["choice", "bits"], "left").select(
-        "choice", "bits", "fingerprint", F.coalesce("tiles", F.lit(1)).alias("tiles")
+    keys = fingerprints.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(as_long(kept_mask(c))) for c in choices])).alias("choice", "bits"))
+
+    def with_tiles(keys: DataFrame, by: list[str]) -> DataFrame:
+        """``keys`` with the number of tiles that their bucket fills, 1 for most."""
+        crowded = keys.groupBy(*by).count().where(F.col("count") > TILE).select(*by, F.ceil(F.col("count") / TILE).cast("int").alias("tiles"))
+        crowded = checked_broadcast(stored(crowded, "crowded-buckets"), row_bytes=50)
+        return keys.join(crowded, by, "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+
+    finer = F.get(F.array(*[finer_masks(c) for c in choices]), F.col("choice"))
+    whole = F.array(F.lit(0).cast("long"))
+    pieces_of = with_tiles(keys, ["choice", "bits"]).select(
+        "choice", "bits", "fingerprint", F.posexplode(F.when(F.col("tiles") > 1, finer).otherwise(whole)).alias("piece", "mask")
     )
+    buckets = ["choice", "bits", "piece", "more_bits"]
+    tiled = with_tiles(pieces_of.withColumn("more_bits", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask"), buckets)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "choice", "bits", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "fingerprint"
+        *buckets, F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "fingerprint"
     )
 
+    groups = [*buckets, "low", "high"]
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.zeros((5, 0), np.int64)
+        carried = np.zeros((len(groups) + 1, 0), np.int64)
         for batch in batches:
             rows = np.stack([column.to_numpy(zero_copy_only=False).astype(np.int64) for column in batch.columns])
             carried = np.concatenate([carried, rows], axis=1)
-            starts = np.flatnonzero((np.diff(carried[:4], axis=1, prepend=~carried[:4, :1]) != 0).any(axis=0))
+            starts = np.flatnonzero((np.diff(carried[:-1], axis=1, prepend=~carried[:-1, :1]) != 0).any(axis=0))
             if len(starts) > 1:
-                yield from _linked(carried[4, : starts[-1]], starts[:-1], radius)
+                yield from _linked(carried[-1, : starts[-1]], starts[:-1], radius)
                 carried = carried[:, starts[-1] :]
         if carried.size:
-            yield from _linked(carried[4], np.array([0]), radius)
+            yield from _linked(carried[-1], np.array([0]), radius)
 
-    groups = ["choice", "bits", "low", "high"]
     return tiled.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(link, "a bigint, b bigint")
 
 

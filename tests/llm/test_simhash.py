@@ -44,6 +44,15 @@ def test_bit_planes(radius):
     assert set(zip(a.tolist(), b.tolist())) == want
 
 
+def test_blocks_are_abandoned_once_all_distances_exceed_the_radius():
+    far = np.random.default_rng(3).integers(0, 1 << 64, 60, np.uint64)
+    block = BitPlanes(far)
+    block.planes = block.planes[:32]  # reading any further plane would fail
+    assert all(len(found) == 0 for found in block.within(far, 3, own=np.arange(60)))
+    with pytest.raises(IndexError):
+        block.within(far, 3)
+
+
 @pytest.mark.parametrize("tile", [512, 8])
 def test_links_connect_all_near_fingerprints(spark, monkeypatch, tile):
     monkeypatch.setattr(module, "TILE", tile)
