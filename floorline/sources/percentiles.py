@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from floorline.functions import classify_key
 from floorline.policy import COUNTRY_FIELD, FloorPolicy
+from floorline.session import shared_dir
 
 
 def record_schema(policy: FloorPolicy = FloorPolicy()) -> T.StructType:
@@ -127,14 +128,17 @@ def percentile_file_status(listing: DataFrame, files: DataFrame, policy: FloorPo
     One row per percentile-kind key found in the listing, in the files, or both:
     status 'missing_body', 'malformed', 'missing_columns' or 'ok'.
     """
+    return _status_of(listing, parse_percentile_objects(percentile_objects(files, policy), policy), policy)
+
+
+def _status_of(listing: DataFrame, parsed: DataFrame, policy: FloorPolicy) -> DataFrame:
     listed = (
         listing.select("object_key")
         .where(classify_key("object_key", policy.root_depth)["kind"] == "percentile")
         .distinct()
         .withColumn("_listed", F.lit(True))
     )
-    parsed = parse_percentile_objects(percentile_objects(files, policy), policy).drop("records")
-    joined = listed.join(parsed, "object_key", "full_outer")
+    joined = listed.join(parsed.drop("records"), "object_key", "full_outer")
     return joined.select(
         "object_key",
         F.coalesce("status", F.lit("missing_body")).alias("status"),
@@ -144,7 +148,14 @@ def percentile_file_status(listing: DataFrame, files: DataFrame, policy: FloorPo
     )
 
 
-def quarantined_objects(listing: DataFrame, files: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
-    """Percentile objects that cannot be used, with their reason: the complement of read_percentile_files."""
-    status = percentile_file_status(listing, files, policy)
-    return status.where(F.col("status") != "ok").select("object_key", F.col("status").alias("reason"), "missing", "listed")
+def read_or_quarantine(listing: DataFrame, files: DataFrame, path: str, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
+    """The records of usable percentile objects; the others are written to ``path`` with their reason.
+
+    The written table has object_key, reason (as in ``percentile_file_status``), missing (keys
+    that no record has) and listed. Each body is parsed once for both.
+    """
+    shared_dir(files.sparkSession)
+    parsed = parse_percentile_objects(percentile_objects(files, policy), policy).checkpoint()
+    unusable = _status_of(listing, parsed, policy).where("status != 'ok'")
+    unusable.select("object_key", F.col("status").alias("reason"), "missing", "listed").write.parquet(path)
+    return records_of(parsed, policy)

@@ -75,8 +75,9 @@ def artifact_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_percentile_files(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, positioned records of every usable percentile object."""
-    return _percentiles.read_percentile_files(FloorTables.load(spark, root).percentile_files, POLICY)
+    """Typed, positioned records of every usable percentile object; the others are set aside in a table with their reason."""
+    t = FloorTables.load(spark, root)
+    return _percentiles.read_or_quarantine(t.artifact_listing, t.percentile_files, new_output_dir(spark, "quarantine"), POLICY)
 
 
 def percentile_file_status(spark: SparkSession, root: str) -> DataFrame:
