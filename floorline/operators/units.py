@@ -9,14 +9,9 @@ from floorline.functions import numeric_suffix, suffix_order
 from floorline.policy import JOB, FloorPolicy
 
 
-def filter_managed_units(jobs: DataFrame, ad_units: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
-    """Units whose floors a job controls.
-
-    Same customer and package (exact text), ad format equal to the job's ad type
-    in any case, the marker in the name in any case, and a name not ending in the
-    excluded suffix. Platform is not compared. A unit listed twice is selected twice.
-    """
-    units = ad_units.where(
+def managed_units(ad_units: DataFrame, policy: FloorPolicy = FloorPolicy(), keep: list[str] | None = None) -> DataFrame:
+    """Units that some job may control: their format in lower case, plus the columns named in ``keep``."""
+    return ad_units.where(
         F.col("name").isNotNull()
         & F.col("ad_format").isNotNull()
         & F.lower("name").contains(policy.marker.lower())
@@ -24,13 +19,23 @@ def filter_managed_units(jobs: DataFrame, ad_units: DataFrame, policy: FloorPoli
     ).select(
         "customer_id",
         "package_name",
-        F.lower("ad_format").alias("_format"),
+        F.lower("ad_format").alias("format"),
         "source_pos",
         F.col("id").alias("ad_unit_id"),
         F.col("name").alias("ad_unit_name"),
+        *(keep or []),
     )
-    keyed = jobs.withColumn("_format", F.lower("ad_type"))
-    return keyed.join(units, ["customer_id", "package_name", "_format"]).select(
+
+
+def filter_managed_units(jobs: DataFrame, ad_units: DataFrame, policy: FloorPolicy = FloorPolicy()) -> DataFrame:
+    """Units whose floors a job controls.
+
+    Same customer and package (exact text), ad format equal to the job's ad type
+    in any case, the marker in the name in any case, and a name not ending in the
+    excluded suffix. Platform is not compared. A unit listed twice is selected twice.
+    """
+    keyed = jobs.withColumn("format", F.lower("ad_type"))
+    return keyed.join(managed_units(ad_units, policy), ["customer_id", "package_name", "format"]).select(
         *JOB, "source_pos", "ad_unit_id", "ad_unit_name"
     )
 

@@ -72,12 +72,15 @@ def scope_records(parsed: DataFrame, policy: FloorPolicy, extra: list[str] | Non
     return records_of(parsed, policy, keep=keys).select(*keys, "record_pos", "country", *policy.percentile_columns)
 
 
-def entries_from_records(records: DataFrame, slots: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
-    """Scale, cap, drop blank countries, build ladders, assign by slot, group and build entries."""
-    extra = extra or []
+def ladders_from_records(records: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
+    """Scale, cap, drop blank countries and build ladders."""
     clean = filter_valid_country(replace_above_cap(scale_to_cpm(records, policy), policy))
-    ladders = price_ladders(clean, SCOPE + extra, policy)
-    assigned = assign_prices_by_slot(ladders, slots, extra)
+    return price_ladders(clean, SCOPE + (extra or []), policy)
+
+
+def entries_from_records(records: DataFrame, slots: DataFrame, policy: FloorPolicy, extra: list[str] | None = None) -> DataFrame:
+    """Build ladders, assign by slot, group and build entries."""
+    assigned = assign_prices_by_slot(ladders_from_records(records, policy, extra), slots, extra)
     return floor_entries(group_countries_by_price(assigned, extra))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorline.functions import json_map, map_to_json
-from floorline.operators.floors import floor_configurations, floor_entries_flat
-from floorline.plans.floor_run import FloorRun, entries_for
+from floorline.operators.floors import floor_configurations, floor_entries, floor_entries_flat, group_countries_by_price
+from floorline.plans.floor_run import FloorRun, entries_for, ladders_from_records, parse_chosen, scope_records
 from floorline.plans.publishing import UNIT, judged_replies
 from floorline.policy import JOB, SCOPE, FloorPolicy
 from floorline.session import shared_dir
@@ -74,6 +74,16 @@ class RunLog:
         best = F.max_by(F.struct(*SCOPE[1:], "package_name", "slot", "bid_floors"), "slot").alias("given")
         return self.configured.groupBy(*UNIT, "run_id", "requested_at").agg(best)
 
+    @cached_property
+    def slot_floors(self) -> DataFrame:
+        """The floors that each chosen object gives to each slot, whichever unit stands there: SCOPE, object_key, slot, bid_floors."""
+        objects = self.chosen.select(*SCOPE, "object_key").distinct()
+        parsed = parse_chosen(objects, self.tables.percentile_files, self.policy, ["object_key"])
+        ladders = ladders_from_records(scope_records(parsed, self.policy, ["object_key"]), self.policy, ["object_key"])
+        no_unit = [F.lit("").alias(name) for name in ("package_name", "ad_unit_id", "ad_unit_name")]
+        rungs = ladders.select(*SCOPE, *no_unit, "object_key", "country", "country_pos", F.posexplode("prices").alias("slot", "cpm"))
+        entries = floor_entries(group_countries_by_price(rungs, ["object_key"]))
+        return floor_configurations(entries, ["object_key"]).select(*SCOPE, "object_key", "slot", "bid_floors")
 
     @cached_property
     def audited(self) -> DataFrame:

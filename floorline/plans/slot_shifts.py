@@ -15,16 +15,21 @@ from floorline.session import shared_dir
 DECIDING = ("name", "ad_format", "package_name")
 
 
+def deciding_changes(patches: DataFrame) -> DataFrame:
+    """Every distinct request with the texts it gives to the deciding fields: new_name and so on, null where it gives none."""
+    fields = json_map("fields")
+    text = lambda name: F.when(F.schema_of_variant(fields[name]) == "STRING", F.try_variant_get(fields[name], "$", "string"))
+    return distinct_requests(patches).select(
+        "customer_id", F.col("ad_unit_id").alias("id"), "requested_at", "patch_id", *[text(name).alias(f"new_{name}") for name in DECIDING]
+    )
+
+
 def patched_units(patches: DataFrame, ad_units: DataFrame) -> DataFrame:
     """The export with each unit's name, format and package as the last request that sets them to a text leaves them.
 
     They change at every position of the unit. Null and other values leave a field alone.
     """
-    fields = json_map("fields")
-    text = lambda name: F.when(F.schema_of_variant(fields[name]) == "STRING", F.try_variant_get(fields[name], "$", "string"))
-    requests = distinct_requests(patches).select(
-        "customer_id", F.col("ad_unit_id").alias("id"), F.struct("requested_at", "patch_id").alias("order"), *[text(name).alias(f"new_{name}") for name in DECIDING]
-    )
+    requests = deciding_changes(patches).withColumn("order", F.struct("requested_at", "patch_id"))
     last = lambda name: F.max(F.when(F.col(f"new_{name}").isNotNull(), F.struct("order", f"new_{name}")))[f"new_{name}"]
     changes = requests.groupBy("customer_id", "id").agg(*[last(name).alias(f"new_{name}") for name in DECIDING])
     changed = ad_units.join(changes, ["customer_id", "id"], "left")

@@ -21,6 +21,7 @@ from floorline.plans import field_profile as _profile
 from floorline.plans import history as _history
 from floorline.plans import publishing as _publishing
 from floorline.plans import reports as _reports
+from floorline.plans import replay as _replay
 from floorline.plans import run_log as _run_log
 from floorline.plans import sinks as _sinks
 from floorline.plans import slot_shifts as _slot_shifts
@@ -411,6 +412,13 @@ def undo_latest_floors(spark: SparkSession, root: str) -> DataFrame:
     return _run_log.undo_latest_floors(_log(spark, root))
 
 
+def replay_unit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every unit's record after all change requests and logged runs in time order, written as the final unit table."""
+    log, path = _log(spark, root), new_output_dir(spark, "final_units")
+    _replay.replay_unit_history(log, log.tables.unit_patches).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def final_audit_copies(spark: SparkSession, root: str) -> DataFrame:
     """Each scope's audit copy after the whole run log, written as one object at its key and read back."""
     store = new_output_dir(spark, "audit-copies")
