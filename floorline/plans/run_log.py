@@ -19,7 +19,7 @@ from floorline.plans.floor_run import FloorRun, entries_for, ladders_from_record
 from floorline.plans.publishing import UNIT, judged_replies
 from floorline.policy import JOB, SCOPE, FloorPolicy
 from floorline.session import shared_dir
-from floorline.sources.listing import artifact_paths
+from floorline.sources.listing import artifact_paths, latest_artifact
 from floorline.sources.tables import FloorTables
 from floorline.sources.units import first_listed_units, scan_ad_units
 
@@ -47,15 +47,26 @@ class RunLog:
         """Each run with the newest object of its scope at the time of the request; runs without one are left out.
 
         Objects and runs of a scope are read once in time order, so a scope with many of both never pairs them.
+        Each day of a scope is read on its own; what came before it is found from one object a day.
         """
-        objects = self.floor_run.candidates.select(*SCOPE, F.col("last_modified").alias("at"), "object_key")
-        runs = self.runs.withColumn("at", F.col("requested_at"))
+        day = F.expr("unix_micros(at) div 86400000000")
+        objects = self.floor_run.candidates.select(*SCOPE, F.col("last_modified").alias("at"), "object_key").withColumn("day", day)
+        runs = self.runs.withColumn("at", F.col("requested_at")).withColumn("day", day)
         # Of objects with one time the smallest key counts, so it comes last; runs follow objects of their own time.
-        order = Window.partitionBy(*SCOPE).orderBy("at", F.col("run_id").isNotNull(), F.col("object_key").desc())
+        order = Window.partitionBy(*SCOPE, "day").orderBy("at", F.col("run_id").isNotNull(), F.col("object_key").desc())
         newest = F.last("object_key", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-        events = objects.unionByName(runs, allowMissingColumns=True).withColumn("object_key", newest)
-        shared_dir(events.sparkSession)
-        return events.where("run_id is not null and object_key is not null").drop("at").checkpoint()
+        events = objects.unionByName(runs, allowMissingColumns=True).withColumn("object_key", newest).where("run_id is not null")
+
+        last_of_day = latest_artifact(objects.withColumnRenamed("at", "last_modified"), [*SCOPE, "day"])
+        days = last_of_day.select(*SCOPE, "day", F.col("object_key").alias("earlier")).unionByName(
+            runs.select(*SCOPE, "day").distinct(), allowMissingColumns=True
+        )
+        days = days.groupBy(*SCOPE, "day").agg(F.max("earlier").alias("earlier"))
+        before = Window.partitionBy(*SCOPE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        days = days.withColumn("earlier", F.last("earlier", ignorenulls=True).over(before))
+        chosen = events.join(days, [*SCOPE, "day"]).withColumn("object_key", F.coalesce("object_key", "earlier"))
+        shared_dir(chosen.sparkSession)
+        return chosen.where("object_key is not null").drop("at", "day", "earlier").checkpoint()
 
     @cached_property
     def entries(self) -> DataFrame:

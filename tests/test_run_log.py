@@ -117,3 +117,15 @@ def test_audits_equal_a_plain_replay_of_the_log(spark, data_dir):
         want[job[:4]] = (run_id, job[4], saved)
     got = {tuple(r[c] for c in SCOPE): (r.run_id, r.package_name, json.loads(r.body)) for r in tasks.final_audit_copies(spark, folder).collect()}
     assert len(want) > 5 and got == want
+
+
+def test_newest_object_within_and_across_days(spark):
+    """Times lie on both sides of midnight; of two objects with one time the smaller key counts."""
+    hours = {"a": 0, "b": 3, "c": 3, "d": 14, "e": 80}
+    objects = {key(name): body(("us", [0.001])) for name in hours}
+    tables = one_scope(spark, objects, [unit(1, "u", "managed_2")], times={key(n): day(0) + dt.timedelta(hours=h) for n, h in hours.items()})
+    at = [-1, 0, 2, 3, 11, 13, 14, 30, 79, 80, 200]
+    runs = [(i, day(0) + dt.timedelta(hours=h), 1, 2, None, None, "com.test.app") for i, h in enumerate(at)]
+    got = {at[r.run_id]: r.object_key for r in RunLog(spark.createDataFrame(runs, REQUESTS), tables).chosen.collect()}
+    newest = {0: "a", 2: "a", 3: "b", 11: "b", 13: "b", 14: "d", 30: "d", 79: "d", 80: "e", 200: "e"}
+    assert got == {h: key(n) for h, n in newest.items()}
