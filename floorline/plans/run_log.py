@@ -20,6 +20,7 @@ from floorline.plans.publishing import UNIT, judged_replies
 from floorline.policy import JOB, SCOPE, FloorPolicy
 from floorline.session import shared_dir
 from floorline.sources.listing import artifact_paths, latest_artifact
+from floorline.sources.percentiles import spread_if_many
 from floorline.sources.tables import FloorTables
 from floorline.sources.units import first_listed_units, scan_ad_units
 
@@ -74,10 +75,20 @@ class RunLog:
         objects = self.chosen.select(*SCOPE, "object_key").distinct()
         return entries_for(self.floor_run, objects, ["object_key"]).checkpoint()
 
+    @cached_property
+    def n_chosen(self) -> int:
+        """Runs that have an object."""
+        return self.chosen.count()
+
+    @cached_property
+    def entries_by_object(self) -> DataFrame:
+        """The entries, dealt so that grouping them and joining the runs of their object needs no further shuffle."""
+        return spread_if_many(self.entries, self.n_chosen, *JOB, "object_key")
+
     @cached_property
     def configured(self) -> DataFrame:
         """One row per run and slot it configured: the unit and its floors."""
-        return floor_configurations(self.entries, ["object_key"]).join(self.chosen, JOB + ["object_key"])
+        return floor_configurations(self.entries_by_object, ["object_key"]).join(self.chosen, JOB + ["object_key"])
 
     @cached_property
     def unit_floors(self) -> DataFrame:
@@ -111,9 +122,10 @@ def floor_entries_flat_by_run(log: RunLog) -> DataFrame:
     Each run with at least one entry saves its copy over the one before.
     """
     last = log.audited.select(*SCOPE, F.col("run_id").alias("audit_run_id"), "audit_key")
-    flat = floor_entries_flat(log.entries, ["object_key"]).join(log.chosen, JOB + ["object_key"])
+    runs = log.chosen.join(last, SCOPE)
+    flat = floor_entries_flat(log.entries_by_object, ["object_key"]).join(runs, JOB + ["object_key"])
     columns = ["slot", "ad_unit_id", "ad_unit_name", "entry_pos", "cpm", "country_group_name", "countries"]
-    return flat.join(last, SCOPE).select("run_id", *JOB, *columns, "audit_key", "audit_run_id")
+    return flat.select("run_id", *JOB, *columns, "audit_key", "audit_run_id")
 
 
 def final_audit_copies(log: RunLog) -> DataFrame:
