@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floorline.functions import format_cpm
 from floorline.operators.floors import assign_prices_by_slot
 from floorline.operators.prices import filter_valid_country, price_ladders, replace_above_cap, scale_to_cpm
-from floorline.plans.floor_run import FloorRun, parse_chosen, scope_records
+from floorline.plans.floor_run import FloorRun, counted, ladders_from_records, parse_chosen, scope_records
 from floorline.policy import JOB, SCOPE
 
 
@@ -34,20 +34,19 @@ def floor_price_history(run: FloorRun) -> DataFrame:
     valid_to is null while a price still holds.
     """
     uploads = run.candidates.groupBy(*SCOPE, "last_modified").agg(F.min("object_key").alias("object_key"))
-    usable = _usable(run, uploads)
-    assigned = assign_prices_by_slot(_ladders(run, usable), run.slots, ["object_key"])
-    prices = assigned.join(usable.select(*SCOPE, "object_key", "last_modified"), SCOPE + ["object_key"]).select(
+    uploads, n_objects = counted(uploads)
+    parsed = parse_chosen(uploads, run.tables.percentile_files, run.policy, ["last_modified"])
+    ladders = ladders_from_records(scope_records(parsed, run.policy, ["last_modified"]), run.policy, ["last_modified"])
+    prices = assign_prices_by_slot(ladders, run.slots, ["last_modified"], n_objects).select(
         *JOB, "slot", "country", "last_modified", "ad_unit_id", format_cpm("cpm").alias("cpm")
     )
-    prices = prices.checkpoint()
-    # Each slot's price changes, numbered, with the time of the next one.
-    in_time = Window.partitionBy(*JOB, "slot").orderBy("last_modified")
-    changes = prices.select(*JOB, "slot", "last_modified").distinct()
-    changes = changes.withColumns({"change": F.row_number().over(in_time), "until": F.lead("last_modified").over(in_time)})
+    # All windows are within a scope's slot, as the prices are dealt already, so none moves them again.
+    slot = Window.partitionBy(*JOB, "slot")
+    later = slot.orderBy(F.unix_micros("last_modified").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    changes = prices.withColumns({"until": F.min("last_modified").over(later), "change": F.dense_rank().over(slot.orderBy("last_modified"))})
     of_country = Window.partitionBy(*JOB, "slot", "country").orderBy("change")
     goes_on = (F.lag("change").over(of_country) == F.col("change") - 1) & (F.lag("cpm").over(of_country) == F.col("cpm"))
-    periods = prices.join(changes, JOB + ["slot", "last_modified"]).withColumn("begins", F.when(goes_on, 0).otherwise(1))
-    periods = periods.withColumn("period", F.sum("begins").over(of_country))
+    periods = changes.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("period", F.sum("begins").over(of_country))
     return periods.groupBy(*JOB, "slot", "country", "period", "ad_unit_id", "cpm").agg(
         F.min("last_modified").alias("valid_from"), F.max_by("until", "change").alias("valid_to")
     ).select(*JOB, "slot", "country", "valid_from", "valid_to", "ad_unit_id", "cpm")

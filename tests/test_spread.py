@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from builders import T0, body, key, one_scope, unit
+from floorline.plans.floor_run import FloorRun
+from floorline.plans.history import floor_price_history
 from floorline.plans.run_log import RunLog
 from floorline.sources import percentiles
 
@@ -26,6 +28,10 @@ def log(spark, tables):
     return RunLog(spark.createDataFrame(runs, REQUESTS), tables)
 
 
-
 def test_floors_of_every_run(log):
     assert log.entries.rdd.getNumPartitions() == OBJECTS // 2
+
+
+def test_price_history(tables):
+    history = floor_price_history(FloorRun(tables))
+    assert history.rdd.getNumPartitions() == OBJECTS // 2 and history.count() == OBJECTS
