@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from builders import T0, body, key, one_scope, unit
-from floorline.plans.floor_run import FloorRun
+from floorline.plans.floor_run import FloorRun, floor_entries_by_file
 from floorline.plans.history import floor_price_history
 from floorline.plans.run_log import RunLog
 from floorline.sources import percentiles
@@ -35,3 +35,8 @@ def test_floors_of_every_run(log):
 def test_price_history(tables):
     history = floor_price_history(FloorRun(tables))
     assert history.rdd.getNumPartitions() == OBJECTS // 2 and history.count() == OBJECTS
+
+
+def test_prices_of_every_object(tables):
+    entries = floor_entries_by_file(FloorRun(tables))
+    assert entries.rdd.getNumPartitions() == OBJECTS // 2 and entries.count() == OBJECTS
