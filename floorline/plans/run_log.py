@@ -94,7 +94,8 @@ class RunLog:
     def unit_floors(self) -> DataFrame:
         """One row per run and unit it configured: the floors of the unit's highest slot."""
         best = F.max_by(F.struct(*SCOPE[1:], "package_name", "slot", "bid_floors"), "slot").alias("given")
-        return self.configured.groupBy(*UNIT, "run_id", "requested_at").agg(best)
+        configured = spread_if_many(self.configured, self.n_chosen, *UNIT)
+        return configured.groupBy(*UNIT, "run_id", "requested_at").agg(best)
 
     @cached_property
     def slot_floors(self) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from builders import T0, body, key, one_scope, unit
 from floorline.plans.floor_run import FloorRun, floor_entries_by_file
 from floorline.plans.history import floor_price_history
-from floorline.plans.run_log import RunLog
+from floorline.plans.run_log import RunLog, live_unit_floors
 from floorline.sources import percentiles
 
 REQUESTS = "run_id bigint, requested_at timestamp, customer_id bigint, app_id bigint, platform string, ad_type string, package_name string"
@@ -30,6 +30,7 @@ def log(spark, tables):
 
 def test_floors_of_every_run(log):
     assert log.entries.rdd.getNumPartitions() == OBJECTS // 2
+    assert log.unit_floors.rdd.getNumPartitions() == OBJECTS // 2 and log.unit_floors.count() == OBJECTS
 
 
 def test_price_history(tables):
@@ -40,3 +41,7 @@ def test_price_history(tables):
 def test_prices_of_every_object(tables):
     entries = floor_entries_by_file(FloorRun(tables))
     assert entries.rdd.getNumPartitions() == OBJECTS // 2 and entries.count() == OBJECTS
+
+
+def test_live_floors(log):
+    assert [(r.run_id, r.bid_floors[0].cpm, r.n_runs) for r in live_unit_floors(log).collect()] == [(OBJECTS - 1, "20.00", OBJECTS)]
