@@ -7,7 +7,7 @@ import pytest
 from builders import T0, body, key, one_scope, unit
 from floorline.plans.floor_run import FloorRun, floor_entries_by_file
 from floorline.plans.history import floor_price_history
-from floorline.plans.run_log import RunLog, live_unit_floors
+from floorline.plans.run_log import RunLog, final_audit_copies, live_unit_floors
 from floorline.sources import percentiles
 
 REQUESTS = "run_id bigint, requested_at timestamp, customer_id bigint, app_id bigint, platform string, ad_type string, package_name string"
@@ -45,3 +45,7 @@ def test_prices_of_every_object(tables):
 
 def test_live_floors(log):
     assert [(r.run_id, r.bid_floors[0].cpm, r.n_runs) for r in live_unit_floors(log).collect()] == [(OBJECTS - 1, "20.00", OBJECTS)]
+
+
+def test_last_audit_copy(log):
+    assert [(r.run_id, '"20.00"' in r.body) for r in final_audit_copies(log).collect()] == [(OBJECTS - 1, True)]
