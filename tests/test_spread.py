@@ -7,10 +7,11 @@ import pytest
 from builders import T0, body, key, one_scope, unit
 from floorline.plans.floor_run import FloorRun, floor_entries_by_file
 from floorline.plans.history import floor_price_history
-from floorline.plans.run_log import RunLog, final_audit_copies, live_unit_floors, undo_latest_floors
+from floorline.plans.run_log import RunLog, final_audit_copies, live_unit_floors, resume_stopped_runs, undo_latest_floors
 from floorline.sources import percentiles
 
 REQUESTS = "run_id bigint, requested_at timestamp, customer_id bigint, app_id bigint, platform string, ad_type string, package_name string"
+REPLIES = "customer_id bigint, ad_unit_id string, status bigint, body string"
 OBJECTS = 20
 
 
@@ -54,3 +55,8 @@ def test_last_audit_copy(log):
 def test_undo_of_the_last_run(log):
     undone = undo_latest_floors(log).collect()
     assert [(r.run_id, r.previous_run_id, '"19.00"' in r.payload) for r in undone] == [(OBJECTS - 1, OBJECTS - 2, True)]
+
+
+def test_refused_updates_of_the_last_run(spark, log):
+    replies = spark.createDataFrame([(1, "a2", 500, "{}")], REPLIES)
+    assert [(r.run_id, r.state, '"20.00"' in r.payload) for r in resume_stopped_runs(log, replies).collect()] == [(OBJECTS - 1, "failed", True)]
