@@ -9,7 +9,7 @@ from floorline.llm.common import identified, read_table, stored, string_sha256
 
 #: Samples in a fingerprint.
 SAMPLES = 32
-#: Samples whose bids are compared in one row. Spark compiles small aggregates only; more would run interpreted.
+#: Bids that are compared in one row. Spark compiles small aggregates only; more would run interpreted.
 TOGETHER = 8
 
 
@@ -19,46 +19,55 @@ def _halves(*seed: Column | str) -> tuple[Column, Column]:
     return (F.shiftrightunsigned(drawn, 32) + 0.5) / float(1 << 32), (drawn.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / float(1 << 32)
 
 
-def _random_numbers() -> list[Column]:
-    """A term's random numbers for the ``TOGETHER`` samples of one part, drawn from the term's 64-bit hash.
+def _random_numbers(together: int) -> list[Column]:
+    """A term's random numbers for the ``together`` samples of one part, drawn from the term's 64-bit hash.
 
     r and c follow a gamma distribution of shape 2 and b a uniform one. A weight w is
     rounded down to a step, floor(ln w / r + b), and bids ln c - r (step - b) - r.
     """
     columns = []
-    for i in range(TOGETHER):
-        k = F.col("part") * TOGETHER + i
+    for i in range(together):
+        k = F.col("part") * together + i
         (r1, r2), (c1, c2) = _halves("term", k, F.lit(1)), _halves("term", k, F.lit(2))
         columns += [(-F.log(r1 * r2)).alias(f"r{i}"), F.log(-F.log(c1 * c2)).alias(f"c{i}"), _halves("term", k, F.lit(3))[0].alias(f"b{i}")]
     return columns
 
 
-def _bid(i: int) -> Column:
-    """One term's bid for a sample: the rank in the high half, 32 bits of the term's hash and its step in the low half.
+def _bid(i: int, log_weight: str) -> Column:
+    """One term's bid for a sample, null without a weight: the rank in the high half, 32 bits of the term's hash and its step in the low half.
 
     The lowest bid wins. Its low half is the sample: two documents agree on it with
     a probability equal to the generalised Jaccard similarity of their term weights.
     Samples of different terms are equal once in 2^32.
     """
-    step = F.floor(F.col("log_weight") / F.col(f"r{i}") + F.col(f"b{i}"))
+    step = F.floor(F.col(log_weight) / F.col(f"r{i}") + F.col(f"b{i}"))
     rank = ((F.col(f"c{i}") - F.col(f"r{i}") * (step - F.col(f"b{i}") + 1) + 256) * float(1 << 22)).cast("long")
     return F.shiftleft(rank, 32).bitwiseOR(F.col("term").bitwiseXOR(step).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def weighted_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``samples`` (array of SAMPLES bigints) of every text; ``keys`` identify the rows of ``texts``.
+def weighted_fingerprints(texts: DataFrame, keys: list[str], columns: dict[str, str] | None = None) -> DataFrame:
+    """``keys`` and the fingerprint (array of SAMPLES bigints) of every text; ``keys`` identify the rows of ``texts``.
 
+    ``columns`` names the fingerprint of each text column of a row, by default ``samples`` of ``text``. Texts
+    of one row that share words are best read together: a word's random numbers are drawn once for all of them.
     Terms are what stands between spaces, weighted by how often they occur; an empty
     text has one empty term.
     """
-    words = texts.select(*keys, F.explode(F.split("text", " ")).alias("word"))
-    terms = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
-    parts = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1))))
-    drawn = parts.select(*keys, "part", "term", "log_weight", *_random_numbers())
-    lowest = drawn.groupBy(*keys, "part").agg(*[F.min(_bid(i)).alias(f"s{i}") for i in range(TOGETHER)])
-    samples = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(TOGETHER)]).alias("samples")
-    parts = lowest.select(*keys, F.struct("part", samples).alias("one"))
-    return parts.groupBy(*keys).agg(F.flatten(F.transform(F.array_sort(F.collect_list("one")), lambda x: x["samples"])).alias("samples"))
+    columns = columns or {"text": "samples"}
+    names = list(columns.values())
+    together = max(TOGETHER // len(names), 1)
+    versions = F.array(*[F.struct(F.lit(v).alias("version"), F.col(text).alias("text")) for v, text in enumerate(columns)])
+    words = texts.select(*keys, F.inline(versions)).select(*keys, "version", F.explode(F.split("text", " ")).alias("word"))
+    # The logarithm of no occurrence is null.
+    weights = [F.log(F.count(F.when(F.col("version") == v, 1)).cast("double")).alias(f"log_weight{v}") for v in range(len(names))]
+    terms = words.select(*keys, "version", F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(*weights)
+    parts = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // together - 1))))
+    drawn = parts.select(*keys, "part", "term", *[f"log_weight{v}" for v in range(len(names))], *_random_numbers(together))
+    bids = [F.min(_bid(i, f"log_weight{v}")).alias(f"s{v}_{i}") for v in range(len(names)) for i in range(together)]
+    lowest = drawn.groupBy(*keys, "part").agg(*bids)
+    samples = [F.array(*[F.col(f"s{v}_{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(together)]).alias(f"v{v}") for v in range(len(names))]
+    in_order = lowest.select(*keys, F.struct("part", *samples).alias("one")).groupBy(*keys).agg(F.array_sort(F.collect_list("one")).alias("parts"))
+    return in_order.select(*keys, *[F.flatten(F.col(f"parts.v{v}")).alias(name) for v, name in enumerate(names)])
 
 
 def likeness(a: str, b: str) -> Column:
@@ -123,17 +132,10 @@ def weighted_sampling_fingerprints(spark: SparkSession, folder: str) -> DataFram
     docs = read_table(spark, folder, "documents")
     links = stored(next_documents(docs), "next-documents")
     pairs = with_edited_texts(docs, links)
-    digest = F.unhex(string_sha256(F.col("edited")))
-    editions = F.array(
-        F.struct(F.lit(0).alias("edition"), F.unhex(F.lit("")).alias("digest"), F.col("text")),
-        F.struct(F.lit(1).alias("edition"), digest.alias("digest"), F.col("edited").alias("text")),
-    )
-    texts = pairs.select("doc", F.inline(editions))
-    prints = stored(weighted_fingerprints(texts, ["doc", "edition", "digest"]), "weighted-fingerprints")
-    own = prints.where("edition = 0").select("doc", F.col("samples").alias("own"))
-    edited = prints.where("edition = 1").select("doc", "digest", F.col("samples").alias("edited"))
-    following = own.select(F.col("doc").alias("next_doc"), F.col("own").alias("following"))
-    found = links.join(own, "doc").join(edited, "doc").join(following, "next_doc")
+    texts = pairs.select("doc", F.unhex(string_sha256(F.col("edited"))).alias("digest"), "text", "edited")
+    prints = stored(weighted_fingerprints(texts, ["doc", "digest"], {"text": "own", "edited": "edited"}), "weighted-fingerprints")
+    following = prints.select(F.col("doc").alias("next_doc"), F.col("own").alias("following"))
+    found = links.join(prints, "doc").join(following, "next_doc")
     return found.select(
         F.get("doc", F.lit(0)).alias("doc_id"),
         "n_chars",

@@ -28,6 +28,15 @@ def test_equal_samples_estimate_generalised_jaccard(spark):
     assert abs(sum(errors) / len(errors)) < 0.02 and max(map(abs, errors)) < 0.35
 
 
+def test_texts_of_one_row_have_the_fingerprints_that_they_have_alone(spark):
+    rows = [(0, "a b b c", "a b d"), (1, "", "a"), (2, "e e", "e e")]
+    docs = spark.createDataFrame(rows, "id long, text string, other string")
+    both = {r.id: (r.one, r.two) for r in weighted_fingerprints(docs, ["id"], {"text": "one", "other": "two"}).collect()}
+    one = {r.id: r.samples for r in weighted_fingerprints(docs.select("id", "text"), ["id"]).collect()}
+    two = {r.id: r.samples for r in weighted_fingerprints(docs.select("id", F.col("other").alias("text")), ["id"]).collect()}
+    assert both == {i: (one[i], two[i]) for i in range(3)} and both[2][0] == both[2][1] and len(one[1]) == 32
+
+
 def test_long_texts_without_a_common_word_are_unlike(spark):
     docs = spark.createDataFrame([(i, " ".join(f"{i}.{n}" for n in range(16_000))) for i in range(6)], "id long, text string")
     prints = weighted_fingerprints(docs, ["id"])
